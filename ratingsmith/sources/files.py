@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # CSV options that make text survive a round trip: quotes are escaped by
-# doubling them, no white space is trimmed, fields may span lines, a null is
-# an empty unquoted field and an empty string is written as "".
-CSV_OPTIONS = {
+# doubling them, no white space is trimmed and fields may span lines.
+_CSV_COMMON = {
     "header": "true",
     "quote": '"',
     "escape": '"',
@@ -23,10 +22,14 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
     "encoding": "UTF-8",
     "lineSep": "\n",
 }
+# On write a null is an empty unquoted field and an empty string is "". On
+# read the parser reports an empty unquoted field as a NUL character, which
+# is then read as null, while the quoted empty field stays an empty string.
+CSV_WRITE_OPTIONS = {**_CSV_COMMON, "emptyValue": '""'}
+CSV_READ_OPTIONS = {**_CSV_COMMON, "nullValue": "\u0000", "emptyValue": ""}
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
@@ -50,12 +53,12 @@ def write_single_csv(df: DataFrame, path: str, order_by: list[str] | None = None
     one = df.coalesce(1)
     if order_by:
         one = one.sortWithinPartitions(*order_by)
-    one.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    one.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a CSV report folder written by :func:`write_single_csv`."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
 
 
 def write_new_version(df: DataFrame, table: str) -> int:

@@ -39,16 +39,23 @@ QUARANTINE_SCHEMA = (
 
 @dataclass(frozen=True)
 class FeedSource:
-    """Where the landing files are and how many to take per micro-batch."""
+    """Where the landing files are and how many to take per micro-batch.
+
+    Files are found in ``folder`` and all its subfolders (landing folders are
+    usually split by day), filtered by the glob ``pattern`` on file names.
+    """
 
     folder: str
     pattern: str | None = None
     max_files_per_trigger: int | None = None
+    recursive: bool = True
 
 
 def feed_stream(spark: SparkSession, source: FeedSource) -> DataFrame:
     """The landing folder as a streaming DataFrame of feed rows."""
     reader = spark.readStream.schema(FEED_SCHEMA)
+    if source.recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if source.pattern:
         reader = reader.option("pathGlobFilter", source.pattern)
     if source.max_files_per_trigger:
