@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import duckdb
 import pytest
 
@@ -22,8 +24,17 @@ def query_function(name):
     raise LookupError(name)
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_root):
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
+
+
 @pytest.fixture(scope="module")
-def duck(tables_dir):
+def duck(folder):
+    tables_dir = folder
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
@@ -38,8 +49,8 @@ def test_every_reference_has_a_query():
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_query_matches_reference(name, spark, tables_dir, duck):
-    result = query_function(name)(spark, tables_dir)
+def test_query_matches_reference(name, spark, folder, duck):
+    result = query_function(name)(spark, folder)
     expected_rel = duck.sql(SQL[name])
     assert result.columns == list(expected_rel.columns), (result.columns, expected_rel.columns)
     assert_same_rows(rows_of(result.collect()), rows_of(expected_rel.fetchall()))
