@@ -219,3 +219,44 @@ def score_range(lists: DataFrame, lo: float = 1.0, hi: float = 5.0) -> DataFrame
         F.min("score").cast("double").alias("min_score"),
         F.max("score").cast("double").alias("max_score"),
     )
+
+
+def flatten_nested(nested: DataFrame, user_col: str = "user_idx", list_col: str = "recommendations") -> DataFrame:
+    """Unnest per-user recommendation arrays into ``user_idx, rank, item_idx, score`` rows.
+
+    ``nested`` has one row per user with an array of ``(item index, rating)``
+    structs in rank order, as MLlib's ``recommendFor*`` methods return. The
+    0-based array position becomes the 1-based rank.
+    """
+    exploded = nested.select(F.col(user_col).alias("user_idx"), F.posexplode(list_col).alias("_pos", "_rec"))
+    fields = exploded.schema["_rec"].dataType.fieldNames()
+    return exploded.select(
+        "user_idx",
+        (F.col("_pos") + 1).cast("int").alias("rank"),
+        F.col("_rec").getField(fields[0]).cast("int").alias("item_idx"),
+        F.col("_rec").getField(fields[1]).cast("double").alias("score"),
+    )
+
+
+def decode(lists: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
+    """Replace dictionary indices by ids: ``user_id, rank, item_id, score``."""
+    return (
+        lists.join(items, "item_idx", "inner")
+        .join(users, "user_idx", "inner")
+        .select("user_id", "rank", "item_id", "score")
+    )
+
+
+def model_top_n(model, users: DataFrame, items: DataFrame, n: int = 10, subset: DataFrame | None = None) -> DataFrame:
+    """Top-``n`` lists from a fitted ALS model through MLlib's blocked scoring.
+
+    ``users`` and ``items`` are the dictionaries the model was trained with;
+    ``subset`` (``user_id``) restricts the users scored. MLlib scores in
+    single precision and promises no order among equal scores.
+    """
+    if subset is None:
+        nested = model.recommendForAllUsers(n)
+    else:
+        chosen = users.join(subset, "user_id", "left_semi").select("user_idx")
+        nested = model.recommendForUserSubset(chosen, n)
+    return decode(flatten_nested(nested), users, items)

@@ -97,3 +97,29 @@ def test_score_range_and_exposure(spark):
     ratings = spark.createDataFrame([("a", "x", 4.0, 1)], "user_id string, item_id string, rating double, ts bigint")
     exp = {r.item_id: (r.n_lists, r.share_of_lists, r.n_ratings) for r in recommend.item_exposure(lists, ratings).collect()}
     assert exp == {"x": (2, 1.0, 1), "y": (1, 0.5, 0)}
+
+
+def test_model_lists_agree_with_factor_tables(spark, tables_dir):
+    from ratingsmith.operators import indexing, sampling
+
+    r = inputs.ratings(spark, tables_dir)
+    users, items = indexing.user_dictionary(r), indexing.item_dictionary(r)
+    train = sampling.train_test_split(indexing.encode(r, users, items)).filter("split = 'train'")
+    model = factorization.fit_als(train)
+    sample = sampling.user_sample(r)
+    user_factors, item_factors = factorization.user_item_factors(model, users, items)
+    ours = recommend.top_n(user_factors.join(sample, "user_id", "left_semi"), item_factors, 5)
+    theirs = recommend.model_top_n(model, users, items, 5, subset=sample)
+    a = {(x.user_id, x.rank): x.score for x in ours.collect()}
+    b = {(x.user_id, x.rank): x.score for x in theirs.collect()}
+    assert a.keys() == b.keys()
+    assert all(math.isclose(a[k], b[k], rel_tol=1e-5) for k in a)
+
+
+def test_flatten_nested_positions(spark):
+    nested = spark.createDataFrame(
+        [(0, [(3, 4.5), (1, 2.0)]), (1, [])],
+        "user_idx int, recommendations array<struct<item_idx: int, rating: float>>",
+    )
+    got = [tuple(r) for r in recommend.flatten_nested(nested).collect()]
+    assert got == [(0, 1, 3, 4.5), (0, 2, 1, 2.0)]
