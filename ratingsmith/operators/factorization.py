@@ -39,6 +39,7 @@ class AlsSettings:
     implicit: bool = False
     alpha: float = 1.0
     seed: int = SEED
+    n_blocks: int | None = None
 
 
 def fit_als(encoded_train: DataFrame, settings: AlsSettings = AlsSettings()) -> ALSModel:
@@ -46,9 +47,14 @@ def fit_als(encoded_train: DataFrame, settings: AlsSettings = AlsSettings()) ->
 
     The seed is always passed: without one, the fitted factors would depend
     on the Python process. A checkpoint folder is registered so that long
-    iteration counts can cut the factor lineage.
+    iteration counts can cut the factor lineage. Users and items are split
+    into as many blocks as the cluster runs tasks at once (unless
+    ``n_blocks`` is given), so every half-iteration uses the whole cluster
+    rather than MLlib's fixed default of ten blocks.
     """
-    shared_root(encoded_train.sparkSession)
+    spark = encoded_train.sparkSession
+    shared_root(spark)
+    blocks = settings.n_blocks or max(1, spark.sparkContext.defaultParallelism)
     als = ALS(
         rank=settings.n_factors,
         maxIter=settings.max_iter,
@@ -61,6 +67,8 @@ def fit_als(encoded_train: DataFrame, settings: AlsSettings = AlsSettings()) ->
         alpha=settings.alpha,
         coldStartStrategy="drop",
         seed=settings.seed,
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
     )
     return als.fit(encoded_train.select("user_idx", "item_idx", "rating"))
 
@@ -207,6 +215,7 @@ def grid_search(
                     implicit=base.implicit,
                     alpha=base.alpha,
                     seed=base.seed,
+                    n_blocks=base.n_blocks,
                 )
                 model = fit_als(train, settings)
                 row = rmse_of(model_predict(model, test)).first()
@@ -253,6 +262,7 @@ def cross_validate(
                         implicit=base.implicit,
                         alpha=base.alpha,
                         seed=base.seed,
+                        n_blocks=base.n_blocks,
                     )
                     model = fit_als(data.filter(F.col("fold") != k), settings)
                     e = rmse_of(model_predict(model, data.filter(F.col("fold") == k))).first()["rmse"]

@@ -113,35 +113,28 @@ def kcore_rounds(
     return ratings.sparkSession.createDataFrame(trace, schema)
 
 
-def _h_index(edges: DataFrame, node: str, neighbour: str, estimates: DataFrame) -> DataFrame:
-    """Per ``node``: the largest h such that at least h neighbours have estimate >= h.
+def _h_index(directed: DataFrame, estimates: DataFrame) -> DataFrame:
+    """Per node: the largest h such that at least h neighbours have estimate >= h.
 
     Neighbour estimates are first counted per (node, value), so even a node
     with millions of neighbours contributes only as many rows as it has
     distinct values; the running count then needs a window over those few.
     """
+    neighbour_est = estimates.select(
+        F.col("side").alias("nbr_side"), F.col("id").alias("nbr"), "est"
+    )
     values = (
-        edges.join(estimates.withColumnRenamed("id", neighbour), neighbour)
-        .groupBy(node, "est")
+        directed.join(neighbour_est, ["nbr_side", "nbr"])
+        .groupBy("side", "id", "est")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    w = Window.partitionBy(node).orderBy(F.col("est").desc()).rowsBetween(
+    w = Window.partitionBy("side", "id").orderBy(F.col("est").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     return (
         values.withColumn("_at_least", F.sum("_n").over(w))
-        .groupBy(node)
+        .groupBy("side", "id")
         .agg(F.max(F.least(F.col("est"), F.col("_at_least"))).alias("h"))
-        .withColumnRenamed(node, "id")
-    )
-
-
-def _lower(estimates: DataFrame, h: DataFrame) -> DataFrame:
-    """New estimate min(old, h), materialised, keeping the old one as ``_old``."""
-    return checkpoint(
-        estimates.join(h, "id").select(
-            "id", F.least(F.col("est"), F.col("h")).alias("est"), F.col("est").alias("_old")
-        )
     )
 
 
@@ -151,32 +144,40 @@ def core_numbers(ratings: DataFrame, max_iterations: int = MAX_ROUNDS) -> DataFr
     Computed by the distributed h-index iteration: each estimate starts at the
     entity's degree and is repeatedly replaced by the h-index of its
     neighbours' estimates (capped by its own), which decreases monotonically
-    to the core number. Both sides update together; the loop stops when no
+    to the core number. Users and items update together in one pass per
+    iteration over the edges in both directions; those edges are partitioned
+    by neighbour once and materialised, so each iteration shuffles only the
+    estimates and the pre-aggregated neighbour values. The loop stops when no
     estimate changes and raises at ``max_iterations``.
 
     Output: ``side ('user' | 'item'), id, core_number int``.
     """
-    edges = checkpoint(ratings.select("user_id", "item_id"))
-    users = checkpoint(
-        key_support(edges, "user_id", "est").withColumnRenamed("user_id", "id")
-    )
-    items = checkpoint(
-        key_support(edges, "item_id", "est").withColumnRenamed("item_id", "id")
+    pairs = ratings.select("user_id", "item_id")
+    directed = pairs.select(
+        F.lit("user").alias("side"),
+        F.col("user_id").alias("id"),
+        F.lit("item").alias("nbr_side"),
+        F.col("item_id").alias("nbr"),
+    ).unionByName(
+        pairs.select(
+            F.lit("item").alias("side"),
+            F.col("item_id").alias("id"),
+            F.lit("user").alias("nbr_side"),
+            F.col("user_id").alias("nbr"),
+        )
     )
+    directed = checkpoint(directed.repartition("nbr_side", "nbr"))
+    estimates = checkpoint(directed.groupBy("side", "id").agg(F.count(F.lit(1)).alias("est")))
     for _ in range(max_iterations):
-        new_users = _lower(users, _h_index(edges, "user_id", "item_id", items))
-        new_items = _lower(items, _h_index(edges, "item_id", "user_id", users))
-        changed = (
-            new_users.filter(F.col("est") != F.col("_old")).count()
-            + new_items.filter(F.col("est") != F.col("_old")).count()
+        h = _h_index(directed, estimates)
+        lowered = F.least(F.col("est"), F.col("h"))
+        updated = checkpoint(
+            estimates.join(h, ["side", "id"]).select(
+                "side", "id", lowered.alias("est"), (lowered < F.col("est")).alias("_changed")
+            )
         )
-        users, items = new_users.drop("_old"), new_items.drop("_old")
+        changed = updated.filter(F.col("_changed")).count()
+        estimates = updated.drop("_changed")
         if changed == 0:
-            return users.select(
-                F.lit("user").alias("side"), "id", F.col("est").cast("int").alias("core_number")
-            ).unionByName(
-                items.select(
-                    F.lit("item").alias("side"), "id", F.col("est").cast("int").alias("core_number")
-                )
-            )
+            return estimates.select("side", "id", F.col("est").cast("int").alias("core_number"))
     raise KCoreNotConverged(f"core numbers still changing after {max_iterations} iterations")
