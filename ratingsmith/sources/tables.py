@@ -77,13 +77,18 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_raw_reviews(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Every column of the review dump under its declared schema.
+def read_raw_reviews(
+    spark: SparkSession, path: str, fmt: str = "parquet", infer_schema: bool = False
+) -> DataFrame:
+    """Every column of the review dump, under its declared schema by default.
 
     ``fmt`` is any Spark file format; for gzip JSON Lines use ``"json"``.
     JSON is read permissively: a malformed line becomes an all-null row.
+    ``infer_schema`` asks Spark to infer the schema instead, which costs an
+    extra pass over the input and can change with the data.
     """
-    return spark.read.schema(RAW_REVIEW_SCHEMA).format(fmt).load(path)
+    reader = spark.read if infer_schema else spark.read.schema(RAW_REVIEW_SCHEMA)
+    return reader.format(fmt).load(path)
 
 
 def project_interactions(reviews: DataFrame) -> DataFrame:
