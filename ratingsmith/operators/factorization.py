@@ -10,9 +10,11 @@ counted, never scored as zero.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, replace
 from decimal import ROUND_HALF_UP, Decimal
+from functools import partial
 
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
@@ -26,6 +28,9 @@ from ratingsmith.operators.sampling import SEED, TEST, TRAIN
 FACTOR_GRID = (10, 50)
 REG_GRID = (0.05, 0.1)
 MAX_ITER = 10
+# Grid points the tuning jobs fit at once; each concurrent fit caches its own
+# rating blocks, so this multiplies the executors' cache needs.
+TUNING_PARALLELISM = 4
 
 
 @dataclass(frozen=True)
@@ -186,50 +191,50 @@ def _best_flags(results: list[tuple], rmse_pos: int) -> list[bool]:
     return [i == best for i in range(len(results))]
 
 
+def _run_in_order(tasks: list[Callable[[], object]], parallelism: int) -> list[object]:
+    """Run independent Spark jobs, up to ``parallelism`` at once; results in task order."""
+    if parallelism <= 1 or len(tasks) <= 1:
+        return [task() for task in tasks]
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(tasks))) as pool:
+        return list(pool.map(lambda task: task(), tasks))
+
+
 def grid_search(
     encoded_split: DataFrame,
     n_factors: Sequence[int] = FACTOR_GRID,
     reg_params: Sequence[float] = REG_GRID,
     base: AlsSettings = AlsSettings(),
+    parallelism: int = 1,
 ) -> tuple[DataFrame, list[tuple], ALSModel | None]:
     """Fit every (factors, regularisation) pair on 'train', score 'test'.
 
     Returns the table ``n_factors, reg_param, rmse, is_best`` (rmse rounded
     to 4 places, null when nothing is scored), the unrounded results and the
     best model: lowest unrounded RMSE, earliest grid point on ties, never one
-    with a null RMSE. Each fit is a distributed MLlib job; the loop over the
-    few grid points runs on the driver.
+    with a null RMSE. Each fit is a distributed MLlib job; ``parallelism``
+    grid points are fitted at once (each fit caches its own factor blocks,
+    so raise it only where executors have memory to spare).
     """
     train = encoded_split.filter(F.col("split") == TRAIN).persist()
     test = encoded_split.filter(F.col("split") == TEST).persist()
-    results: list[tuple] = []
-    models: list[ALSModel] = []
+    grid = [(int(f), float(r)) for f in n_factors for r in reg_params]
+
+    def fit_and_score(f: int, r: float) -> tuple[ALSModel, float | None]:
+        model = fit_als(train, replace(base, n_factors=f, reg_param=r))
+        return model, rmse_of(model_predict(model, test)).first()["rmse"]
+
     try:
-        for f in n_factors:
-            for r in reg_params:
-                settings = AlsSettings(
-                    n_factors=int(f),
-                    reg_param=float(r),
-                    max_iter=base.max_iter,
-                    nonnegative=base.nonnegative,
-                    implicit=base.implicit,
-                    alpha=base.alpha,
-                    seed=base.seed,
-                    n_blocks=base.n_blocks,
-                )
-                model = fit_als(train, settings)
-                row = rmse_of(model_predict(model, test)).first()
-                results.append((int(f), float(r), row["rmse"]))
-                models.append(model)
+        fitted = _run_in_order([partial(fit_and_score, f, r) for f, r in grid], parallelism)
     finally:
         train.unpersist()
         test.unpersist()
+    results = [(f, r, e) for (f, r), (_, e) in zip(grid, fitted)]
     flags = _best_flags(results, 2)
     table = encoded_split.sparkSession.createDataFrame(
         [(f, r, round_half_up(e, 4), b) for (f, r, e), b in zip(results, flags)],
         "n_factors int, reg_param double, rmse double, is_best boolean",
     )
-    best_model = next((m for m, b in zip(models, flags) if b), None)
+    best_model = next((m for (m, _), b in zip(fitted, flags) if b), None)
     return table, results, best_model
 
 
@@ -239,6 +244,7 @@ def cross_validate(
     n_factors: Sequence[int] = FACTOR_GRID,
     reg_params: Sequence[float] = REG_GRID,
     base: AlsSettings = AlsSettings(),
+    parallelism: int = 1,
 ) -> DataFrame:
     """k-fold cross-validated RMSE per grid point.
 
@@ -246,32 +252,25 @@ def cross_validate(
     other folds and scored on held-out rows whose user and item were seen in
     fitting. Output: ``n_factors, reg_param, mean_rmse, n_folds_scored,
     is_best`` with mean_rmse the mean of the scored folds' RMSEs.
+    ``parallelism`` fits run at once.
     """
     data = encoded.persist()
-    rows: list[tuple] = []
+    grid = [(int(f), float(r)) for f in n_factors for r in reg_params]
+
+    def fold_rmse(f: int, r: float, k: int) -> float | None:
+        model = fit_als(data.filter(F.col("fold") != k), replace(base, n_factors=f, reg_param=r))
+        return rmse_of(model_predict(model, data.filter(F.col("fold") == k))).first()["rmse"]
+
+    tasks = [partial(fold_rmse, f, r, k) for f, r in grid for k in range(n_folds)]
     try:
-        for f in n_factors:
-            for r in reg_params:
-                fold_rmse = []
-                for k in range(n_folds):
-                    settings = AlsSettings(
-                        n_factors=int(f),
-                        reg_param=float(r),
-                        max_iter=base.max_iter,
-                        nonnegative=base.nonnegative,
-                        implicit=base.implicit,
-                        alpha=base.alpha,
-                        seed=base.seed,
-                        n_blocks=base.n_blocks,
-                    )
-                    model = fit_als(data.filter(F.col("fold") != k), settings)
-                    e = rmse_of(model_predict(model, data.filter(F.col("fold") == k))).first()["rmse"]
-                    if e is not None:
-                        fold_rmse.append(e)
-                mean = sum(fold_rmse) / len(fold_rmse) if fold_rmse else None
-                rows.append((int(f), float(r), mean, len(fold_rmse)))
+        errors = _run_in_order(tasks, parallelism)
     finally:
         data.unpersist()
+    rows: list[tuple] = []
+    for g, (f, r) in enumerate(grid):
+        scored = [e for e in errors[g * n_folds : (g + 1) * n_folds] if e is not None]
+        mean = sum(scored) / len(scored) if scored else None
+        rows.append((f, r, mean, len(scored)))
     flags = _best_flags(rows, 2)
     return encoded.sparkSession.createDataFrame(
         [row + (b,) for row, b in zip(rows, flags)],

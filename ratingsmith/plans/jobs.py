@@ -109,6 +109,7 @@ def recommend_items_job(
     reg_params: Sequence[float] = factorization.REG_GRID,
     max_iter: int = factorization.MAX_ITER,
     catalog_fmt: str = "parquet",
+    parallelism: int = factorization.TUNING_PARALLELISM,
 ) -> RecommendationResult:
     """Tune ALS on prepared ratings and write titled top-``n`` lists for sampled users.
 
@@ -121,7 +122,7 @@ def recommend_items_job(
     items = indexing.item_dictionary(ratings)
     encoded = sampling.train_test_split(indexing.encode(ratings, users, items), seed)
     settings = factorization.AlsSettings(max_iter=max_iter, seed=seed)
-    tuning, _, best = factorization.grid_search(encoded, n_factors, reg_params, settings)
+    tuning, _, best = factorization.grid_search(encoded, n_factors, reg_params, settings, parallelism)
     tuning_path = f"{output_dir}/tuning"
     files.write_single_csv(tuning, tuning_path)
     if catalog_path:

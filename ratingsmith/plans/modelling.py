@@ -62,7 +62,9 @@ def implicit_als_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def als_grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out RMSE of ALS at each grid point, best flagged."""
-    table, _, _ = factorization.grid_search(inputs.encoded_split(spark, tables_dir))
+    table, _, _ = factorization.grid_search(
+        inputs.encoded_split(spark, tables_dir), parallelism=factorization.TUNING_PARALLELISM
+    )
     return table
 
 
@@ -70,7 +72,9 @@ def als_cross_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three-fold cross-validated RMSE of ALS at each grid point, best flagged."""
     r = inputs.ratings(spark, tables_dir)
     encoded = indexing.encode(r, indexing.user_dictionary(r), indexing.item_dictionary(r))
-    return factorization.cross_validate(sampling.with_fold(encoded, 3))
+    return factorization.cross_validate(
+        sampling.with_fold(encoded, 3), parallelism=factorization.TUNING_PARALLELISM
+    )
 
 
 def mean_baseline_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
