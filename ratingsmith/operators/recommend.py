@@ -260,3 +260,30 @@ def model_top_n(model, users: DataFrame, items: DataFrame, n: int = 10, subset:
         chosen = users.join(subset, "user_id", "left_semi").select("user_idx")
         nested = model.recommendForUserSubset(chosen, n)
     return decode(flatten_nested(nested), users, items)
+
+
+def catalog_coverage(lists: DataFrame, titles: DataFrame) -> DataFrame:
+    """How much of the catalogue the lists reach at all.
+
+    One row: ``n_catalog_items`` (distinct catalogue items), ``n_listed_items``
+    (distinct items in any list), ``n_listed_in_catalog`` (those that have a
+    catalogue row) and ``coverage`` = listed-in-catalogue / catalogue items,
+    null for an empty catalogue. Low coverage with high exposure of a few items
+    is the popularity bias of the lists.
+    """
+    listed = lists.select("item_id").distinct().withColumn("_listed", F.lit(True))
+    catalogued = titles.select("item_id").distinct().withColumn("_catalogued", F.lit(True))
+    both = listed.join(catalogued, "item_id", "full")
+    counts = both.agg(
+        F.count_if(F.col("_catalogued")).alias("n_catalog_items"),
+        F.count_if(F.col("_listed")).alias("n_listed_items"),
+        F.count_if(F.col("_listed") & F.col("_catalogued")).alias("n_listed_in_catalog"),
+    )
+    return counts.select(
+        F.col("n_catalog_items").cast("long"),
+        F.col("n_listed_items").cast("long"),
+        F.col("n_listed_in_catalog").cast("long"),
+        F.try_divide(F.col("n_listed_in_catalog").cast("double"), F.col("n_catalog_items").cast("double")).alias(
+            "coverage"
+        ),
+    )

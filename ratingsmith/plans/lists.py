@@ -58,3 +58,8 @@ def item_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many list scores fall outside the 1..5 rating scale."""
     return recommend.score_range(top_n_lists(spark, tables_dir))
+
+
+def catalog_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of catalogue items that appear in at least one top 10 list."""
+    return recommend.catalog_coverage(top_n_lists(spark, tables_dir), inputs.titles(spark, tables_dir))
