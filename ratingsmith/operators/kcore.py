@@ -33,15 +33,23 @@ class _Stats:
     rows: int
     users: int
     items: int
-
-
-def _stats(ratings: DataFrame) -> _Stats:
-    row = ratings.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("user_id").alias("users"),
-        F.count_distinct("item_id").alias("items"),
+    low_users: int
+    low_items: int
+
+
+def _stats(ratings: DataFrame, k: int) -> _Stats:
+    """Rows, users, items and those below ``k``, from the two degree tables in one job."""
+    users = key_support(ratings, "user_id", "_n").select(F.lit(True).alias("_user"), "_n")
+    items = key_support(ratings, "item_id", "_n").select(F.lit(False).alias("_user"), "_n")
+    is_user, low = F.col("_user"), F.col("_n") < k
+    row = users.unionByName(items).agg(
+        F.coalesce(F.sum(F.when(is_user, F.col("_n"))), F.lit(0)).alias("rows"),
+        F.count_if(is_user).alias("users"),
+        F.count_if(~is_user).alias("items"),
+        F.count_if(is_user & low).alias("low_users"),
+        F.count_if(~is_user & low).alias("low_items"),
     ).first()
-    return _Stats(int(row["rows"]), int(row["users"]), int(row["items"]))
+    return _Stats(*(int(row[c]) for c in ("rows", "users", "items", "low_users", "low_items")))
 
 
 def peel_once(ratings: DataFrame, k: int = MIN_SUPPORT) -> DataFrame:
@@ -62,16 +70,15 @@ def peel_once(ratings: DataFrame, k: int = MIN_SUPPORT) -> DataFrame:
 
 
 def _peel(ratings: DataFrame, k: int, max_rounds: int) -> tuple[DataFrame, list[tuple]]:
+    """Peel until no user or item is below ``k``; one stats job and one checkpoint per round."""
     current = checkpoint(ratings)
-    before = _stats(current)
+    before = _stats(current, k)
     trace: list[tuple] = []
     for round_no in range(1, max_rounds + 1):
-        if before.rows == 0:
+        if before.low_users == 0 and before.low_items == 0:
             return current, trace
         nxt = checkpoint(peel_once(current, k))
-        after = _stats(nxt)
-        if after.rows == before.rows:
-            return current, trace
+        after = _stats(nxt, k)
         trace.append(
             (
                 round_no,
@@ -82,6 +89,8 @@ def _peel(ratings: DataFrame, k: int, max_rounds: int) -> tuple[DataFrame, list[
             )
         )
         current, before = nxt, after
+    if before.low_users == 0 and before.low_items == 0:
+        return current, trace
     raise KCoreNotConverged(
         f"k-core with k={k} still removed rows after {max_rounds} rounds"
     )
