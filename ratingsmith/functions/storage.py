@@ -23,19 +23,17 @@ def shared_root(spark: SparkSession) -> str:
     created and registered as the checkpoint directory; on a cluster this is
     an error, since machine-local folders are not visible to executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
-    if not root:
-        root = sc.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; configure it to a folder on "
                 "storage that all executors share"
             )
-        root = tempfile.mkdtemp(prefix="ratingsmith-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="ratingsmith-"))
+        root = sc.getCheckpointDir()
+    elif not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
