@@ -110,7 +110,8 @@ def _item_chunks(items: DataFrame, max_broadcast_bytes: int) -> list[DataFrame]:
     if n_items == 0:
         return []
     per_item = 8 * int(stats["rank"] or 0) + 4 * int(stats["id_len"] or 0) + 64
-    n_chunks = max(1, math.ceil(n_items * per_item / max_broadcast_bytes))
+    # Hash buckets are only roughly equal, so aim each one at 80% of the bound.
+    n_chunks = max(1, math.ceil(1.25 * n_items * per_item / max_broadcast_bytes))
     if n_chunks == 1:
         return [items]
     bucket = F.pmod(F.xxhash64("item_id"), F.lit(n_chunks))

@@ -19,7 +19,6 @@ from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratingsmith.functions.storage import checkpoint
 from ratingsmith.operators import catalog as catalog_ops

@@ -111,3 +111,15 @@ def test_best_flags_skip_null_and_prefer_earlier():
 def test_round_half_up():
     assert factorization.round_half_up(1.23455, 4) == 1.2346
     assert factorization.round_half_up(None, 4) is None
+
+
+def test_fold_mean_baseline_matches_direct_computation(spark):
+    rows = [(f"u{i}", f"i{i % 7}", float(1 + i % 5), 1, i % 3) for i in range(60)]
+    df = spark.createDataFrame(rows, "user_id string, item_id string, rating double, ts bigint, fold int")
+    errors = []
+    for k in range(3):
+        held = [r[2] for r in rows if r[4] == k]
+        rest = [r[2] for r in rows if r[4] != k]
+        mean = sum(rest) / len(rest)
+        errors.append(math.sqrt(sum((x - mean) ** 2 for x in held) / len(held)))
+    assert math.isclose(factorization.fold_mean_baseline(df, 3), sum(errors) / 3, rel_tol=1e-9)
