@@ -154,10 +154,12 @@ def core_numbers(ratings: DataFrame, max_iterations: int = MAX_ROUNDS) -> DataFr
     entity's degree and is repeatedly replaced by the h-index of its
     neighbours' estimates (capped by its own), which decreases monotonically
     to the core number. Users and items update together in one pass per
-    iteration over the edges in both directions; those edges are partitioned
-    by neighbour once and materialised, so each iteration shuffles only the
-    estimates and the pre-aggregated neighbour values. The loop stops when no
-    estimate changes and raises at ``max_iterations``.
+    iteration over the edges in both directions, materialised once. The edges
+    are deliberately not pre-partitioned by neighbour: a hot product would put
+    all of its edges in one partition. Each iteration's join instead either
+    broadcasts the estimates or shuffles the edges, where adaptive execution
+    splits a hot key's partition. The loop stops when no estimate changes and
+    raises at ``max_iterations``.
 
     Output: ``side ('user' | 'item'), id, core_number int``.
     """
@@ -175,7 +177,7 @@ def core_numbers(ratings: DataFrame, max_iterations: int = MAX_ROUNDS) -> DataFr
             F.col("user_id").alias("nbr"),
         )
     )
-    directed = checkpoint(directed.repartition("nbr_side", "nbr"))
+    directed = checkpoint(directed)
     estimates = checkpoint(directed.groupBy("side", "id").agg(F.count(F.lit(1)).alias("est")))
     for _ in range(max_iterations):
         h = _h_index(directed, estimates)
