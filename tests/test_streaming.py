@@ -77,3 +77,26 @@ def test_daily_counts_only_final_days(spark, landing):
     rows = days.collect()
     assert rows and all(r.n_reviews > 0 for r in rows)
     assert len({r.day for r in rows}) == len(rows)
+
+
+def test_monitors_survive_restart(spark, tables_dir, landing):
+    one = inputs.feed_source(tables_dir)
+    arriving = tempfile.mkdtemp(prefix="arriving-")
+    src = streaming.FeedSource(folder=arriving, pattern="*.parquet", max_files_per_trigger=1)
+    work = tempfile.mkdtemp(prefix="restart-")
+    copy_parts(spark, landing, arriving, [1, 2])
+    streaming.rating_histogram_stream(spark, src, work)
+    streaming.quality_monitor_stream(spark, src, work)
+    copy_parts(spark, landing, arriving, [3, 4])
+    resumed = {
+        "histogram": rows_of(streaming.rating_histogram_stream(spark, src, work).collect()),
+        "quality": rows_of(streaming.quality_monitor_stream(spark, src, work).collect()),
+    }
+    assert_same_rows(
+        resumed["histogram"],
+        rows_of(streaming.rating_histogram_stream(spark, one, tempfile.mkdtemp(prefix="h-")).collect()),
+    )
+    assert_same_rows(
+        resumed["quality"],
+        rows_of(streaming.quality_monitor_stream(spark, one, tempfile.mkdtemp(prefix="q-")).collect()),
+    )
