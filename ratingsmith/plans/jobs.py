@@ -53,24 +53,36 @@ def prepare_ratings_job(
     fmt: str = "parquet",
     raise_on_failure: bool = True,
     max_rounds: int = kcore.MAX_ROUNDS,
+    report_dir: str | None = None,
 ) -> PreparationResult:
     """Raw reviews to a validated ratings table written as Parquet.
 
     ``strict`` keeps the k-core instead of the single support pass and adds
     the two minimum-support rules to the gate. With ``raise_on_failure`` a
     failed gate raises :class:`quality.QualityGateError`; otherwise the
-    result reports the failed rules. Either way nothing is written unless the
-    gate passes.
+    result reports the failed rules. Either way the ratings are written only
+    when the gate passes. With ``report_dir`` the raw-review profile, the
+    rating histogram and the gate report are written there as small Parquet
+    tables whatever the gate decides, since they explain a failure.
     """
     interactions = tables.read_interactions(spark, reviews_path, fmt)
-    summary = profile.profile_reviews(interactions).first().asDict()
+    summary_df = profile.profile_reviews(interactions)
     histogram = profile.rating_histogram(interactions)
+    if report_dir:
+        files.write_parquet(summary_df, f"{report_dir}/profile")
+        files.write_parquet(histogram, f"{report_dir}/rating_histogram")
+        summary_df = files.read_parquet(spark, f"{report_dir}/profile")
+        histogram = files.read_parquet(spark, f"{report_dir}/rating_histogram")
+    summary = summary_df.first().asDict()
     cleaned = cleaning.clean_ratings(interactions)
     if strict:
         candidate = kcore.k_core(cleaned, min_support, max_rounds)
     else:
         candidate = checkpoint(cleaning.min_support(cleaned, min_support))
     report = quality.quality_report(candidate, min_support if strict else None)
+    if report_dir:
+        files.write_parquet(report, f"{report_dir}/quality_report")
+        report = files.read_parquet(spark, f"{report_dir}/quality_report")
     try:
         rows = quality.enforce(report)
         failed: list[str] = []

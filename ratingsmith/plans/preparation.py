@@ -89,12 +89,14 @@ def strict_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _prepare(spark: SparkSession, tables_dir: str, strict: bool, label: str) -> DataFrame:
+    work = inputs.work_dir(spark, label)
     result = prepare_ratings_job(
         spark,
         tables.table_path(tables_dir, "raw_reviews"),
-        f"{inputs.work_dir(spark, label)}/ratings",
+        f"{work}/ratings",
         strict=strict,
         raise_on_failure=False,
+        report_dir=f"{work}/reports",
     )
     return result.ratings
 

@@ -100,3 +100,19 @@ def test_strict_job_gates_on_support(spark):
     assert strict.passed and strict.ratings.count() == 25
     report = dict(quality.quality_report(single.ratings, min_support=5).select("rule", "violations").collect())
     assert report["min_user_support"] == 1
+
+
+def test_reports_written_even_when_gate_fails(spark):
+    base = tempfile.mkdtemp(prefix="reports-")
+    rows = [(f"u{u}", f"i{i}", 9.0 if u == 0 else 4.0, 1) for u in range(5) for i in range(5)]
+    write_reviews(spark, rows, f"{base}/reviews")
+    result = prepare_ratings_job(
+        spark, f"{base}/reviews", f"{base}/ratings", raise_on_failure=False, report_dir=f"{base}/reports"
+    )
+    assert result.failed == ["rating_range"] and result.output_path is None
+    assert not os.path.exists(f"{base}/ratings")
+    assert result.profile["n_reviews"] == 25
+    hist = {r.rating: r.n for r in files.read_parquet(spark, f"{base}/reports/rating_histogram").collect()}
+    assert hist == {4.0: 20, 9.0: 5}
+    gate = {r.rule: r.passed for r in files.read_parquet(spark, f"{base}/reports/quality_report").collect()}
+    assert gate["rating_range"] is False and gate["non_empty"] is True
