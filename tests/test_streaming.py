@@ -100,3 +100,15 @@ def test_monitors_survive_restart(spark, tables_dir, landing):
         resumed["quality"],
         rows_of(streaming.quality_monitor_stream(spark, one, tempfile.mkdtemp(prefix="q-")).collect()),
     )
+
+
+def test_daily_counts_never_exceed_exact_counts(spark, tables_dir, landing):
+    many = streaming.FeedSource(folder=landing, pattern="*.parquet", max_files_per_trigger=1)
+    got = {r.day: r.n_reviews for r in streaming.daily_counts_stream(spark, many, tempfile.mkdtemp(prefix="d-")).collect()}
+    accepted = feed_ops.judged_events(inputs.feed(spark, tables_dir)).filter("reason IS NULL")
+    days = accepted.select(F.to_date(F.timestamp_millis("ts")).alias("day")).groupBy("day").count()
+    exact = {r.day: r["count"] for r in days.collect()}
+    newest = accepted.select(F.max(F.timestamp_millis("ts"))).first()[0]
+    for day, n in got.items():
+        assert 0 < n <= exact[day]
+        assert str(day) < str(newest.date())
