@@ -22,6 +22,9 @@ from ratingsmith.operators.cleaning import MIN_SUPPORT, key_support
 
 # Upper bound on peeling rounds or core-number iterations before giving up.
 MAX_ROUNDS = 100
+# Core numbers restrict an iteration to the changed nodes' neighbourhood once
+# fewer than 1 / FRONTIER_SHARE of all nodes changed in the previous one.
+FRONTIER_SHARE = 4
 
 
 class KCoreNotConverged(RuntimeError):
@@ -153,11 +156,16 @@ def core_numbers(ratings: DataFrame, max_iterations: int = MAX_ROUNDS) -> DataFr
     Computed by the distributed h-index iteration: each estimate starts at the
     entity's degree and is repeatedly replaced by the h-index of its
     neighbours' estimates (capped by its own), which decreases monotonically
-    to the core number. Users and items update together in one pass per
-    iteration over the edges in both directions, materialised once. The edges
-    are deliberately not pre-partitioned by neighbour: a hot product would put
-    all of its edges in one partition. Each iteration's join instead either
-    broadcasts the estimates or shuffles the edges, where adaptive execution
+    to the core number. Users and items update together over the edges in
+    both directions, materialised once. After the first iteration only nodes
+    with a neighbour whose estimate just changed can change, so only their
+    edges are joined once fewer than a quarter of the nodes changed: the
+    work per iteration then shrinks with the frontier, and small frontiers
+    are broadcast by adaptive execution.
+
+    The edges are deliberately not pre-partitioned by neighbour: a hot
+    product would put all of its edges in one partition. Joins either
+    broadcast the small side or shuffle the edges, where adaptive execution
     splits a hot key's partition. The loop stops when no estimate changes and
     raises at ``max_iterations``.
 
@@ -179,16 +187,26 @@ def core_numbers(ratings: DataFrame, max_iterations: int = MAX_ROUNDS) -> DataFr
     )
     directed = checkpoint(directed)
     estimates = checkpoint(directed.groupBy("side", "id").agg(F.count(F.lit(1)).alias("est")))
+    n_nodes = estimates.count()
+    frontier_edges = directed
     for _ in range(max_iterations):
-        h = _h_index(directed, estimates)
-        lowered = F.least(F.col("est"), F.col("h"))
+        h = _h_index(frontier_edges, estimates)
+        lowered = F.least(F.col("est"), F.coalesce(F.col("h"), F.col("est")))
         updated = checkpoint(
-            estimates.join(h, ["side", "id"]).select(
+            estimates.join(h, ["side", "id"], "left").select(
                 "side", "id", lowered.alias("est"), (lowered < F.col("est")).alias("_changed")
             )
         )
-        changed = updated.filter(F.col("_changed")).count()
+        changed = updated.filter(F.col("_changed")).select(
+            F.col("side").alias("nbr_side"), F.col("id").alias("nbr")
+        )
+        n_changed = changed.count()
         estimates = updated.drop("_changed")
-        if changed == 0:
+        if n_changed == 0:
             return estimates.select("side", "id", F.col("est").cast("int").alias("core_number"))
+        if n_changed * FRONTIER_SHARE < n_nodes:
+            affected = directed.join(changed, ["nbr_side", "nbr"], "left_semi").select("side", "id")
+            frontier_edges = directed.join(affected, ["side", "id"], "left_semi")
+        else:
+            frontier_edges = directed
     raise KCoreNotConverged(f"core numbers still changing after {max_iterations} iterations")
