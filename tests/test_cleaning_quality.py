@@ -117,3 +117,10 @@ def test_single_pass_leaves_user_below_k(spark):
     assert kept.count() == 27
     assert kept.filter(F.col("user_id") == "U").count() == 2
     assert profile.min_degrees(kept).first().min_user_degree == 2
+
+
+def test_half_stars_pass_and_nothing_is_clamped(spark):
+    rows = [("u", "i", 3.5, 1), ("u", "j", 0.5, 1), ("u", "k", 50.0, 1)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    assert sorted(r.rating for r in cleaning.out_of_range_ratings(df).collect()) == [0.5, 50.0]
+    assert sorted(r.rating for r in cleaning.clean_ratings(df).collect()) == [0.5, 3.5, 50.0]

@@ -71,3 +71,18 @@ def test_user_sample_smallest_hashes(spark, tables_dir):
     assert sorted(got) == sorted(expected)
     few = ratings.filter(F.col("user_id") == users[0])
     assert [r.user_id for r in sampling.user_sample(few).collect()] == [users[0]]
+
+
+def test_three_way_split_by_weights(spark, tables_dir):
+    ratings = inputs.ratings(spark, tables_dir)
+    labelled = sampling.train_test_split(ratings, weights=(60, 20, 20), names=("train", "valid", "test"))
+    counts = {r.split: r["count"] for r in labelled.groupBy("split").count().collect()}
+    assert set(counts) == {"train", "valid", "test"}
+    assert sum(counts.values()) == ratings.count()
+    two = {(r.user_id, r.item_id): r.split for r in sampling.train_test_split(ratings).collect()}
+    three = {(r.user_id, r.item_id): r.split for r in labelled.collect()}
+    assert all(three[k] == "train" for k, v in two.items() if v == "train" and expected_bucket(*k) < 60)
+
+
+def expected_bucket(user_id: str, item_id: str, seed: int = 42) -> int:
+    return int(hashlib.md5(f"{seed}|{user_id}|{item_id}".encode()).hexdigest()[:8], 16) % 100

@@ -123,3 +123,9 @@ def test_flatten_nested_positions(spark):
     )
     got = [tuple(r) for r in recommend.flatten_nested(nested).collect()]
     assert got == [(0, 1, 3, 4.5), (0, 2, 1, 2.0)]
+
+
+def test_titles_stay_null_without_a_catalog(spark):
+    lists = spark.createDataFrame([("u", 1, "i", 4.0004)], "user_id string, rank int, item_id string, score double")
+    empty = spark.createDataFrame([], "item_id string, title string")
+    assert [tuple(r) for r in recommend.titled(lists, empty).collect()] == [("u", 1, "i", None, 4.0)]

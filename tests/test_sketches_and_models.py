@@ -123,3 +123,19 @@ def test_fold_mean_baseline_matches_direct_computation(spark):
         mean = sum(rest) / len(rest)
         errors.append(math.sqrt(sum((x - mean) ** 2 for x in held) / len(held)))
     assert math.isclose(factorization.fold_mean_baseline(df, 3), sum(errors) / 3, rel_tol=1e-9)
+
+
+def test_scoring_agrees_with_mllib(spark, encoded):
+    from pyspark.ml.evaluation import RegressionEvaluator
+
+    split, _, _ = encoded
+    model = factorization.fit_als(split.filter("split = 'train'"))
+    test = split.filter("split = 'test'")
+    ours = {(r.user_idx, r.item_idx): r.prediction for r in factorization.model_predict(model, test).collect()}
+    theirs_df = model.transform(test)
+    theirs = {(r.user_idx, r.item_idx): r.prediction for r in theirs_df.collect()}
+    assert ours.keys() == theirs.keys()
+    assert all(math.isclose(ours[k], theirs[k], rel_tol=1e-5, abs_tol=1e-5) for k in ours)
+    evaluator = RegressionEvaluator(metricName="rmse", labelCol="rating", predictionCol="prediction")
+    ours_rmse = factorization.rmse_of(factorization.model_predict(model, test)).first().rmse
+    assert math.isclose(ours_rmse, evaluator.evaluate(theirs_df), rel_tol=1e-5)
