@@ -110,11 +110,14 @@ def retention(raw: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def degrees(ratings: DataFrame) -> DataFrame:
-    """``side, id, degree``: rows per user (side 'user') and per item (side 'item')."""
-    users = key_support(ratings, "user_id", "degree").select(
+    """``side, id, degree``: rows per user (side 'user') and per item (side 'item').
+
+    A null id is not an entity, so its rows count for no user or item.
+    """
+    users = key_support(ratings.filter(F.col("user_id").isNotNull()), "user_id", "degree").select(
         F.lit("user").alias("side"), F.col("user_id").alias("id"), "degree"
     )
-    items = key_support(ratings, "item_id", "degree").select(
+    items = key_support(ratings.filter(F.col("item_id").isNotNull()), "item_id", "degree").select(
         F.lit("item").alias("side"), F.col("item_id").alias("id"), "degree"
     )
     return users.unionByName(items)

@@ -124,3 +124,9 @@ def test_half_stars_pass_and_nothing_is_clamped(spark):
     df = spark.createDataFrame(rows, SCHEMA)
     assert sorted(r.rating for r in cleaning.out_of_range_ratings(df).collect()) == [0.5, 50.0]
     assert sorted(r.rating for r in cleaning.clean_ratings(df).collect()) == [0.5, 3.5, 50.0]
+
+
+def test_degrees_ignore_null_ids(spark):
+    rows = [("u1", "i1", 4.0, 1), (None, "i1", 4.0, 1), ("u1", None, 3.0, 1)]
+    got = {(r.side, r.id): r.degree for r in profile.degrees(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {("user", "u1"): 2, ("item", "i1"): 2}
