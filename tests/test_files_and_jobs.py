@@ -116,3 +116,16 @@ def test_reports_written_even_when_gate_fails(spark):
     assert hist == {4.0: 20, 9.0: 5}
     gate = {r.rule: r.passed for r in files.read_parquet(spark, f"{base}/reports/quality_report").collect()}
     assert gate["rating_range"] is False and gate["non_empty"] is True
+
+
+def test_command_line_prepare_and_gate_status(spark):
+    from ratingsmith.__main__ import main
+
+    base = tempfile.mkdtemp(prefix="cli-")
+    good = [(f"u{u}", f"i{i}", 4.0, 1) for u in range(5) for i in range(5)]
+    write_reviews(spark, good, f"{base}/good")
+    assert main(["prepare", "--reviews", f"{base}/good", "--output", f"{base}/ratings"]) == 0
+    assert files.read_parquet(spark, f"{base}/ratings").count() == 25
+    write_reviews(spark, [(u, i, 7.0, t) for u, i, _, t in good], f"{base}/bad")
+    assert main(["prepare", "--reviews", f"{base}/bad", "--output", f"{base}/other"]) == 2
+    assert not os.path.exists(f"{base}/other")
