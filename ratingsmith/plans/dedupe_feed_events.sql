@@ -4,4 +4,4 @@ WITH fe AS (
     SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at, file_name, line_no) AS rn FROM review_feed
   ) WHERE rn = 1
 )
-SELECT event_id, file_name, line_no, received_at, line FROM fe
+SELECT event_id, file_name, line_no, received_at AT TIME ZONE 'UTC' AS received_at, line FROM fe

@@ -21,4 +21,4 @@ fr AS (
                  WHEN rating < 1 OR rating > 5 THEN 'out_of_range' END AS reason
   FROM fp
 )
-SELECT event_id, file_name, line_no, received_at, reason FROM fr WHERE reason IS NOT NULL
+SELECT event_id, file_name, line_no, received_at AT TIME ZONE 'UTC' AS received_at, reason FROM fr WHERE reason IS NOT NULL

@@ -10,4 +10,4 @@ WITH fp AS (
     FROM (SELECT *, coalesce(json_type(CASE WHEN json_valid(line) THEN line ELSE 'null' END) = 'OBJECT', false) AS ok FROM review_feed)
   )
 )
-SELECT event_id, received_at, user_id, item_id, rating, ts FROM fp
+SELECT event_id, received_at AT TIME ZONE 'UTC' AS received_at, user_id, item_id, rating, ts FROM fp
