@@ -60,3 +60,23 @@ def user_sample(ratings: DataFrame, n: int = 10, seed: int = SEED) -> DataFrame:
     users = ratings.select("user_id").filter(F.col("user_id").isNotNull()).distinct()
     key = F.md5(F.concat_ws("|", F.lit(str(seed)), F.col("user_id")))
     return users.orderBy(key, "user_id").limit(n)
+
+
+def split_coverage(split: DataFrame, train: str = TRAIN) -> DataFrame:
+    """Rows, users and items per split, and rows a model fitted on ``train`` cannot score.
+
+    ``n_cold_rows`` counts rows whose user or item has no row in the training
+    split (always 0 for the training split itself): they are the rows a
+    factor model drops as cold start, known before any model is fitted.
+    """
+    train_rows = split.filter(F.col("split") == train)
+    seen_users = train_rows.select("user_id").distinct().withColumn("_user_seen", F.lit(True))
+    seen_items = train_rows.select("item_id").distinct().withColumn("_item_seen", F.lit(True))
+    flagged = split.join(seen_users, "user_id", "left").join(seen_items, "item_id", "left")
+    cold = F.col("_user_seen").isNull() | F.col("_item_seen").isNull()
+    return flagged.groupBy("split").agg(
+        F.count(F.lit(1)).cast("long").alias("n_rows"),
+        F.count_distinct("user_id").cast("long").alias("n_users"),
+        F.count_distinct("item_id").cast("long").alias("n_items"),
+        F.count_if(cold).cast("long").alias("n_cold_rows"),
+    )

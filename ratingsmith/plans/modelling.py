@@ -161,3 +161,8 @@ def recommend_items(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, ratings_path, tables.table_path(tables_dir, "product_meta"), f"{work}/output"
     )
     return result.recommendations
+
+
+def split_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, users and items per split, and held-out rows with an unseen user or item."""
+    return sampling.split_coverage(inputs.split(spark, tables_dir))
