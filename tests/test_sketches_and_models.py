@@ -139,3 +139,12 @@ def test_scoring_agrees_with_mllib(spark, encoded):
     evaluator = RegressionEvaluator(metricName="rmse", labelCol="rating", predictionCol="prediction")
     ours_rmse = factorization.rmse_of(factorization.model_predict(model, test)).first().rmse
     assert math.isclose(ours_rmse, evaluator.evaluate(theirs_df), rel_tol=1e-5)
+
+
+def test_cold_rows_are_exactly_the_rows_a_model_drops(spark, encoded):
+    split, _, _ = encoded
+    model = factorization.fit_als(split.filter("split = 'train'"))
+    test = split.filter("split = 'test'")
+    dropped = test.count() - factorization.model_predict(model, test).count()
+    coverage = {r.split: r.n_cold_rows for r in sampling.split_coverage(split).collect()}
+    assert coverage == {"train": 0, "test": dropped}
