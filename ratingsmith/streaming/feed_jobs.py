@@ -43,12 +43,18 @@ class FeedSource:
 
     Files are found in ``folder`` and all its subfolders (landing folders are
     usually split by day), filtered by the glob ``pattern`` on file names.
+
+    ``replay_window`` (for example ``"8 days"``) bounds how long an event id
+    is remembered: with it, replays are dropped only if they arrive within
+    that time of the event's first arrival, and the state no longer grows
+    with every event ever seen. Without it every replay is dropped, exactly.
     """
 
     folder: str
     pattern: str | None = None
     max_files_per_trigger: int | None = None
     recursive: bool = True
+    replay_window: str | None = None
 
 
 def feed_stream(spark: SparkSession, source: FeedSource) -> DataFrame:
@@ -101,10 +107,19 @@ def newest_per_key(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     return log.groupBy(*keys).agg(newest).select(*keys, "_v.*")
 
 
+def first_events(spark: SparkSession, source: FeedSource) -> DataFrame:
+    """The feed stream with replayed event ids dropped (see ``FeedSource.replay_window``)."""
+    rows = feed_stream(spark, source)
+    if source.replay_window:
+        return rows.withWatermark("received_at", source.replay_window).dropDuplicatesWithinWatermark(
+            ["event_id"]
+        )
+    return rows.dropDuplicates(["event_id"])
+
+
 def judged_stream(spark: SparkSession, source: FeedSource) -> DataFrame:
     """Feed rows with replays dropped, fields parsed and a rejection ``reason``."""
-    events = feed_stream(spark, source).dropDuplicates(["event_id"])
-    return with_parsed_line(events).withColumn("reason", rejection_reason())
+    return with_parsed_line(first_events(spark, source)).withColumn("reason", rejection_reason())
 
 
 @dataclass(frozen=True)
@@ -282,7 +297,7 @@ def quality_monitor_stream(
     lines = rows.select(
         _metric("n_lines", F.to_json(F.array("file_name", F.col("line_no").cast("string")))).alias("m")
     ).select("m.*")
-    events = with_parsed_line(rows.dropDuplicates(["event_id"])).withColumn("reason", rejection_reason())
+    events = judged_stream(spark, source)
     event_key = F.col("event_id").cast("string")
     pair_key = F.to_json(F.array("user_id", "item_id"))
     outcome = F.when(F.col("reason").isNull(), F.lit("n_accepted")).otherwise(

@@ -112,3 +112,13 @@ def test_daily_counts_never_exceed_exact_counts(spark, tables_dir, landing):
     for day, n in got.items():
         assert 0 < n <= exact[day]
         assert str(day) < str(newest.date())
+
+
+def test_bounded_replay_window_matches_exact_when_it_covers_retries(spark, tables_dir, landing):
+    exact = rows_of(feed_ops.accepted_ratings(inputs.feed(spark, tables_dir)).collect())
+    src = streaming.FeedSource(folder=landing, pattern="*.parquet", max_files_per_trigger=1, replay_window="30 days")
+    tables = streaming.ingest_review_feed(spark, src, tempfile.mkdtemp(prefix="window-"))
+    assert_same_rows(rows_of(streaming.current_ratings(spark, tables).collect()), exact)
+    hist = streaming.rating_histogram_stream(spark, src, tempfile.mkdtemp(prefix="window-h-"))
+    one = streaming.rating_histogram_stream(spark, inputs.feed_source(tables_dir), tempfile.mkdtemp(prefix="exact-h-"))
+    assert_same_rows(rows_of(hist.collect()), rows_of(one.collect()))
