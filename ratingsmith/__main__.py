@@ -43,6 +43,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run one job from command-line arguments; returns the process exit status."""
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"ratingsmith-{args.job}").getOrCreate()
     if args.job == "prepare":

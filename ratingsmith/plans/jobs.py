@@ -41,6 +41,7 @@ class PreparationResult:
 
     @property
     def passed(self) -> bool:
+        """True when every gate rule passed and the ratings were written."""
         return not self.failed
 
 
