@@ -119,15 +119,17 @@ def _item_chunks(items: DataFrame, max_broadcast_bytes: int) -> list[DataFrame]:
 
 
 def _broadcast_chunk(chunk: DataFrame):
-    """Collect one size-checked chunk, sorted by id, and broadcast it as arrays."""
-    pdf = chunk.select("item_id", "features").toPandas()
-    pdf = pdf.sort_values("item_id", kind="stable")
-    ids = pdf["item_id"].to_numpy(dtype=object)
-    matrix = (
-        np.stack(pdf["features"].to_numpy()).astype(np.float64)
-        if len(pdf)
-        else np.empty((0, 0), dtype=np.float64)
-    )
+    """Collect one size-checked chunk as Arrow, sorted by id, and broadcast it as arrays.
+
+    Arrow's string sort is by bytes, which is the binary order of the ids.
+    """
+    table = chunk.select("item_id", "features").toArrow().sort_by("item_id")
+    ids = np.array(table.column("item_id").to_pylist(), dtype=object)
+    features = table.column("features").combine_chunks()
+    if len(table) == 0:
+        matrix = np.empty((0, 0), dtype=np.float64)
+    else:
+        matrix = np.stack([np.asarray(f, dtype=np.float64) for f in features.to_numpy(zero_copy_only=False)])
     return chunk.sparkSession.sparkContext.broadcast((ids, matrix))
 
 
