@@ -4,6 +4,7 @@
                                     [--format parquet|json] [--reports PATH]
     python -m ratingsmith recommend --ratings PATH --output PATH [--catalog PATH]
                                     [--catalog-format parquet|json] [--n 10] [--users 10]
+                                    [--exclude-seen]
 
 The same module can be given to ``spark-submit``. The session comes from
 ``SparkSession.builder.getOrCreate()``, so master, memory and
@@ -39,6 +40,7 @@ def _parser() -> argparse.ArgumentParser:
     rec.add_argument("--catalog-format", default="parquet")
     rec.add_argument("--n", type=int, default=10)
     rec.add_argument("--users", type=int, default=10)
+    rec.add_argument("--exclude-seen", action="store_true", help="never list an item the user rated")
     return parser
 
 
@@ -70,6 +72,7 @@ def main(argv: list[str] | None = None) -> int:
         n=args.n,
         n_users=args.users,
         catalog_fmt=args.catalog_format,
+        exclude_seen=args.exclude_seen,
     )
     print(f"wrote {result.tuning_path} and {result.recommendations_path}")
     return 0

@@ -125,12 +125,15 @@ def recommend_items_job(
     max_iter: int = factorization.MAX_ITER,
     catalog_fmt: str = "parquet",
     parallelism: int = factorization.TUNING_PARALLELISM,
+    exclude_seen: bool = False,
 ) -> RecommendationResult:
     """Tune ALS on prepared ratings and write titled top-``n`` lists for sampled users.
 
     The sampled users that have factors (that is, occur in the training
     split) each get their ``n`` best training items by the chosen model.
-    Items already rated may appear. Without a catalogue, titles are null.
+    Items already rated may appear unless ``exclude_seen`` is set, which
+    leaves out every item the user rated in training without shortening the
+    lists. Without a catalogue, titles are null.
     """
     ratings = spark.read.schema(RATINGS_SCHEMA).parquet(ratings_path)
     users = indexing.user_dictionary(ratings)
@@ -149,7 +152,10 @@ def recommend_items_job(
     else:
         user_factors, item_factors = factorization.user_item_factors(best, users, items)
         sample = sampling.user_sample(ratings, n_users, seed)
-        lists = recommend.top_n(user_factors.join(sample, "user_id", "left_semi"), item_factors, n)
+        seen = None
+        if exclude_seen:
+            seen = encoded.filter(encoded["split"] == sampling.TRAIN).select("user_id", "item_id")
+        lists = recommend.top_n(user_factors.join(sample, "user_id", "left_semi"), item_factors, n, exclude=seen)
     titled = recommend.titled(lists, titles)
     recommendations_path = f"{output_dir}/recommendations"
     files.write_single_csv(titled, recommendations_path, order_by=["user_id", "rank"])

@@ -129,3 +129,19 @@ def test_command_line_prepare_and_gate_status(spark):
     write_reviews(spark, [(u, i, 7.0, t) for u, i, _, t in good], f"{base}/bad")
     assert main(["prepare", "--reviews", f"{base}/bad", "--output", f"{base}/other"]) == 2
     assert not os.path.exists(f"{base}/other")
+
+
+def test_recommend_job_can_exclude_rated_items(spark, small_tables_dir):
+    from ratingsmith.plans import inputs
+    from ratingsmith.plans.jobs import read_recommendations, recommend_items_job
+
+    base = tempfile.mkdtemp(prefix="rec-")
+    files.write_parquet(inputs.ratings(spark, small_tables_dir), f"{base}/ratings")
+    result = recommend_items_job(
+        spark, f"{base}/ratings", None, f"{base}/out", n_factors=(5,), reg_params=(0.1,), exclude_seen=True
+    )
+    lists = read_recommendations(spark, result.recommendations_path).collect()
+    train = inputs.split(spark, small_tables_dir).filter("split = 'train'")
+    rated_in_training = {(r.user_id, r.item_id) for r in train.collect()}
+    assert lists and not any((r.user_id, r.item_id) in rated_in_training for r in lists)
+    assert all(r.title is None for r in lists)
