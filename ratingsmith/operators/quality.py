@@ -103,3 +103,33 @@ def enforce(report: DataFrame) -> list[tuple[str, int]]:
     if failed:
         raise QualityGateError(failed, rows)
     return rows
+
+
+def violating_rows(
+    ratings: DataFrame, lo: float = RATING_MIN, hi: float = RATING_MAX
+) -> DataFrame:
+    """The rows behind a failed gate, each tagged with the rule it breaks.
+
+    ``rating_range`` and ``no_nulls`` rows are selected by the same
+    predicates the report counts; ``unique_pairs`` returns every row of a
+    (user_id, item_id) pair that occurs more than once. A row breaking
+    several rules appears once per rule.
+    """
+    cols = list(INTERACTION_COLUMNS)
+    out_of_range_rows = ratings.filter(out_of_range("rating", lo, hi)).select(
+        *cols, F.lit(RATING_RANGE).alias("rule")
+    )
+    null_rows = ratings.filter(any_null(INTERACTION_COLUMNS)).select(*cols, F.lit(NO_NULLS).alias("rule"))
+    repeated = (
+        ratings.groupBy("user_id", "item_id")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") > 1)
+        .select("user_id", "item_id")
+    )
+    pair = (ratings["user_id"].eqNullSafe(repeated["user_id"])) & (
+        ratings["item_id"].eqNullSafe(repeated["item_id"])
+    )
+    repeated_rows = ratings.join(repeated, pair, "left_semi").select(
+        *cols, F.lit(UNIQUE_PAIRS).alias("rule")
+    )
+    return out_of_range_rows.unionByName(null_rows).unionByName(repeated_rows)

@@ -130,3 +130,13 @@ def test_degrees_ignore_null_ids(spark):
     rows = [("u1", "i1", 4.0, 1), (None, "i1", 4.0, 1), ("u1", None, 3.0, 1)]
     got = {(r.side, r.id): r.degree for r in profile.degrees(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got == {("user", "u1"): 2, ("item", "i1"): 2}
+
+
+def test_violating_rows_match_the_report(dirty):
+    rows = quality.violating_rows(dirty)
+    by_rule = {}
+    for r in rows.collect():
+        by_rule.setdefault(r.rule, []).append((r.user_id, r.item_id))
+    assert len(by_rule["rating_range"]) == 2
+    assert len(by_rule["no_nulls"]) == 3
+    assert sorted(by_rule["unique_pairs"]) == [("u1", "i1"), ("u1", "i1")]
