@@ -1,4 +1,4 @@
-"""Each query with reference SQL returns the same rows as DuckDB at sf0.01."""
+"""Each query with reference SQL returns the same rows as DuckDB on every test folder."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ def query_function(name):
     raise LookupError(name)
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+@pytest.fixture(scope="module", params=["sf0.001", "sf0.01", "odd"])
 def folder(request, data_root):
     path = os.path.join(data_root, request.param)
     if not os.path.isdir(path):
