@@ -145,3 +145,18 @@ def test_recommend_job_can_exclude_rated_items(spark, small_tables_dir):
     rated_in_training = {(r.user_id, r.item_id) for r in train.collect()}
     assert lists and not any((r.user_id, r.item_id) in rated_in_training for r in lists)
     assert all(r.title is None for r in lists)
+
+
+def test_command_line_recommend(spark, small_tables_dir):
+    from ratingsmith.__main__ import main
+    from ratingsmith.plans import inputs
+    from ratingsmith.plans.jobs import read_recommendations
+
+    base = tempfile.mkdtemp(prefix="cli-rec-")
+    files.write_parquet(inputs.ratings(spark, small_tables_dir), f"{base}/ratings")
+    catalog = tables.table_path(small_tables_dir, "product_meta")
+    status = main(["recommend", "--ratings", f"{base}/ratings", "--catalog", catalog, "--output", f"{base}/out", "--n", "3", "--exclude-seen"])
+    assert status == 0
+    lists = read_recommendations(spark, f"{base}/out/recommendations").collect()
+    assert lists and max(r.rank for r in lists) <= 3
+    assert len(glob.glob(f"{base}/out/tuning/*.csv")) == 1
