@@ -16,9 +16,11 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -27,22 +29,36 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ratingsmith.functions.storage import new_work_dir
+from ratingsmith.llm.byte_pairs import SPLIT_PATTERN
 from ratingsmith.llm.entropy_code import LaneCoder, frequency_table
 from ratingsmith.llm.text import bounded_slices
 
 END_OF_DOCUMENT = 0
 BLOCK_IDS = 1 << 21
-CACHED_CHARS = 8 << 20
+CACHED_CHARS = 5 << 20
 
 _WIDE_GAP = re.compile(r"\s ")
+_SPACE = re.compile(r"\s")
+_SPLIT = regex.compile(SPLIT_PATTERN)
+
+
+def _visible_bytes() -> dict[int, str]:
+    """The character that stands for each byte in a byte-level vocabulary: itself if it prints, else from 256 on."""
+    printed = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = sorted(set(range(256)).difference(printed))
+    return {b: chr(b) for b in printed} | {b: chr(256 + k) for k, b in enumerate(hidden)}
+
+
+_VISIBLE = _visible_bytes()
 
 
 class PieceTokenizer:
     """Encodes texts with a ``tokenizers`` file, each distinct piece between spaces once.
 
     A byte-level tokenizer never joins a non-space to a space after it, so the
-    pieces of a text with single spaces can be encoded apart. Other texts, and
-    other kinds of tokenizer, go to the library whole.
+    pieces of a text with single spaces can be encoded apart. Their words go
+    straight to the library's model. Other texts, and other kinds of
+    tokenizer, go to the library whole.
     """
 
     def __init__(self, path: str):
@@ -51,36 +67,55 @@ class PieceTokenizer:
         with open(path, encoding="utf-8") as file:
             parts = json.load(file)
         splitter = parts.get("pre_tokenizer") or {}
-        self._whole = parts.get("normalizer") is not None or splitter.get("type") != "ByteLevel" or bool(
-            splitter.get("add_prefix_space")
-        )
+        self._pieces = parts.get("normalizer") is None and splitter.get("type") == "ByteLevel"
+        self._pieces = self._pieces and not splitter.get("add_prefix_space") and splitter.get("use_regex", True)
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self._known: dict[str, bytes] = {}
         self._chars = 0
         self.size = self._tokenizer.get_vocab_size()
 
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers."""
+        if not self._pieces:
+            return self._library(texts)
+        parts = [[t] if _WIDE_GAP.search(t) else t.split(" ") for t in texts]
+        heads = self._library([x[0] for x in parts])
+        new = set().union(*(x[1:] for x in parts)).difference(self._known)
+        self._known.update(self._learn(new))
+        find = self._known.__getitem__
+        found = [head + b"".join(map(find, x[1:])) for head, x in zip(heads, parts, strict=True)]
+        size = sum(map(len, new))
+        if self._chars + size > CACHED_CHARS:
+            for piece in new:
+                del self._known[piece]
+        else:
+            self._chars += size
+        return found
+
     def _library(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
 
-    def encode(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
-        if self._whole or _WIDE_GAP.search(text):
-            return self._library([text])[0]
-        first, *rest = text.split(" ")
-        try:
-            return self._library([first])[0] + b"".join(map(self._known.__getitem__, rest))
-        except KeyError:
-            self._learn(rest)
-            return self._library([first])[0] + b"".join(map(self._known.__getitem__, rest))
-
-    def _learn(self, pieces: list[str]) -> None:
-        if self._chars > CACHED_CHARS:
-            self._known, self._chars = {}, 0
-        new = list(set(pieces) - self._known.keys())
-        self._known.update(zip(new, self._library([f" {x}" for x in new]), strict=True))
-        self._chars += sum(map(len, new))
+    def _learn(self, pieces: set[str]) -> dict[str, bytes]:
+        """The ids of each piece after a space."""
+        spaced = [x for x in pieces if not x or _SPACE.search(x)]
+        found = dict(zip(spaced, self._library([f" {x}" for x in spaced]), strict=True))
+        plain = list(pieces.difference(spaced))
+        words = _SPLIT.findall("\n".join([f" {x}" for x in plain]))
+        model = self._tokenizer.model.tokenize
+        ids = {
+            word: pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+            for word in set(words)
+            for tokens in (model(word.encode().decode("latin-1").translate(_VISIBLE)),)
+        }
+        ids["\n"] = b""
+        ends = [k for k, word in enumerate(words) if word == "\n"] + [len(words)]
+        start = 0
+        for piece, end in zip(plain, ends, strict=False):
+            found[piece] = b"".join([ids[word] for word in words[start:end]])
+            start = end + 1
+        return found
 
 
 @lru_cache(maxsize=2)
@@ -100,10 +135,10 @@ def tokenize(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, end = _tokenizer(tokenizer_path), np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
         kind = "<u2" if tokenizer.size <= 1 << 16 else "<u4"
-        pack = zstandard.ZstdCompressor(level=1).compress
+        squeeze = zstandard.ZstdCompressor(level=1).compress
         for rows, texts in bounded_slices(batches, text_col):
-            ids = (np.frombuffer(tokenizer.encode(t.decode()) + end, dtype="<u4") for t in texts)
-            packed = pa.array([pack(x.astype(kind).tobytes()) for x in ids], pa.binary())
+            ids = (np.frombuffer(x + end, dtype="<u4") for x in tokenizer.encode([t.decode() for t in texts]))
+            packed = pa.array([squeeze(x.astype(kind).tobytes()) for x in ids], pa.binary())
             yield pa.RecordBatch.from_arrays([rows.column(0), packed], ["doc_id", "packed"])
 
     return docs.select(id_col, text_col).mapInArrow(encode, f"doc_id {id_type}, packed binary")
