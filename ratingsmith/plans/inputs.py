@@ -76,8 +76,13 @@ def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_source(tables_dir: str) -> FeedSource:
-    """The landing feed table as a stream source."""
-    return FeedSource(folder=tables_dir, pattern="review_feed.parquet")
+    """The landing feed table as a stream source, whether it is one file or a folder of them.
+
+    A file stream takes a single file only through a pattern, here one that
+    matches nothing but the table's own path.
+    """
+    path = tables.table_path(tables_dir, "review_feed")
+    return FeedSource(folder=f"{path[:-1]}[{path[-1]}]")
 
 
 def work_dir(spark: SparkSession, label: str) -> str:

@@ -96,7 +96,9 @@ def read_log(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """All rows written to a batch-keyed table, with their ``batch_id``."""
     try:
         return spark.read.schema(f"{schema}, batch_id bigint").parquet(table)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], f"{schema}, batch_id bigint")
 
 
@@ -331,15 +333,16 @@ def daily_counts_stream(
 ) -> DataFrame:
     """Accepted reviews per event-time day, each day final once the watermark passes it.
 
-    Event time is the review's own time (ms). Lines later than ``lateness``
-    behind the newest event seen are dropped from the counts, which bounds
-    the state; replays are dropped within the same bound.
+    Event time is the review's own time (ms), but never later than the line's
+    arrival: a line dated in the future counts on the day it came in and makes
+    no other line late. Lines later than ``lateness`` behind the newest event
+    seen are dropped from the counts, which bounds the state; replays are
+    dropped within the same bound.
     """
     rows = feed_stream(spark, source)
     parsed = with_parsed_line(rows).withColumn("reason", rejection_reason())
-    accepted = parsed.filter(
-        F.col("reason").isNull() & F.col("ts").between(0, 253_402_300_799_999)
-    ).withColumn("event_time", F.timestamp_millis("ts"))
+    happened = F.greatest(F.lit(0), F.least("ts", F.unix_millis("received_at")))
+    accepted = parsed.filter(F.col("reason").isNull()).withColumn("event_time", F.timestamp_millis(happened))
     counts = (
         accepted.withWatermark("event_time", lateness)
         .dropDuplicatesWithinWatermark(["event_id"])

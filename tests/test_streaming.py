@@ -122,3 +122,13 @@ def test_bounded_replay_window_matches_exact_when_it_covers_retries(spark, table
     hist = streaming.rating_histogram_stream(spark, src, tempfile.mkdtemp(prefix="window-h-"))
     one = streaming.rating_histogram_stream(spark, inputs.feed_source(tables_dir), tempfile.mkdtemp(prefix="exact-h-"))
     assert_same_rows(rows_of(hist.collect()), rows_of(one.collect()))
+
+
+def test_feed_table_stored_as_part_files(spark, tables_dir, tmp_path):
+    """A folder of part files streams the same rows as one file."""
+    spark.read.parquet(f"{tables_dir}/review_feed.parquet").repartition(3).write.parquet(f"{tmp_path}/review_feed.parquet")
+    found = []
+    for folder in (tables_dir, str(tmp_path)):
+        tables = streaming.ingest_review_feed(spark, inputs.feed_source(folder), tempfile.mkdtemp(prefix="parts-"))
+        found.append(sorted(map(tuple, streaming.current_ratings(spark, tables).collect())))
+    assert found[0] == found[1] and found[0]
