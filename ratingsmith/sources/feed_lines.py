@@ -52,7 +52,12 @@ def _integer_field(v: Column) -> Column:
 def parsed_fields(line: str | Column = "line") -> Column:
     """A struct ``(is_object, user_id, item_id, rating, ts)`` parsed from ``line``."""
     text = F.col(line) if isinstance(line, str) else line
-    obj = F.try_variant_get(F.try_parse_json(text), "$", FEED_LINE_SCHEMA)
+    # The parser ignores what follows a value. A line is one value exactly when it can
+    # stand both as the only element of an array and as the value of a key.
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    keyed = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    alone = keyed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    obj = F.when(alone, F.try_variant_get(listed, "$[0]", FEED_LINE_SCHEMA))
     return F.struct(
         obj.isNotNull().alias("is_object"),
         _string_field(obj["user_id"]).alias("user_id"),

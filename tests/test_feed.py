@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from ratingsmith.sources.feed_lines import with_parsed_line
 from ratingsmith.operators import feed
 from ratingsmith.sources.feed_lines import parse_review_lines
 
@@ -65,3 +66,11 @@ def test_merge_prefers_newer_and_is_idempotent(spark):
     expected = {("u", "i", 4.0, 11), ("u", "j", 5.0, 10), ("v", "k", 3.0, 1)}
     assert {tuple(r) for r in once.collect()} == expected
     assert {tuple(r) for r in twice.collect()} == expected
+
+
+def test_only_a_line_that_is_one_object_is_accepted(spark):
+    good = '{"user_id":"u","parent_asin":"p","rating":4,"timestamp":5}'
+    lines = [good, f" {good} ", f"{good} garbage", f"{good}{good}", f"{good},{good}", f'{good},"b":1', f"[{good}]", "", "null"]
+    table = spark.createDataFrame([(k, x) for k, x in enumerate(lines)], "k int, line string")
+    found = {x.k for x in with_parsed_line(table).filter("is_object").collect()}
+    assert found == {0, 1}
