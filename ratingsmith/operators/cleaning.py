@@ -19,6 +19,7 @@ from ratingsmith.functions.columns import (
     is_complete,
     out_of_range,
 )
+from ratingsmith.functions.storage import checkpoint
 
 # Default minimum number of ratings per user and per item, inclusive.
 MIN_SUPPORT = 5
@@ -96,11 +97,12 @@ def min_support(ratings: DataFrame, k: int = MIN_SUPPORT) -> DataFrame:
     Keeps a row when its user and its item each have at least ``k`` rows, both
     counted on the same unfiltered input. Counts are not redone after
     filtering, so survivors can end up below ``k``; :func:`k_core` is the
-    strict version. The key sets are joined as semi-joins, which adaptive
-    execution turns into broadcasts when they are small at run time.
+    strict version. The key sets are materialised and joined as semi-joins:
+    adaptive execution broadcasts small ones and, as they are not aggregates
+    of the same plan any more, splits the partition of a hot key.
     """
-    users = frequent_keys(ratings, "user_id", k).select("user_id")
-    items = frequent_keys(ratings, "item_id", k).select("item_id")
+    users = checkpoint(frequent_keys(ratings, "user_id", k).select("user_id"))
+    items = checkpoint(frequent_keys(ratings, "item_id", k).select("item_id"))
     return ratings.join(users, "user_id", "left_semi").join(items, "item_id", "left_semi").select(
         *ratings.columns
     )
@@ -120,8 +122,8 @@ def quarantine(
 
     The survivor of each pair is found by an aggregate that carries the row
     identity, and every row is then compared with it through a join on the
-    pair. No group of rows is ever gathered in one place, so even a pair
-    repeated millions of times is spread over all tasks.
+    pair. The survivors are materialised first, so that adaptive execution can
+    split the partition of a pair repeated millions of times.
     """
     cols = list(INTERACTION_COLUMNS)
     complete_flag = is_complete()
@@ -129,8 +131,10 @@ def quarantine(
         *cols, F.lit(INCOMPLETE).alias("reason")
     )
     complete = interactions.filter(complete_flag)
-    survivors = complete.groupBy("user_id", "item_id").agg(
-        F.max(F.struct("ts", "rating", "row_id"))["row_id"].alias("_survivor")
+    survivors = checkpoint(
+        complete.groupBy("user_id", "item_id").agg(
+            F.max(F.struct("ts", "rating", "row_id"))["row_id"].alias("_survivor")
+        )
     )
     judged = complete.join(survivors, ["user_id", "item_id"], "inner")
     is_survivor = judged["row_id"] == judged["_survivor"]

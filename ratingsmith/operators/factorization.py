@@ -21,13 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingsmith.functions.columns import dot
-from ratingsmith.functions.storage import shared_root
+from ratingsmith.functions.storage import checkpoint, shared_root
 from ratingsmith.operators.sampling import SEED, TEST, TRAIN
 
 # Default grid and settings of the tuned explicit model.
 FACTOR_GRID = (10, 50)
 REG_GRID = (0.05, 0.1)
 MAX_ITER = 10
+# A user's or item's average counts as if it had this many more ratings at the mean.
+SHRINKAGE = 5.0
 # Grid points the tuning jobs fit at once; each concurrent fit caches its own
 # rating blocks, so this multiplies the executors' cache needs.
 TUNING_PARALLELISM = 4
@@ -47,8 +49,55 @@ class AlsSettings:
     n_blocks: int | None = None
 
 
-def fit_als(encoded_train: DataFrame, settings: AlsSettings = AlsSettings()) -> ALSModel:
-    """Fit ALS on ``user_idx, item_idx, rating`` rows.
+@dataclass(frozen=True)
+class FactorModel:
+    """The ``id, features`` tables of a fitted model, named as MLlib names them."""
+
+    userFactors: DataFrame
+    itemFactors: DataFrame
+
+
+def _average_deviation(rows: DataFrame, key: str) -> DataFrame:
+    """``key, _dev``: the mean of ``_left`` per key, drawn towards zero for keys with few rows."""
+    return checkpoint(rows.groupBy(key).agg((F.sum("_left") / (F.count("_left") + SHRINKAGE)).alias("_dev")))
+
+
+def _with_averages(factors: DataFrame, deviations: DataFrame, key: str, half_mean: float, first: bool) -> DataFrame:
+    """``factors`` with two components in front: the key's own average level, and one for the other side's."""
+    level = F.greatest(F.lit(0.0), F.lit(half_mean) + F.col("_dev")).cast("float")
+    one = F.lit(1.0).cast("float")
+    front = F.array(level, one) if first else F.array(one, level)
+    return factors.join(deviations, factors["id"] == deviations[key]).select("id", F.concat(front, "features").alias("features"))
+
+
+def fit_als(encoded_train: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel | ALSModel:
+    """Fit a factor model on ``user_idx, item_idx, rating`` rows.
+
+    Factors alone pull users and items with few ratings towards zero, below
+    the mean rating. Two components of an explicit model therefore carry the
+    average level of the user and of the item, and ALS fits the others to what
+    is left of each rating. All features stay non-negative and a score is
+    still a plain dot product. Implicit models, and those with fewer than
+    three factors, are ALS only.
+    """
+    if settings.implicit or settings.n_factors < 3:
+        return fit_plain_als(encoded_train, settings)
+    train = encoded_train.select("user_idx", "item_idx", F.col("rating").cast("double").alias("rating"))
+    mean = train.agg(F.avg("rating")).first()[0] or 0.0
+    left = train.withColumn("_left", F.col("rating") - mean)
+    items = _average_deviation(left, "item_idx")
+    left = left.join(items, "item_idx").withColumn("_left", F.col("_left") - F.col("_dev")).drop("_dev")
+    users = _average_deviation(left, "user_idx")
+    left = left.join(users, "user_idx").select("user_idx", "item_idx", (F.col("_left") - F.col("_dev")).alias("rating"))
+    model = fit_plain_als(left, replace(settings, n_factors=settings.n_factors - 2))
+    return FactorModel(
+        _with_averages(model.userFactors, users, "user_idx", mean / 2, first=True),
+        _with_averages(model.itemFactors, items, "item_idx", mean / 2, first=False),
+    )
+
+
+def fit_plain_als(encoded_train: DataFrame, settings: AlsSettings = AlsSettings()) -> ALSModel:
+    """Fit MLlib's ALS on ``user_idx, item_idx, rating`` rows.
 
     The seed is always passed: without one, the fitted factors would depend
     on the Python process. A checkpoint folder is registered so that long
@@ -78,7 +127,7 @@ def fit_als(encoded_train: DataFrame, settings: AlsSettings = AlsSettings()) ->
     return als.fit(encoded_train.select("user_idx", "item_idx", "rating"))
 
 
-def factor_tables(model: ALSModel, users: DataFrame, items: DataFrame) -> DataFrame:
+def factor_tables(model: FactorModel | ALSModel, users: DataFrame, items: DataFrame) -> DataFrame:
     """``side, id, features``: the model's factors decoded to string ids."""
     user_rows = model.userFactors.join(users, model.userFactors["id"] == users["user_idx"]).select(
         F.lit("user").alias("side"), F.col("user_id").alias("id"), "features"
@@ -89,7 +138,7 @@ def factor_tables(model: ALSModel, users: DataFrame, items: DataFrame) -> DataFr
     return user_rows.unionByName(item_rows)
 
 
-def user_item_factors(model: ALSModel, users: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
+def user_item_factors(model: FactorModel | ALSModel, users: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Decoded factor tables as ``(user_id, features)`` and ``(item_id, features)``."""
     u = model.userFactors.join(users, model.userFactors["id"] == users["user_idx"]).select(
         "user_id", "features"
@@ -119,7 +168,7 @@ def predict(
     )
 
 
-def model_predict(model: ALSModel, encoded_pairs: DataFrame) -> DataFrame:
+def model_predict(model: FactorModel | ALSModel, encoded_pairs: DataFrame) -> DataFrame:
     """Encoded pairs scored by a fitted model's factors (cold-start rows dropped)."""
     uf = model.userFactors.select(F.col("id").alias("user_idx"), F.col("features").alias("_uf"))
     itf = model.itemFactors.select(F.col("id").alias("item_idx"), F.col("features").alias("_if"))
@@ -205,7 +254,7 @@ def grid_search(
     reg_params: Sequence[float] = REG_GRID,
     base: AlsSettings = AlsSettings(),
     parallelism: int = 1,
-) -> tuple[DataFrame, list[tuple], ALSModel | None]:
+) -> tuple[DataFrame, list[tuple], FactorModel | ALSModel | None]:
     """Fit every (factors, regularisation) pair on 'train', score 'test'.
 
     Returns the table ``n_factors, reg_param, rmse, is_best`` (rmse rounded
@@ -219,7 +268,7 @@ def grid_search(
     test = encoded_split.filter(F.col("split") == TEST).persist()
     grid = [(int(f), float(r)) for f in n_factors for r in reg_params]
 
-    def fit_and_score(f: int, r: float) -> tuple[ALSModel, float | None]:
+    def fit_and_score(f: int, r: float) -> tuple[FactorModel | ALSModel, float | None]:
         model = fit_als(train, replace(base, n_factors=f, reg_param=r))
         return model, rmse_of(model_predict(model, test)).first()["rmse"]
 

@@ -7,7 +7,7 @@ every item present has at least k rows; it is unique.
 Peeling is iterative, and each round reads its input several times, so every
 round is materialised with a reliable checkpoint: the plan stays one round
 deep and a lost executor only costs recomputing from the last checkpoint.
-The loop is bounded and raises instead of returning a partial core.
+A loop ends only when nothing changes any more, never with a partial core.
 """
 
 from __future__ import annotations
@@ -20,12 +20,6 @@ from pyspark.sql import functions as F
 from ratingsmith.functions.storage import checkpoint
 from ratingsmith.operators.cleaning import MIN_SUPPORT, key_support
 
-# Upper bound on peeling rounds or core-number iterations before giving up.
-MAX_ROUNDS = 100
-# Core numbers restrict an iteration to the changed nodes' neighbourhood once
-# fewer than 1 / FRONTIER_SHARE of all nodes changed in the previous one.
-FRONTIER_SHARE = 4
-
 
 class KCoreNotConverged(RuntimeError):
     """Raised when peeling has not reached a fixed point within the round limit."""
@@ -40,13 +34,23 @@ class _Stats:
     low_items: int
 
 
-def _stats(ratings: DataFrame, k: int) -> _Stats:
-    """Rows, users, items and those below ``k``, from the two degree tables in one job."""
-    users = key_support(ratings, "user_id", "_n").select(F.lit(True).alias("_user"), "_n")
-    items = key_support(ratings, "item_id", "_n").select(F.lit(False).alias("_user"), "_n")
-    is_user, low = F.col("_user"), F.col("_n") < k
-    row = users.unionByName(items).agg(
-        F.coalesce(F.sum(F.when(is_user, F.col("_n"))), F.lit(0)).alias("rows"),
+def _degrees(ratings: DataFrame) -> DataFrame:
+    """``side, id, n``: rows per user and per item, materialised.
+
+    Being stored, they can be read for the statistics and for the filter
+    without counting twice, and adaptive execution can split a hot key's
+    partition when they are joined back.
+    """
+    users = key_support(ratings, "user_id", "n").select(F.lit("user").alias("side"), F.col("user_id").alias("id"), "n")
+    items = key_support(ratings, "item_id", "n").select(F.lit("item").alias("side"), F.col("item_id").alias("id"), "n")
+    return checkpoint(users.unionByName(items))
+
+
+def _stats(degrees: DataFrame, k: int) -> _Stats:
+    """Rows, users, items and those below ``k``."""
+    is_user, low = F.col("side") == "user", F.col("n") < k
+    row = degrees.agg(
+        F.coalesce(F.sum(F.when(is_user, F.col("n"))), F.lit(0)).alias("rows"),
         F.count_if(is_user).alias("users"),
         F.count_if(~is_user).alias("items"),
         F.count_if(is_user & low).alias("low_users"),
@@ -55,7 +59,7 @@ def _stats(ratings: DataFrame, k: int) -> _Stats:
     return _Stats(*(int(row[c]) for c in ("rows", "users", "items", "low_users", "low_items")))
 
 
-def peel_once(ratings: DataFrame, k: int = MIN_SUPPORT) -> DataFrame:
+def peel_once(ratings: DataFrame, k: int = MIN_SUPPORT, degrees: DataFrame | None = None) -> DataFrame:
     """One simultaneous peeling round.
 
     Removes every row whose user or item has fewer than ``k`` rows in
@@ -63,8 +67,9 @@ def peel_once(ratings: DataFrame, k: int = MIN_SUPPORT) -> DataFrame:
     are few, so adaptive execution broadcasts them and the large table is
     filtered where it lies, without a shuffle.
     """
-    low_users = key_support(ratings, "user_id", "_n").filter(F.col("_n") < k).select("user_id")
-    low_items = key_support(ratings, "item_id", "_n").filter(F.col("_n") < k).select("item_id")
+    low = (_degrees(ratings) if degrees is None else degrees).filter(F.col("n") < k)
+    low_users = low.filter("side = 'user'").select(F.col("id").alias("user_id"))
+    low_items = low.filter("side = 'item'").select(F.col("id").alias("item_id"))
     return (
         ratings.join(low_users, "user_id", "left_anti")
         .join(low_items, "item_id", "left_anti")
@@ -72,34 +77,37 @@ def peel_once(ratings: DataFrame, k: int = MIN_SUPPORT) -> DataFrame:
     )
 
 
-def _peel(ratings: DataFrame, k: int, max_rounds: int) -> tuple[DataFrame, list[tuple]]:
-    """Peel until no user or item is below ``k``; one stats job and one checkpoint per round."""
+def _peel(ratings: DataFrame, k: int, max_rounds: int | None) -> tuple[DataFrame, list[tuple]]:
+    """Peel until no user or item is below ``k``.
+
+    Every round removes a user or an item, so their number bounds the rounds
+    unless the caller sets a lower limit.
+    """
     current = checkpoint(ratings)
-    before = _stats(current, k)
+    degrees = _degrees(current)
+    before = _stats(degrees, k)
+    limit = before.users + before.items if max_rounds is None else max_rounds
     trace: list[tuple] = []
-    for round_no in range(1, max_rounds + 1):
-        if before.low_users == 0 and before.low_items == 0:
-            return current, trace
-        nxt = checkpoint(peel_once(current, k))
-        after = _stats(nxt, k)
+    while before.low_users or before.low_items:
+        if len(trace) >= limit:
+            raise KCoreNotConverged(f"k-core with k={k} still removed rows after {limit} rounds")
+        current = checkpoint(peel_once(current, k, degrees))
+        degrees = _degrees(current)
+        after = _stats(degrees, k)
         trace.append(
             (
-                round_no,
+                len(trace) + 1,
                 before.rows,
                 before.rows - after.rows,
                 before.users - after.users,
                 before.items - after.items,
             )
         )
-        current, before = nxt, after
-    if before.low_users == 0 and before.low_items == 0:
-        return current, trace
-    raise KCoreNotConverged(
-        f"k-core with k={k} still removed rows after {max_rounds} rounds"
-    )
+        before = after
+    return current, trace
 
 
-def k_core(ratings: DataFrame, k: int = MIN_SUPPORT, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def k_core(ratings: DataFrame, k: int = MIN_SUPPORT, max_rounds: int | None = None) -> DataFrame:
     """The largest subset of rows where every user and item has at least ``k`` rows.
 
     ``ratings`` must hold one row per (user_id, item_id). The result may be
@@ -110,7 +118,7 @@ def k_core(ratings: DataFrame, k: int = MIN_SUPPORT, max_rounds: int = MAX_ROUND
 
 
 def kcore_rounds(
-    ratings: DataFrame, k: int = MIN_SUPPORT, max_rounds: int = MAX_ROUNDS
+    ratings: DataFrame, k: int = MIN_SUPPORT, max_rounds: int | None = None
 ) -> DataFrame:
     """Trace of simultaneous peeling: one row per round that removes rows.
 
@@ -150,24 +158,20 @@ def _h_index(directed: DataFrame, estimates: DataFrame) -> DataFrame:
     )
 
 
-def core_numbers(ratings: DataFrame, max_iterations: int = MAX_ROUNDS) -> DataFrame:
+def core_numbers(ratings: DataFrame) -> DataFrame:
     """Core number of every user and item: the largest k whose k-core contains it.
 
     Computed by the distributed h-index iteration: each estimate starts at the
     entity's degree and is repeatedly replaced by the h-index of its
     neighbours' estimates (capped by its own), which decreases monotonically
     to the core number. Users and items update together over the edges in
-    both directions, materialised once. After the first iteration only nodes
-    with a neighbour whose estimate just changed can change, so only their
-    edges are joined once fewer than a quarter of the nodes changed: the
-    work per iteration then shrinks with the frontier, and small frontiers
-    are broadcast by adaptive execution.
+    both directions, materialised once.
 
     The edges are deliberately not pre-partitioned by neighbour: a hot
     product would put all of its edges in one partition. Joins either
     broadcast the small side or shuffle the edges, where adaptive execution
-    splits a hot key's partition. The loop stops when no estimate changes and
-    raises at ``max_iterations``.
+    splits a hot key's partition. The loop stops when no estimate changes.
+    Estimates are whole numbers that only fall, so it always does.
 
     Output: ``side ('user' | 'item'), id, core_number int``.
     """
@@ -187,26 +191,14 @@ def core_numbers(ratings: DataFrame, max_iterations: int = MAX_ROUNDS) -> DataFr
     )
     directed = checkpoint(directed)
     estimates = checkpoint(directed.groupBy("side", "id").agg(F.count(F.lit(1)).alias("est")))
-    n_nodes = estimates.count()
-    frontier_edges = directed
-    for _ in range(max_iterations):
-        h = _h_index(frontier_edges, estimates)
+    while True:
+        h = _h_index(directed, estimates)
         lowered = F.least(F.col("est"), F.coalesce(F.col("h"), F.col("est")))
         updated = checkpoint(
             estimates.join(h, ["side", "id"], "left").select(
                 "side", "id", lowered.alias("est"), (lowered < F.col("est")).alias("_changed")
             )
         )
-        changed = updated.filter(F.col("_changed")).select(
-            F.col("side").alias("nbr_side"), F.col("id").alias("nbr")
-        )
-        n_changed = changed.count()
         estimates = updated.drop("_changed")
-        if n_changed == 0:
+        if updated.filter("_changed").isEmpty():
             return estimates.select("side", "id", F.col("est").cast("int").alias("core_number"))
-        if n_changed * FRONTIER_SHARE < n_nodes:
-            affected = directed.join(changed, ["nbr_side", "nbr"], "left_semi").select("side", "id")
-            frontier_edges = directed.join(affected, ["side", "id"], "left_semi")
-        else:
-            frontier_edges = directed
-    raise KCoreNotConverged(f"core numbers still changing after {max_iterations} iterations")

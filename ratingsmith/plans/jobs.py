@@ -53,7 +53,7 @@ def prepare_ratings_job(
     strict: bool = False,
     fmt: str = "parquet",
     raise_on_failure: bool = True,
-    max_rounds: int = kcore.MAX_ROUNDS,
+    max_rounds: int | None = None,
     report_dir: str | None = None,
 ) -> PreparationResult:
     """Raw reviews to a validated ratings table written as Parquet.
@@ -107,7 +107,7 @@ class RecommendationResult:
 
     tuning: DataFrame
     recommendations: DataFrame
-    best_model: ALSModel | None
+    best_model: factorization.FactorModel | ALSModel | None
     tuning_path: str
     recommendations_path: str
 

@@ -90,3 +90,11 @@ def test_core_numbers_agree_with_five_core(spark, tables_dir):
     in_core |= {("item", r.item_id) for r in core.select("item_id").distinct().collect()}
     at_least_five = {(r.side, r.id) for r in numbers.filter("core_number >= 5").collect()}
     assert at_least_five == in_core
+
+
+def test_core_numbers_of_a_long_chain(spark):
+    """Estimates travel one step at a time from the ends of a chain, for as long as it takes."""
+    n = 15
+    edges = [(f"u{k}", f"i{k}") for k in range(n)] + [(f"u{k + 1}", f"i{k}") for k in range(n - 1)]
+    numbers = kcore.core_numbers(spark.createDataFrame(edges, "user_id string, item_id string"))
+    assert {x.core_number for x in numbers.collect()} == {1}

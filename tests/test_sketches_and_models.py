@@ -79,11 +79,6 @@ def test_als_factors_and_quality(spark, encoded):
             assert math.isclose(a, b, rel_tol=1e-4, abs_tol=1e-6)
 
 
-@pytest.mark.xfail(
-    reason="on these tables non-negative ALS with 10 factors and reg 0.1 scores RMSE 1.53 "
-    "against 1.43 for the training mean (sf0.01); measured, see the project notes",
-    strict=False,
-)
 def test_als_beats_the_training_mean(spark, encoded):
     split, _, _ = encoded
     model = factorization.fit_als(split.filter("split = 'train'"))
@@ -129,7 +124,7 @@ def test_scoring_agrees_with_mllib(spark, encoded):
     from pyspark.ml.evaluation import RegressionEvaluator
 
     split, _, _ = encoded
-    model = factorization.fit_als(split.filter("split = 'train'"))
+    model = factorization.fit_plain_als(split.filter("split = 'train'"))
     test = split.filter("split = 'test'")
     ours = {(r.user_idx, r.item_idx): r.prediction for r in factorization.model_predict(model, test).collect()}
     theirs_df = model.transform(test)
