@@ -17,11 +17,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from ratingsmith.llm.text import bounded_slices
 
 ORDER = 4
 SMOOTHING = 4.0
+BITMAP_BYTES = 4096
+BROADCAST_BYTES = 64 << 20
 
 
 def _symbols() -> np.ndarray:
@@ -89,15 +92,36 @@ def log_probabilities(counts: np.ndarray) -> np.ndarray:
     return np.log(shorter).reshape(-1)
 
 
+def mark_chosen(docs: DataFrame, chosen: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """``text, chosen boolean`` for every row of ``docs``; a null id is never chosen.
+
+    Whole-number ids that lie close together travel to the texts as bitmaps,
+    one bit for each id, so that the texts stay where they are read. Ids of
+    another type, or too many or too scattered for ``broadcast_bytes``, are
+    joined instead.
+    """
+    ids = chosen.select("doc_id")
+    both_whole = all(isinstance(x.schema["doc_id"].dataType, IntegralType) for x in (docs, ids))
+    bucket = F.bitmap_bucket_number("doc_id").alias("bucket") if both_whole else None
+    if both_whole and ids.select(bucket).distinct().count() * BITMAP_BYTES <= broadcast_bytes:
+        position = F.bitmap_bit_position("doc_id")
+        bitmaps = ids.dropna().groupBy(bucket).agg(F.bitmap_construct_agg(position).alias("bits"))
+        byte = F.conv(F.hex(F.substring("bits", (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+        marked = docs.select("doc_id", "text", bucket).join(F.broadcast(bitmaps), "bucket", "left")
+        is_chosen = F.getbit(byte, (position % 8).cast("int")) == 1
+    else:
+        marked = docs.select("doc_id", "text").join(ids.distinct().withColumn("found", F.lit(True)), "doc_id", "left")
+        is_chosen = F.col("found")
+    return marked.select("text", F.coalesce(is_chosen, F.lit(False)).alias("chosen"))
+
+
 def loss_differences(docs: DataFrame, chosen: DataFrame) -> np.ndarray:
     """For each n-gram, its loss under the model of the chosen ids minus that under the model of all texts.
 
     The counts over all texts are scaled to the size of the chosen ones, so
     that both models are smoothed alike. Without chosen texts all are zero.
     """
-    marked = chosen.select("doc_id").distinct().withColumn("chosen", F.lit(True))
-    texts = docs.select("doc_id", "text").join(marked, "doc_id", "left")
-    counts = count_grams(texts.select("text", F.coalesce("chosen", F.lit(False)).alias("chosen"))).toArrow()
+    counts = count_grams(mark_chosen(docs, chosen)).toArrow()
     tables = np.zeros((2, VOCABULARY**ORDER), dtype=np.float32)  # as many rows at most
     for table, name in zip(tables, ("chosen", "every"), strict=True):
         table[counts["gram"].to_numpy()] = counts[name].to_numpy()

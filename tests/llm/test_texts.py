@@ -123,6 +123,17 @@ def test_smoothed_probabilities_sum_to_one():
     assert np.allclose(total, 1, atol=1e-4)
 
 
+def test_chosen_ids_are_marked_alike_by_bitmap_and_by_join(spark):
+    ids = [None, -40_000, -1, 0, 1, 7, 8, 32_767, 32_768, 32_769, 65_536, 1 << 40, 7]
+    docs = spark.createDataFrame([(i, str(i)) for i in ids], "doc_id long, text string")
+    for chosen in ([], [None], [-40_000, 0, 7, 7, 32_768, 1 << 40, 99], ids):
+        table = spark.createDataFrame([(i,) for i in chosen], "doc_id long")
+        expected = sorted((str(i), i is not None and i in chosen) for i in ids)
+        for limit in (language_model.BROADCAST_BYTES, -1):
+            marked = language_model.mark_chosen(docs, table, limit)
+            assert sorted(map(tuple, marked.collect())) == expected
+
+
 def test_good_documents_score_lower(spark, odd, tables_dir):
     labels = spark.read.parquet(os.path.join(tables_dir, "labels.parquet"))
     means = queries.likeness_to_good_documents(spark, tables_dir).join(labels, "doc_id").groupBy("quality").avg("score")
