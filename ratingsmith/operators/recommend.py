@@ -9,9 +9,10 @@ cross join and without materialising user-item pairs:
 * users stream through ``mapInPandas`` in Arrow batches, each batch is
   multiplied with the chunk's factor matrix in blocks of bounded size, and
   only each user's best candidates leave the task;
-* with several chunks, the per-chunk candidates (at most n per user per
-  chunk) are merged by a ranked window, which Spark plans as a per-partition
-  group limit before the shuffle.
+* with several chunks, one is scored at a time: its candidates (at most n per
+  user) are written to shared storage and its broadcast is released before
+  the next is collected. A ranked window then merges them, which Spark plans
+  as a per-partition group limit before the shuffle.
 
 Ties are broken by item id in binary order, matching the ranking rule of the
 lists. Excluding already-rated items is exact: each user fetches n plus the
@@ -26,9 +27,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratingsmith.functions.storage import checkpoint, new_work_dir
+
 # Upper bound on the bytes of item factors broadcast at once.
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 # Upper bound on the score-matrix cells held by one task at once.
@@ -167,16 +171,19 @@ def top_n(
     schema_cols = ["user_id", "rank", "item_id", "score"]
     if not chunks:
         return user_factors.sparkSession.createDataFrame([], "user_id string, rank int, item_id string, score double")
-    parts = []
-    for chunk in chunks:
-        bc = _broadcast_chunk(chunk)
-        parts.append(users.mapInPandas(_score_chunk(bc, n, extra_col), _CANDIDATE_SCHEMA))
-    candidates = parts[0]
-    for p in parts[1:]:
-        candidates = candidates.unionByName(p)
+    if len(chunks) == 1:
+        candidates = users.mapInPandas(_score_chunk(_broadcast_chunk(chunks[0]), n, extra_col), _CANDIDATE_SCHEMA)
+    else:
+        scored = new_work_dir(users.sparkSession, "candidates")
+        for chunk in chunks:
+            bc = _broadcast_chunk(chunk)
+            part = users.mapInPandas(_score_chunk(bc, n, extra_col), _CANDIDATE_SCHEMA)
+            part.write.mode("append").parquet(scored)
+            bc.destroy()
+        candidates = users.sparkSession.read.schema(_CANDIDATE_SCHEMA).parquet(scored)
     if exclude is not None:
         candidates = candidates.join(seen, ["user_id", "item_id"], "left_anti")
-    if exclude is not None or len(parts) > 1:
+    if exclude is not None or len(chunks) > 1:
         candidates = _rerank(candidates, n)
     return candidates.select(*schema_cols)
 
@@ -201,7 +208,11 @@ def titled(lists: DataFrame, titles: DataFrame, places: int = 3) -> DataFrame:
 
 
 def item_exposure(lists: DataFrame, ratings: DataFrame) -> DataFrame:
-    """How many users' lists each item reaches, its share of lists and its rating count."""
+    """How many users' lists each item reaches, its share of lists and its rating count.
+
+    The lists are materialised, since they are read twice and costly to score.
+    """
+    lists = checkpoint(lists.select("user_id", "item_id"))
     n_users = lists.select(F.count_distinct("user_id")).scalar()
     reach = lists.groupBy("item_id").agg(F.count_distinct("user_id").alias("n_lists"))
     counts = ratings.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_ratings"))
@@ -250,8 +261,10 @@ def decode(lists: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def model_top_n(model, users: DataFrame, items: DataFrame, n: int = 10, subset: DataFrame | None = None) -> DataFrame:
-    """Top-``n`` lists from a fitted ALS model through MLlib's blocked scoring.
+def model_top_n(
+    model: ALSModel, users: DataFrame, items: DataFrame, n: int = 10, subset: DataFrame | None = None
+) -> DataFrame:
+    """Top-``n`` lists from a model fitted by MLlib through MLlib's blocked scoring.
 
     ``users`` and ``items`` are the dictionaries the model was trained with;
     ``subset`` (``user_id``) restricts the users scored. MLlib scores in

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingsmith.functions.storage import new_work_dir
+from ratingsmith.functions.storage import checkpoint, new_work_dir
 from ratingsmith.operators import catalog as catalog_ops
 from ratingsmith.operators import cleaning, indexing, sampling
 from ratingsmith.sources import tables
@@ -31,6 +31,11 @@ def ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.min_support(deduplicated(spark, tables_dir))
 
 
+def stored_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prepared ratings, materialised for plans that read them several times."""
+    return checkpoint(cleaning.min_support(checkpoint(deduplicated(spark, tables_dir))))
+
+
 def split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prepared ratings with the reproducible 80/20 ``split`` column."""
     return sampling.train_test_split(ratings(spark, tables_dir))
@@ -38,7 +43,7 @@ def split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encoded_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prepared ratings with dictionary indices and the split column."""
-    r = ratings(spark, tables_dir)
+    r = stored_ratings(spark, tables_dir)
     encoded = indexing.encode(r, indexing.user_dictionary(r), indexing.item_dictionary(r))
     return sampling.train_test_split(encoded)
 

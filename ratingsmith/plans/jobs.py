@@ -159,7 +159,8 @@ def recommend_items_job(
     titled = recommend.titled(lists, titles)
     recommendations_path = f"{output_dir}/recommendations"
     files.write_single_csv(titled, recommendations_path, order_by=["user_id", "rank"])
-    return RecommendationResult(tuning, titled, best, tuning_path, recommendations_path)
+    written = read_recommendations(spark, recommendations_path)
+    return RecommendationResult(tuning, written, best, tuning_path, recommendations_path)
 
 
 def read_recommendations(spark: SparkSession, path: str) -> DataFrame:

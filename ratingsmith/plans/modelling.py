@@ -26,7 +26,7 @@ def item_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encode_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prepared ratings with user and item indices."""
-    r = inputs.ratings(spark, tables_dir)
+    r = inputs.stored_ratings(spark, tables_dir)
     return indexing.encode(r, indexing.user_dictionary(r), indexing.item_dictionary(r))
 
 
@@ -41,7 +41,7 @@ def user_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _fit_factor_tables(spark: SparkSession, tables_dir: str, settings: factorization.AlsSettings) -> DataFrame:
-    r = inputs.ratings(spark, tables_dir)
+    r = inputs.stored_ratings(spark, tables_dir)
     users, items = indexing.user_dictionary(r), indexing.item_dictionary(r)
     encoded = sampling.train_test_split(indexing.encode(r, users, items))
     train = encoded.filter(F.col("split") == sampling.TRAIN)
@@ -70,7 +70,7 @@ def als_grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def als_cross_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three-fold cross-validated RMSE of ALS at each grid point, best flagged."""
-    r = inputs.ratings(spark, tables_dir)
+    r = inputs.stored_ratings(spark, tables_dir)
     encoded = indexing.encode(r, indexing.user_dictionary(r), indexing.item_dictionary(r))
     return factorization.cross_validate(
         sampling.with_fold(encoded, 3), parallelism=factorization.TUNING_PARALLELISM

@@ -68,19 +68,26 @@ def write_new_version(df: DataFrame, table: str) -> int:
     version are never disturbed and writing the same content again only adds
     a newer, equal version.
     """
-    spark = df.sparkSession
-    try:
-        latest = spark.read.parquet(table).select(F.max("version")).first()[0]
-    except AnalysisException:
-        latest = None
-    version = 0 if latest is None else int(latest) + 1
+    latest = latest_version(df.sparkSession, table)
+    version = 0 if latest is None else latest + 1
     df.write.mode("overwrite").parquet(f"{table}/version={version}")
     return version
 
 
+def latest_version(spark: SparkSession, table: str) -> int | None:
+    """The newest version that was written completely, one without rows too; None without any."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    number = F.regexp_extract("path", r"/version=(\d+)/[^/]*$", 1).try_cast("int")
+    try:
+        return listing.load(table).select(F.max(number)).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_version(spark: SparkSession, table: str, version: int | None = None) -> DataFrame:
-    """One version of a versioned table (the newest by default), without the version column."""
-    versions = spark.read.parquet(table)
+    """One version of a versioned table, the newest by default."""
     if version is None:
-        version = versions.select(F.max("version")).first()[0]
-    return versions.filter(F.col("version") == version).drop("version")
+        version = latest_version(spark, table)
+    return spark.read.parquet(f"{table}/version={version}")

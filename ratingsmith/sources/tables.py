@@ -106,8 +106,18 @@ def project_interactions(reviews: DataFrame) -> DataFrame:
 
 
 def read_interactions(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Raw reviews projected to ``user_id, item_id, rating, ts`` (text discarded)."""
-    reviews = spark.read.schema(REVIEW_INTERACTION_SCHEMA).format(fmt).load(path)
+    """Raw reviews projected to ``user_id, item_id, rating, ts`` (text discarded).
+
+    With ``fmt="json"`` the input is JSON Lines, gzipped or not. A line that is
+    not a JSON object is a row of nulls; blank lines are skipped.
+    """
+    if fmt == "json":
+        # Spark's JSON source would turn a line with an array into one row per element.
+        lines = spark.read.text(path).filter(F.col("value").rlike(r"\S"))
+        line = F.when(F.col("value").rlike(r"^\s*\{"), F.col("value"))
+        reviews = lines.select(F.from_json(line, REVIEW_INTERACTION_SCHEMA).alias("review")).select("review.*")
+    else:
+        reviews = spark.read.schema(REVIEW_INTERACTION_SCHEMA).format(fmt).load(path)
     return project_interactions(reviews)
 
 

@@ -8,6 +8,7 @@ import tempfile
 
 import pytest
 
+from ratingsmith.functions.storage import new_work_dir
 from ratingsmith.operators import catalog as catalog_ops
 from ratingsmith.operators import quality
 from ratingsmith.plans.jobs import prepare_ratings_job
@@ -53,6 +54,31 @@ def test_versioned_table(spark):
     assert files.read_version(spark, table, 0).count() == 1
 
 
+def test_version_without_rows_is_the_newest(spark):
+    table = f"{new_work_dir(spark, 'versions')}/t"
+    df = spark.createDataFrame([(1,)], "a int")
+    assert files.latest_version(spark, table) is None
+    assert [files.write_new_version(x, table) for x in (df, df.limit(0))] == [0, 1]
+    assert files.read_version(spark, table).count() == 0
+    assert files.write_new_version(df, table) == 2
+
+
+def test_ratings_from_gzip_json_lines(spark, small_tables_dir, tmp_path):
+    reviews = os.path.join(small_tables_dir, "raw_reviews.parquet")
+    lines = str(tmp_path / "lines")
+    spark.read.parquet(reviews).repartition(3).write.option("compression", "gzip").json(lines)
+    # Made-up lines that are no reviews, one of them an array around one.
+    bad = ["garbage", "7", "[]", '[{"user_id":"u","parent_asin":"i","rating":5.0,"timestamp":1}]', '{"user_id":']
+    spark.createDataFrame([(x,) for x in bad], "value string").write.mode("append").text(lines)
+    found, expected = (
+        prepare_ratings_job(spark, path, f"{tmp_path}/{fmt}", fmt=fmt, raise_on_failure=False)
+        for path, fmt in ((lines, "json"), (reviews, "parquet"))
+    )
+    assert found.profile["n_reviews"] == expected.profile["n_reviews"] + len(bad)
+    assert expected.ratings.count() == found.ratings.count() > 0
+    assert expected.ratings.exceptAll(found.ratings).isEmpty()
+
+
 def test_catalog_json_with_case_colliding_keys(spark):
     folder = tempfile.mkdtemp(prefix="catalog-")
     # Made-up catalog lines: a repeated key, a missing title and a broken line.

@@ -105,7 +105,7 @@ def test_model_lists_agree_with_factor_tables(spark, tables_dir):
     r = inputs.ratings(spark, tables_dir)
     users, items = indexing.user_dictionary(r), indexing.item_dictionary(r)
     train = sampling.train_test_split(indexing.encode(r, users, items)).filter("split = 'train'")
-    model = factorization.fit_als(train)
+    model = factorization.fit_als(train, factorization.AlsSettings(implicit=True))
     sample = sampling.user_sample(r)
     user_factors, item_factors = factorization.user_item_factors(model, users, items)
     ours = recommend.top_n(user_factors.join(sample, "user_id", "left_semi"), item_factors, 5)
