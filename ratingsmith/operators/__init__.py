@@ -8,6 +8,7 @@
 ``indexing``       dense user and item dictionaries and encoding
 ``sampling``       hash-based splits, folds and user samples
 ``factorization``  ALS fitting, factor tables, scoring, RMSE and tuning
+``fold_in``        factors for users a saved model does not know
 ``recommend``      top-N lists, titles, exposure and score range
-``feed``           first arrivals, bad lines and upserts over the landing feed
+``feed``           first arrivals, bad and late lines and upserts over the landing feed
 """

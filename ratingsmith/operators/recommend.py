@@ -24,6 +24,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -32,6 +34,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingsmith.functions.storage import checkpoint, new_work_dir
+from ratingsmith.operators.indexing import item_dictionary
 
 # Upper bound on the bytes of item factors broadcast at once.
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -69,6 +72,18 @@ def _top_positions(scores: np.ndarray, k: int) -> np.ndarray:
     return top
 
 
+def _similar_needs(wants: np.ndarray, block: int) -> Iterator[np.ndarray]:
+    """Row positions in blocks whose needs differ by a factor of two at most.
+
+    One user who needs a long list then does not make the others' lists longer.
+    """
+    size = np.frexp(wants)[1]
+    for s in np.unique(size):
+        members = np.flatnonzero(size == s)
+        for start in range(0, len(members), block):
+            yield members[start : start + block]
+
+
 def _score_chunk(chunk_bc, n: int, extra_col: str | None):
     """``mapInPandas`` function: best candidates of each user against one item chunk."""
 
@@ -83,17 +98,16 @@ def _score_chunk(chunk_bc, n: int, extra_col: str | None):
             extra = (
                 batch[extra_col].to_numpy(dtype=np.int64) if extra_col else np.zeros(len(batch), np.int64)
             )
-            for start in range(0, len(batch), block):
-                stop = min(start + block, len(batch))
-                scores = users[start:stop] @ item_matrix.T
-                wants = np.minimum(n + extra[start:stop], m)
-                top = _top_positions(scores, int(wants.max()))
-                keep = np.arange(top.shape[1])[None, :] < wants[:, None]
+            wants = np.minimum(n + extra, m)
+            for members in _similar_needs(wants, block):
+                scores = users[members] @ item_matrix.T
+                top = _top_positions(scores, int(wants[members].max()))
+                keep = np.arange(top.shape[1])[None, :] < wants[members, None]
                 rows, cols = np.nonzero(keep)
                 positions = top[rows, cols]
                 yield pd.DataFrame(
                     {
-                        "user_id": batch["user_id"].to_numpy()[start:stop][rows],
+                        "user_id": batch["user_id"].to_numpy()[members][rows],
                         "item_id": item_ids[positions],
                         "score": scores[rows, positions],
                         "rank": (cols + 1).astype(np.int32),
@@ -188,6 +202,65 @@ def top_n(
     return candidates.select(*schema_cols)
 
 
+def popular_lists(ratings: DataFrame, users: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` most rated items that each user has not rated: ``user_id, rank, item_id``.
+
+    ``ratings`` has one row per (user_id, item_id), ``users`` one row per
+    ``user_id``. Ties go to the smaller item id; a list is shorter only when
+    fewer items remain. Nobody is paired with all items: the k-th item that is
+    new to a user stands k - 1 places down the popularity order, plus one for
+    each rated item ahead of it, so counting those gives its place.
+    """
+    order = checkpoint(item_dictionary(ratings))
+    rated = ratings.join(users, "user_id", "left_semi").join(order, "item_id").select("user_id", "item_idx")
+    earlier = F.row_number().over(Window.partitionBy("user_id").orderBy("item_idx")) - 1
+    new_ahead = rated.select("user_id", (F.col("item_idx") - earlier).alias("_new")).filter(F.col("_new") < n)
+    skipped = new_ahead.groupBy("user_id").agg(
+        F.array(*[F.count_if(F.col("_new") < k) for k in range(1, n + 1)]).alias("_skipped")
+    )
+    nothing = F.array_repeat(F.lit(0).cast("long"), n)
+    places = users.join(skipped, "user_id", "left").select(
+        "user_id", F.posexplode(F.coalesce("_skipped", nothing)).alias("_k", "_ahead")
+    )
+    return places.select(
+        "user_id", (F.col("_k") + 1).alias("rank"), (F.col("_k") + F.col("_ahead")).cast("int").alias("item_idx")
+    ).join(order, "item_idx").select("user_id", "rank", "item_id")
+
+
+def ranking_quality(lists: dict[str, DataFrame], relevant: DataFrame, n: int = 10) -> DataFrame:
+    """Precision, recall and NDCG at ``n`` of each method's lists, one row per method.
+
+    ``lists`` maps a method's name to its ``user_id, rank, item_id`` rows and
+    ``relevant`` holds the distinct ``user_id, item_id`` pairs to be found. Means
+    are over all users of ``relevant``, those without a hit included; without
+    users they are null.
+    """
+    ranked = reduce(
+        DataFrame.unionByName,
+        [x.select(F.lit(name).alias("method"), "user_id", "rank", "item_id") for name, x in lists.items()],
+    )
+    gain = 1 / F.log2(F.col("rank") + 1.0)
+    found = ranked.join(relevant, ["user_id", "item_id"]).groupBy("user_id").agg(
+        *[F.count_if(F.col("method") == name).alias(f"_hits_{name}") for name in lists],
+        *[F.sum(F.when(F.col("method") == name, gain)).alias(f"_gain_{name}") for name in lists],
+    )
+    wanted = relevant.groupBy("user_id").agg(F.count(F.lit(1)).alias("_wanted"))
+    per_user = wanted.join(found, "user_id", "left").fillna(0)
+    gains = accumulate(1 / math.log2(rank + 1) for rank in range(1, n + 1))
+    ideal = F.element_at(F.array(*map(F.lit, gains)), F.least(F.lit(n), "_wanted").cast("int"))
+    rows = [
+        F.struct(
+            F.lit(name).alias("method"),
+            F.count(F.lit(1)).alias("n_users"),
+            F.avg(F.col(f"_hits_{name}") / n).alias(f"precision_at_{n}"),
+            F.avg(F.col(f"_hits_{name}") / F.col("_wanted")).alias(f"recall_at_{n}"),
+            F.avg(F.col(f"_gain_{name}") / ideal).alias(f"ndcg_at_{n}"),
+        )
+        for name in lists
+    ]
+    return per_user.agg(F.array(*rows).alias("_rows")).select(F.inline("_rows"))
+
+
 def titled(lists: DataFrame, titles: DataFrame, places: int = 3) -> DataFrame:
     """Lists with catalogue titles and scores rounded half up, ordered by user then rank.
 

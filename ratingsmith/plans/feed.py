@@ -86,3 +86,19 @@ def stream_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streaming.daily_counts_stream(
         spark, inputs.feed_source(tables_dir), inputs.work_dir(spark, "stream_daily_counts")
     )
+
+
+def compact_feed_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fold the ingested feed into a new version of the ratings table; its rows, changes and versions."""
+    work = inputs.work_dir(spark, "compact_feed_ratings")
+    table = f"{work}/ratings"
+    files.write_new_version(inputs.deduplicated(spark, tables_dir), table)
+    ingested = streaming.ingest_review_feed(spark, inputs.feed_source(tables_dir), f"{work}/ingest")
+    return streaming.compact_ratings(spark, table, ingested)
+
+
+def feed_late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted feed reviews that arrived more than three days behind the newest one before them."""
+    return streaming.late_lines(
+        spark, inputs.feed_source(tables_dir), inputs.work_dir(spark, "feed_late_lines")
+    )

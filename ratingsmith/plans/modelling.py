@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingsmith.operators import factorization, indexing, sampling
+from ratingsmith.functions.storage import checkpoint
+from ratingsmith.operators import factorization, fold_in, indexing, sampling
 from ratingsmith.plans import inputs
+from ratingsmith.plans.feed import merge_feed_into_ratings
 from ratingsmith.plans.jobs import prepare_ratings_job, recommend_items_job
 from ratingsmith.sources import files, tables
 
@@ -166,3 +168,31 @@ def recommend_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 def split_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, users and items per split, and held-out rows with an unseen user or item."""
     return sampling.split_coverage(inputs.split(spark, tables_dir))
+
+
+def refit_best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best grid point refitted on all prepared ratings; its factors are saved with their settings."""
+    r = inputs.stored_ratings(spark, tables_dir)
+    users, items = indexing.user_dictionary(r), indexing.item_dictionary(r)
+    encoded = checkpoint(sampling.train_test_split(indexing.encode(r, users, items)))
+    tuning, _, _ = factorization.grid_search(encoded, parallelism=factorization.TUNING_PARALLELISM)
+    best = tuning.filter("is_best").first()
+    if best is None:
+        return spark.createDataFrame([], "side string, id string, features array<float>")
+    settings = factorization.AlsSettings(n_factors=best.n_factors, reg_param=best.reg_param)
+    factors = factorization.factor_tables(factorization.fit_als(encoded, settings), users, items)
+    saved = factors.withColumns(
+        {"n_factors": F.lit(settings.n_factors), "reg_param": F.lit(settings.reg_param), "seed": F.lit(settings.seed)}
+    )
+    table = f"{inputs.work_dir(spark, 'refit_best_model')}/model"
+    version = files.write_new_version(saved, table)
+    return files.read_version(spark, table, version).select("side", "id", "features")
+
+
+def fold_in_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Factors for reviewers the saved model does not know, from their ratings in dump and feed."""
+    return fold_in.fold_in_users(
+        merge_feed_into_ratings(spark, tables_dir),
+        inputs.user_factors(spark, tables_dir),
+        inputs.item_factors(spark, tables_dir),
+    )

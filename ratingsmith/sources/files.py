@@ -74,16 +74,22 @@ def write_new_version(df: DataFrame, table: str) -> int:
     return version
 
 
-def latest_version(spark: SparkSession, table: str) -> int | None:
-    """The newest version that was written completely, one without rows too; None without any."""
+def versions(spark: SparkSession, table: str) -> list[int]:
+    """The versions that were written completely, oldest first, those without rows too."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     number = F.regexp_extract("path", r"/version=(\d+)/[^/]*$", 1).try_cast("int")
     try:
-        return listing.load(table).select(F.max(number)).first()[0]
+        found = listing.load(table).select(number.alias("n")).dropna().distinct().collect()
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return None
+        return []
+    return sorted(row.n for row in found)
+
+
+def latest_version(spark: SparkSession, table: str) -> int | None:
+    """The newest complete version; None without any."""
+    return max(versions(spark, table), default=None)
 
 
 def read_version(spark: SparkSession, table: str, version: int | None = None) -> DataFrame:

@@ -26,7 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ratingsmith.functions.storage import checkpoint
 from ratingsmith.operators.cleaning import MIN_SUPPORT, latest_per_pair
+from ratingsmith.operators.feed import LATENESS_MS, late_events, merge_ratings
+from ratingsmith.sources import files
 from ratingsmith.sources.feed_lines import rejection_reason, with_parsed_line
 from ratingsmith.sources.tables import FEED_SCHEMA
 
@@ -130,6 +133,7 @@ class IngestTables:
 
     ratings: str
     quarantine: str
+    finished: str
     checkpoint: str
 
 
@@ -140,13 +144,14 @@ def ingest_review_feed(
 
     Each micro-batch writes its rejected lines (with their text and reason)
     to the quarantine table and the latest accepted rating of each pair it
-    saw to the ratings log. :func:`current_ratings` reads the table as it
+    saw to the ratings log, then marks the batch as finished. :func:`current_ratings` reads the table as it
     stands: one row per pair, greatest event time first, then greatest rating,
     whatever order the lines arrived in.
     """
     tables = IngestTables(
         ratings=f"{work_dir}/ratings",
         quarantine=f"{work_dir}/quarantine",
+        finished=f"{work_dir}/finished",
         checkpoint=f"{work_dir}/_checkpoint/ingest",
     )
     judged = judged_stream(spark, source)
@@ -163,6 +168,7 @@ def ingest_review_feed(
             latest_per_pair(accepted).write.mode("overwrite").parquet(
                 _batch_folder(tables.ratings, batch_id)
             )
+            spark.range(1).write.mode("overwrite").parquet(_batch_folder(tables.finished, batch_id))
         finally:
             batch.unpersist()
 
@@ -181,6 +187,85 @@ def quarantined_lines(spark: SparkSession, tables: IngestTables) -> DataFrame:
     return read_log(spark, tables.quarantine, QUARANTINE_SCHEMA).drop("batch_id")
 
 
+def compact_ratings(spark: SparkSession, table: str, tables: IngestTables) -> DataFrame:
+    """Fold the finished batches of the ratings log into a new version of the ratings table.
+
+    Each row of the new version carries the last batch folded into it, so the
+    version and the place where :func:`ratings_with_log` goes on reading the
+    log change together. Batches that finish later stay in the log for the
+    next run, and after a failure the earlier version is still the newest
+    complete one. Old versions and folded batches are kept.
+
+    One row: ``n_rows`` of the new version, ``n_added`` pairs that only the log
+    had, ``n_replaced`` pairs whose rating or time changed, and ``n_versions``.
+    """
+    last = read_log(spark, tables.finished, "id bigint").agg(F.max("batch_id")).first()[0]
+    base, folded = _newest_ratings(spark, table)
+    last = folded if last is None else max(last, folded)
+    news = checkpoint(_log_between(spark, tables, folded, last))
+    merged = merge_ratings(base, news).withColumn("folded_batch", F.lit(last).cast("long"))
+    version = files.write_new_version(merged, table)
+    new = F.struct(F.col("new.ts"), F.col("new.rating"))
+    old = F.struct(F.col("old.ts"), F.col("old.rating"))
+    known = news.alias("new").join(base.alias("old"), ["user_id", "item_id"])
+    known = known.agg(F.count(F.lit(1)).alias("both"), F.count_if(new > old).alias("replaced")).first()
+    counts = (
+        files.read_version(spark, table, version).count(),
+        news.count() - known.both,
+        known.replaced,
+        len(files.versions(spark, table)),
+    )
+    return spark.createDataFrame([counts], "n_rows bigint, n_added bigint, n_replaced bigint, n_versions int")
+
+
+def ratings_with_log(spark: SparkSession, table: str, tables: IngestTables) -> DataFrame:
+    """The ratings table's newest version with the log's later batches merged in."""
+    base, folded = _newest_ratings(spark, table)
+    return merge_ratings(base, _log_between(spark, tables, folded))
+
+
+def _newest_ratings(spark: SparkSession, table: str) -> tuple[DataFrame, int]:
+    """The newest version of the ratings table and the last log batch folded into it, -1 for none."""
+    version = files.latest_version(spark, table)
+    if version is None:
+        return spark.createDataFrame([], RATINGS_SCHEMA), -1
+    rows = spark.read.schema(f"{RATINGS_SCHEMA}, folded_batch bigint").parquet(f"{table}/version={version}")
+    first = rows.select("folded_batch").first()
+    return rows.drop("folded_batch"), -1 if first is None or first[0] is None else first[0]
+
+
+def _log_between(spark: SparkSession, tables: IngestTables, after: int, last: int | None = None) -> DataFrame:
+    """Latest rating per pair in the log's batches after ``after``, up to ``last`` if given."""
+    log = read_log(spark, tables.ratings, RATINGS_SCHEMA).filter(F.col("batch_id") > after)
+    if last is not None:
+        log = log.filter(F.col("batch_id") <= last)
+    return latest_per_pair(log.select("user_id", "item_id", "rating", "ts"))
+
+
+def late_lines(spark: SparkSession, source: FeedSource, work_dir: str, lateness_ms: int = LATENESS_MS) -> DataFrame:
+    """Accepted events that had fallen behind the watermark when they arrived.
+
+    The stream logs when each event arrived; :func:`late_events` judges the
+    whole log, since a line's watermark depends on every earlier arrival in
+    whatever order files are read. The result is written as a new version of
+    the late lines' own table.
+    """
+    table = f"{work_dir}/arrivals"
+    columns = ["event_id", "file_name", "line_no", "received_at", "ts", "accepted"]
+    arrivals = with_parsed_line(feed_stream(spark, source)).withColumn("accepted", rejection_reason().isNull())
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(_batch_folder(table, batch_id))
+
+    _run(arrivals.select(*columns), f"{work_dir}/_checkpoint/arrivals", write_batch, output_mode="append")
+    schema = "event_id bigint, file_name string, line_no bigint, received_at timestamp, ts bigint, accepted boolean"
+    first = F.min(F.struct("received_at", "file_name", "line_no", "ts", "accepted")).alias("first")
+    events = read_log(spark, table, schema).groupBy("event_id").agg(first).select("event_id", "first.*")
+    late = late_events(events.filter("accepted"), lateness_ms)
+    version = files.write_new_version(late, f"{work_dir}/late_lines")
+    return files.read_version(spark, f"{work_dir}/late_lines", version)
+
+
 def _run_aggregate(
     spark: SparkSession, aggregated: DataFrame, work_dir: str, name: str, until_caught_up: bool
 ) -> str:
@@ -210,11 +295,13 @@ def _distinct_counts(
     work_dir: str,
     name: str,
     until_caught_up: bool,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
-    """Exact running distinct counts of ``key`` per ``metric``."""
-    counts = keyed.dropDuplicates(["metric", "key"]).groupBy("metric").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    """Exact running distinct counts of ``key`` per ``metric``; rows of ``counted`` all count."""
+    metrics = keyed.dropDuplicates(["metric", "key"]).select("metric")
+    if counted is not None:
+        metrics = metrics.unionByName(counted)
+    counts = metrics.groupBy("metric").agg(F.count(F.lit(1)).alias("n"))
     table = _run_aggregate(spark, counts, work_dir, name, until_caught_up)
     return newest_per_key(read_log(spark, table, "metric string, n bigint"), ["metric"])
 
@@ -295,10 +382,7 @@ def quality_monitor_stream(
     reasons are counted over distinct events; repeated pairs are accepted
     events minus distinct accepted (user, item) pairs.
     """
-    rows = feed_stream(spark, source)
-    lines = rows.select(
-        _metric("n_lines", F.to_json(F.array("file_name", F.col("line_no").cast("string")))).alias("m")
-    ).select("m.*")
+    lines = feed_stream(spark, source).select(F.lit("n_lines").alias("metric"))
     events = judged_stream(spark, source)
     event_key = F.col("event_id").cast("string")
     pair_key = F.to_json(F.array("user_id", "item_id"))
@@ -311,7 +395,7 @@ def quality_monitor_stream(
         F.when(F.col("reason").isNull(), _metric("n_pairs", pair_key)),
     )
     per_event = events.select(F.inline(F.filter(entries, lambda e: e.isNotNull())))
-    counts = _distinct_counts(spark, lines.unionByName(per_event), work_dir, "quality_monitor", until_caught_up)
+    counts = _distinct_counts(spark, per_event, work_dir, "quality_monitor", until_caught_up, counted=lines)
     wide = _pivot_counts(counts, QUALITY_METRICS)
     return wide.select(
         "n_lines",
