@@ -79,10 +79,10 @@ def prepare_ratings_job(
     if strict:
         candidate = kcore.k_core(cleaned, min_support, max_rounds)
     else:
-        # The deduplicated table feeds the rows and both key counts, so it is
-        # materialised once; the filter over it is deterministic, so the gate
-        # and the write see the same rows.
-        candidate = cleaning.min_support(checkpoint(cleaned), min_support)
+        # The deduplicated table feeds the rows and both key counts. The filtered
+        # rows are stored too: the gate and the write see the same ones, and
+        # earlier output is replaced only once all that is left is to copy them.
+        candidate = checkpoint(cleaning.min_support(checkpoint(cleaned), min_support))
     report = quality.quality_report(candidate, min_support if strict else None)
     if report_dir:
         files.write_parquet(report, f"{report_dir}/quality_report")

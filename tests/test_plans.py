@@ -10,7 +10,8 @@ from ratingsmith.plans.reference_sql import reference_sql
 # Operators that would scale with the product of two tables or run Python per row.
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 MODULES = (preparation, reporting, modelling, lists, feed)
-FITTING = {"als_fit", "implicit_als_fit", "als_grid_search", "als_cross_validation", "recommend_items"}
+FITTING = {"als_fit", "implicit_als_fit", "als_grid_search", "als_cross_validation", "recommend_items",
+           "refit_best_model"}
 
 
 def query_names():

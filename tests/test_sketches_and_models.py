@@ -143,3 +143,34 @@ def test_cold_rows_are_exactly_the_rows_a_model_drops(spark, encoded):
     dropped = test.count() - factorization.model_predict(model, test).count()
     coverage = {r.split: r.n_cold_rows for r in sampling.split_coverage(split).collect()}
     assert coverage == {"train": 0, "test": dropped}
+
+
+def test_cross_validation_beats_the_mean(spark, encoded):
+    split, _, _ = encoded
+    folds = sampling.with_fold(split.drop("split"), 3)
+    found = factorization.cross_validate(folds, 3, (5, 10), (0.1,), parallelism=2).collect()
+    assert [(r.n_factors, r.n_folds_scored) for r in found] == [(5, 3), (10, 3)]
+    best = min(found, key=lambda r: r.mean_rmse)
+    assert [r.is_best for r in found] == [r == best for r in found]
+    assert best.mean_rmse < factorization.fold_mean_baseline(folds, 3)
+
+
+def test_implicit_fit_covers_the_training_rows(spark, encoded):
+    split, users, items = encoded
+    train = split.filter("split = 'train'")
+    tables = factorization.factor_tables(factorization.fit_als(train, factorization.AlsSettings(implicit=True)), users, items)
+    found = tables.collect()
+    assert {r.id for r in found if r.side == "item"} == {r.item_id for r in train.select("item_id").distinct().collect()}
+    assert all(len(r.features) == 10 and all(math.isfinite(v) and v >= 0 for v in r.features) for r in found)
+
+
+def test_refitted_model_fits_all_ratings(spark, tables_dir):
+    from ratingsmith.plans import modelling
+
+    rows = inputs.stored_ratings(spark, tables_dir)
+    factors = modelling.refit_best_model(spark, tables_dir)
+    users = factors.filter("side = 'user'").withColumnRenamed("id", "user_id")
+    items = factors.filter("side = 'item'").withColumnRenamed("id", "item_id")
+    fitted = factorization.rmse_of(factorization.predict(rows, users, items)).first()
+    assert fitted.n_scored == rows.count()
+    assert fitted.rmse < rows.selectExpr("stddev_pop(rating)").first()[0]

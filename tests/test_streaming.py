@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ratingsmith import streaming
 from ratingsmith.operators import feed as feed_ops
 from ratingsmith.plans import inputs
+from ratingsmith.sources import files
 from tests.compare import assert_same_rows, rows_of
 
 N_FILES = 4
@@ -132,3 +133,42 @@ def test_feed_table_stored_as_part_files(spark, tables_dir, tmp_path):
         tables = streaming.ingest_review_feed(spark, inputs.feed_source(folder), tempfile.mkdtemp(prefix="parts-"))
         found.append(sorted(map(tuple, streaming.current_ratings(spark, tables).collect())))
     assert found[0] == found[1] and found[0]
+
+
+def test_late_lines_do_not_depend_on_batches(spark, tables_dir, landing):
+    one = rows_of(streaming.late_lines(spark, inputs.feed_source(tables_dir), tempfile.mkdtemp(prefix="late-")).collect())
+    arriving = tempfile.mkdtemp(prefix="arriving-")
+    src = streaming.FeedSource(folder=arriving, pattern="*.parquet", max_files_per_trigger=1)
+    work = tempfile.mkdtemp(prefix="late-parts-")
+    copy_parts(spark, landing, arriving, [4, 2])
+    streaming.late_lines(spark, src, work)
+    copy_parts(spark, landing, arriving, [3, 1])
+    assert one
+    assert_same_rows(rows_of(streaming.late_lines(spark, src, work).collect()), one)
+
+
+def test_compaction_keeps_the_ratings(spark, tables_dir, landing):
+    """Folding in two steps gives the merged ratings; a run without new entries changes nothing."""
+    base = inputs.deduplicated(spark, tables_dir)
+    expected = rows_of(feed_ops.merge_ratings(base, feed_ops.accepted_ratings(inputs.feed(spark, tables_dir))).collect())
+    arriving, work = tempfile.mkdtemp(prefix="arriving-"), tempfile.mkdtemp(prefix="compact-")
+    src = streaming.FeedSource(folder=arriving, pattern="*.parquet", max_files_per_trigger=1)
+    table = f"{work}/table"
+    files.write_new_version(base, table)
+    copy_parts(spark, landing, arriving, [1, 2])
+    log = streaming.ingest_review_feed(spark, src, f"{work}/ingest")
+    first = streaming.compact_ratings(spark, table, log).first()
+    assert first.n_rows == base.count() + first.n_added
+    copy_parts(spark, landing, arriving, [3, 4])
+    log = streaming.ingest_review_feed(spark, src, f"{work}/ingest")
+    assert_same_rows(rows_of(streaming.ratings_with_log(spark, table, log).collect()), expected)
+    second = streaming.compact_ratings(spark, table, log).first()
+    assert (second.n_rows, second.n_versions) == (len(expected), 3)
+    assert_same_rows(rows_of(streaming.ratings_with_log(spark, table, log).collect()), expected)
+    assert tuple(streaming.compact_ratings(spark, table, log).first()) == (len(expected), 0, 0, 4)
+
+
+def test_compaction_without_table_or_log(spark):
+    work = tempfile.mkdtemp(prefix="nothing-")
+    log = streaming.IngestTables(f"{work}/ratings", f"{work}/quarantine", f"{work}/finished", f"{work}/progress")
+    assert tuple(streaming.compact_ratings(spark, f"{work}/table", log).first()) == (0, 0, 0, 1)
