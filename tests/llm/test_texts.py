@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
+import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -117,10 +121,61 @@ def test_toxicity_of_odd_rows(spark, odd):
         assert len(scores) == len(ODD) and all(0 <= x <= 1 for x in scores)
 
 
-def test_smoothed_probabilities_sum_to_one():
-    counts = np.random.default_rng(0).integers(0, 5, language_model.VOCABULARY**language_model.ORDER)
-    total = np.exp(language_model.log_probabilities(counts.astype(np.float32))).reshape(-1, language_model.VOCABULARY).sum(axis=1)
-    assert np.allclose(total, 1, atol=1e-4)
+def _tokens(text: str | None) -> list[str]:
+    return re.findall(r"[0-9a-z\x80-\u07ff]+|[^ \t\n\r\v\f]", re.sub("[A-Z]", lambda x: x[0].lower(), text or ""))
+
+
+def _counts(texts: list[list[str]]) -> Counter:
+    """How often each run of up to three tokens occurs, and (under the empty run) how many places there are."""
+    marked = [["", "", *x, "", ""] for x in texts]
+    return Counter(tuple(x[k - n + 1 : k + 1]) for x in marked for k in range(2, len(x)) for n in range(4))
+
+
+def _probability(run: tuple, counts: Counter, scale: float, base: float) -> float:
+    for n in range(1, 4):
+        part = run[3 - n :]
+        base = (scale * counts[part] + 4 * base) / (scale * counts[part[:-1]] + 4)
+    return base
+
+
+def test_scores_equal_two_word_models_in_plain_python(spark):
+    draw = random.Random(2)
+    words = ["a", "B", "b", "é", "ó", "12", "13", "x-y", "漢字", "end.", "\n"]
+    rows = [(k, " ".join(draw.choice(words) for _ in range(draw.randrange(30)))) for k in range(40)] + [(3, "a b"), (None, "é"), (50, None)]
+    ids = {k for k in range(0, 40, 3)}
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = language_model.score_likeness(docs, spark.createDataFrame([(k,) for k in ids], "doc_id long")).collect()
+    texts, want = [_tokens(text) for _, text in rows], []
+    corpus = _counts(texts)
+    for k, (doc_id, _) in enumerate(rows):
+        others = [(x, i in ids) for j, ((i, _), x) in enumerate(zip(rows, texts, strict=True)) if j != k]
+        every, among = _counts([x for x, _ in others]), _counts([x for x, is_chosen in others if is_chosen])
+        marked, total = ["", "", *texts[k]], 0.0
+        for run in zip(marked, marked[1:], marked[2:]):
+            base = corpus[run[2:]] / corpus[()]
+            total += math.log(_probability(run, every, among[()] / every[()], base) / _probability(run, among, 1.0, base))
+        want.append((str(doc_id), len(texts[k]), total))
+    mean = sum(x[2] for x in want) / sum(x[1] for x in want)
+    want = sorted((i, n, round(total / n - mean, 8) if n else 0) for i, n, total in want)
+    assert sorted((str(x.doc_id), x.n_tokens, round(x.score, 8)) for x in found) == want
+    tokens = {x for text in texts for x in text} | {""}
+    for context in {tuple(x[:2]) for x in texts if len(x) > 1}:
+        seen = np.array([[corpus[(*context, x)[3 - n :]] for x in tokens] for n in (1, 2, 3)])
+        before = np.array([[corpus[context[3 - n :]]] * len(tokens) for n in (1, 2, 3)])
+        assert np.isclose(np.exp(language_model.log_probabilities(seen, before, seen[0] / corpus[()])).sum(), 1)
+
+
+def test_order_of_grams_that_differ_in_low_bits():
+    grams = np.random.default_rng(4).integers(0, 40, 100_000).astype(np.uint64) * np.uint64(3)
+    assert (language_model.order_of(grams) == np.argsort(grams, kind="stable")).all()
+
+
+def test_words_numbers_and_accents_tell_texts_apart(spark):
+    for good, other in (("été", "ótó"), ("1984", "2001"), ("listen", "silent"), ("漢", "字")):
+        rows = [(k, f"{good if k % 2 else other} is here") for k in range(40)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        scores = {x.doc_id: x.score for x in language_model.score_likeness(docs, docs.filter("doc_id % 2 = 1 and doc_id < 20")).collect()}
+        assert scores[39] < 0 < scores[38]
 
 
 def test_chosen_ids_are_marked_alike_by_bitmap_and_by_join(spark):
