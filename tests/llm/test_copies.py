@@ -75,7 +75,7 @@ def _without_repeated_lines(rows: list[tuple], min_chars: int) -> list[tuple]:
                 if run in seen and sum(map(len, run)) + width >= min_chars:
                     gone[k].update(range(n, n + width))
                 seen.add(run)
-        width *= 2
+        width += 1
     kept = ["\n".join(x for n, x in enumerate(part) if n not in out) for part, out in zip(lines, gone, strict=True)]
     return sorted((k, len(part), len(out), _sha(t)) for (k, _), part, out, t in zip(rows, lines, gone, kept, strict=True))
 
@@ -86,6 +86,13 @@ def test_later_copies_of_line_runs_go(table, docs, min_chars):
     assert sorted(map(tuple, found)) == _without_repeated_lines(docs, min_chars)
 
 
+def test_repeated_menu_of_short_lines_goes(spark):
+    menu = "Home\nAbout\nContact\nLogin\nSearch"
+    rows = [(k, f"{k} first\n{menu}\n{k} last") for k in range(3)]
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {x.doc_id: x.text for x in found} == {0: rows[0][1], 1: "1 first\n1 last", 2: "2 first\n2 last"}
+
+
 def test_line_removal_keeps_rows_and_columns(table, docs):
     cleaned = line_dedup.remove_repeated_lines(table)
     assert cleaned.columns == table.columns and cleaned.count() == len(docs)
