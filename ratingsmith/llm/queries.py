@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratingsmith.functions.storage import new_work_dir
 from ratingsmith.llm import (
     byte_pairs,
+    compression_rules,
     decontaminate,
     exact_dedup,
     language_model,
@@ -18,6 +19,8 @@ from ratingsmith.llm import (
     passage_dedup,
     sharding,
     simhash,
+    source_divergence,
+    token_alignment,
     token_files,
     toxicity,
 )
@@ -78,3 +81,18 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document stand in repeated passages, and a hash of the others."""
     return passage_dedup.describe_repeated_passages(_table(spark, tables_dir, "documents"))
+
+
+def compression_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's counts and ratios, and whether the quality rules keep it."""
+    return compression_rules.describe_quality(_table(spark, tables_dir, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    return token_alignment.describe_alignment(_table(spark, tables_dir, "documents"))
+
+
+def divergence_of_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the word use of each language's sources differs, and the terms that set each apart."""
+    return source_divergence.source_divergence(_table(spark, tables_dir, "documents"))

@@ -11,6 +11,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SLICE_BYTES = 4 << 20
 
@@ -48,6 +51,16 @@ def bounded_slices(
             first = last
 
 
+def struct_of(columns: list[str]) -> Column:
+    """A struct of the columns with these names, whatever characters the names have."""
+    return F.struct(*["`" + c.replace("`", "``") + "`" for c in columns])
+
+
+def row_and(rows: DataFrame, added: str) -> StructType:
+    """The type of ``rows``' column ``row`` followed by the ``added`` columns (DDL)."""
+    return StructType([rows.schema["row"], *StructType.fromDDL(added).fields])
+
+
 def word_bounds(data: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and end offsets of the words in ``data`` (uint8)."""
     inside = np.zeros(len(data) + 2, dtype=np.int8)
@@ -79,6 +92,11 @@ _UP = _powers(_BASE, 4 * _BLOCK)
 _DOWN = _powers(pow(_BASE, -1, 1 << 64), 4 * _BLOCK)
 
 
+def lower_ascii(data: np.ndarray) -> np.ndarray:
+    """``data`` (uint8) with a-z for A-Z."""
+    return _LOWER.astype(np.uint8)[data]
+
+
 def _byte_codes(in_word: np.ndarray, lower: bool) -> np.ndarray:
     codes = mix(np.arange(1, 257, dtype=np.uint64))
     codes = codes[_LOWER] if lower else codes

@@ -52,6 +52,18 @@ def _visible_bytes() -> dict[int, str]:
 _VISIBLE = _visible_bytes()
 
 
+def byte_level_tokens(path: str) -> list[bytes]:
+    """The bytes that each id of a byte-level ``tokenizers`` file stands for."""
+    from tokenizers import Tokenizer
+
+    vocabulary = Tokenizer.from_file(path).get_vocab()
+    number = {c: b for b, c in _VISIBLE.items()}
+    words = [b""] * (max(vocabulary.values()) + 1)
+    for token, k in vocabulary.items():
+        words[k] = bytes([number[c] for c in token]) if all(c in number for c in token) else token.encode()
+    return words
+
+
 class PieceTokenizer:
     """Encodes texts with a ``tokenizers`` file, each distinct piece between spaces once.
 
