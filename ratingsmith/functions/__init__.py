@@ -8,7 +8,7 @@ from ratingsmith.functions.columns import (
     is_complete,
     out_of_range,
 )
-from ratingsmith.functions.storage import checkpoint, new_work_dir, shared_root
+from ratingsmith.functions.storage import checkpoint, new_work_dir, shared_root, stored
 
 __all__ = [
     "INTERACTION_COLUMNS",
@@ -20,4 +20,5 @@ __all__ = [
     "new_work_dir",
     "out_of_range",
     "shared_root",
+    "stored",
 ]

@@ -70,7 +70,35 @@ def _with_averages(factors: DataFrame, deviations: DataFrame, key: str, half_mea
     return factors.join(deviations, factors["id"] == deviations[key]).select("id", F.concat(front, "features").alias("features"))
 
 
-def fit_als(encoded_train: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel | ALSModel:
+@dataclass(frozen=True)
+class Averages:
+    """The mean rating, how far each user and item lies from it, and what is left of every rating."""
+
+    mean: float
+    users: DataFrame
+    items: DataFrame
+    left: DataFrame
+
+
+def rating_averages(encoded_train: DataFrame) -> Averages:
+    """What the explicit models of one training set share, whatever their settings."""
+    train = encoded_train.select("user_idx", "item_idx", F.col("rating").cast("double").alias("rating"))
+    mean = train.agg(F.avg("rating")).first()[0] or 0.0
+    left = train.withColumn("_left", F.col("rating") - mean)
+    items = _average_deviation(left, "item_idx")
+    left = left.join(items, "item_idx").withColumn("_left", F.col("_left") - F.col("_dev")).drop("_dev")
+    users = _average_deviation(left, "user_idx")
+    left = left.join(users, "user_idx").select("user_idx", "item_idx", (F.col("_left") - F.col("_dev")).alias("rating"))
+    return Averages(mean, users, items, checkpoint(left))
+
+
+def _uses_averages(settings: AlsSettings) -> bool:
+    return not settings.implicit and settings.n_factors >= 3
+
+
+def fit_als(
+    encoded_train: DataFrame, settings: AlsSettings = AlsSettings(), averages: Averages | None = None
+) -> FactorModel | ALSModel:
     """Fit a factor model on ``user_idx, item_idx, rating`` rows.
 
     Factors alone pull users and items with few ratings towards zero, below
@@ -78,21 +106,17 @@ def fit_als(encoded_train: DataFrame, settings: AlsSettings = AlsSettings()) ->
     average level of the user and of the item, and ALS fits the others to what
     is left of each rating. All features stay non-negative and a score is
     still a plain dot product. Implicit models, and those with fewer than
-    three factors, are ALS only.
+    three factors, are ALS only. ``averages`` of the same rows, if given, are
+    not computed again.
     """
-    if settings.implicit or settings.n_factors < 3:
+    if not _uses_averages(settings):
         return fit_plain_als(encoded_train, settings)
-    train = encoded_train.select("user_idx", "item_idx", F.col("rating").cast("double").alias("rating"))
-    mean = train.agg(F.avg("rating")).first()[0] or 0.0
-    left = train.withColumn("_left", F.col("rating") - mean)
-    items = _average_deviation(left, "item_idx")
-    left = left.join(items, "item_idx").withColumn("_left", F.col("_left") - F.col("_dev")).drop("_dev")
-    users = _average_deviation(left, "user_idx")
-    left = left.join(users, "user_idx").select("user_idx", "item_idx", (F.col("_left") - F.col("_dev")).alias("rating"))
-    model = fit_plain_als(left, replace(settings, n_factors=settings.n_factors - 2))
+    averages = averages or rating_averages(encoded_train)
+    model = fit_plain_als(averages.left, replace(settings, n_factors=settings.n_factors - 2))
+    half = averages.mean / 2
     return FactorModel(
-        _with_averages(model.userFactors, users, "user_idx", mean / 2, first=True),
-        _with_averages(model.itemFactors, items, "item_idx", mean / 2, first=False),
+        _with_averages(model.userFactors, averages.users, "user_idx", half, first=True),
+        _with_averages(model.itemFactors, averages.items, "item_idx", half, first=False),
     )
 
 
@@ -267,9 +291,11 @@ def grid_search(
     train = encoded_split.filter(F.col("split") == TRAIN).persist()
     test = encoded_split.filter(F.col("split") == TEST).persist()
     grid = [(int(f), float(r)) for f in n_factors for r in reg_params]
+    shared = any(_uses_averages(replace(base, n_factors=f)) for f, _ in grid)
+    averages = rating_averages(train) if shared else None
 
     def fit_and_score(f: int, r: float) -> tuple[FactorModel | ALSModel, float | None]:
-        model = fit_als(train, replace(base, n_factors=f, reg_param=r))
+        model = fit_als(train, replace(base, n_factors=f, reg_param=r), averages)
         return model, rmse_of(model_predict(model, test)).first()["rmse"]
 
     try:
@@ -305,9 +331,11 @@ def cross_validate(
     """
     data = encoded.persist()
     grid = [(int(f), float(r)) for f in n_factors for r in reg_params]
+    shared = any(_uses_averages(replace(base, n_factors=f)) for f, _ in grid)
+    averages = [rating_averages(data.filter(F.col("fold") != k)) if shared else None for k in range(n_folds)]
 
     def fold_rmse(f: int, r: float, k: int) -> float | None:
-        model = fit_als(data.filter(F.col("fold") != k), replace(base, n_factors=f, reg_param=r))
+        model = fit_als(data.filter(F.col("fold") != k), replace(base, n_factors=f, reg_param=r), averages[k])
         return rmse_of(model_predict(model, data.filter(F.col("fold") == k))).first()["rmse"]
 
     tasks = [partial(fold_rmse, f, r, k) for f, r in grid for k in range(n_folds)]

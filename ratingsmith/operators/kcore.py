@@ -117,6 +117,70 @@ def k_core(ratings: DataFrame, k: int = MIN_SUPPORT, max_rounds: int | None = No
     return core
 
 
+def extend_core(core: DataFrame, ratings: DataFrame, added: DataFrame, k: int = MIN_SUPPORT) -> DataFrame:
+    """The k-core of ``ratings`` from the ``core`` they had before the pairs in ``added`` came in.
+
+    Ratings only ever join, so every user and item of the earlier core stays.
+    Others can enter only if new pairs reach them through users and items that
+    are outside too and have ``k`` ratings by now. That region is found first,
+    step by step from the new pairs, and only its rows are peeled. The rest of
+    the table is read for counts but never peeled again.
+
+    ``ratings`` and ``added`` have one row per (user_id, item_id). Returns the
+    rows of ``ratings`` that are in the core now.
+    """
+    degrees = _degrees(ratings)
+    settled = checkpoint(
+        core.select(F.lit("user").alias("side"), F.col("user_id").alias("id"))
+        .unionByName(core.select(F.lit("item").alias("side"), F.col("item_id").alias("id")))
+        .distinct()
+    )
+    able = checkpoint(degrees.filter(F.col("n") >= k).select("side", "id").join(settled, ["side", "id"], "left_anti"))
+
+    def among(rows: DataFrame, nodes: DataFrame, how: str = "left_semi") -> list[DataFrame]:
+        """``rows`` whose user is one of ``nodes``, and those whose item is."""
+        return [
+            rows.join(nodes.filter(F.col("side") == side).select(F.col("id").alias(f"{side}_id")), f"{side}_id", how)
+            for side in ("user", "item")
+        ]
+
+    def ends(rows: DataFrame, side: str) -> DataFrame:
+        return rows.select(F.lit(side).alias("side"), F.col(f"{side}_id").alias("id"))
+
+    pairs = ratings.select("user_id", "item_id")
+    touched = ends(added, "user").unionByName(ends(added, "item")).distinct()
+    region = front = checkpoint(able.join(touched, ["side", "id"], "left_semi"))
+    while not front.isEmpty():
+        by_user, by_item = among(pairs, front)
+        reached = ends(by_user, "item").unionByName(ends(by_item, "user")).distinct()
+        front = checkpoint(reached.join(able, ["side", "id"], "left_semi").join(region, ["side", "id"], "left_anti"))
+        region = checkpoint(region.unionByName(front))
+
+    # Rows between two users or items that can be in the core, at least one of them not settled.
+    while True:
+        members = settled.unionByName(region)
+        inside = among(among(pairs, members)[0], members)[1]
+        counts = [ends(rows, side) for side, rows in zip(("user", "item"), among(inside, region), strict=True)]
+        support = counts[0].unionByName(counts[1]).groupBy("side", "id").agg(F.count("*").alias("n"))
+        left = checkpoint(region.join(support.filter(F.col("n") >= k), ["side", "id"], "left_semi"))
+        if left.count() == region.count():
+            break
+        region = left
+    members = checkpoint(settled.unionByName(region))
+    return among(among(ratings, members)[0], members)[1].select(*ratings.columns)
+
+
+def core_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows of ``after`` that are new (``change`` 'added') or have another rating or time ('updated')."""
+    old = before.select("user_id", "item_id", F.struct("rating", "ts").alias("_old"))
+    change = F.when(F.col("_old").isNull(), "added").when(F.col("_old") != F.struct("rating", "ts"), "updated")
+    return (
+        after.join(old, ["user_id", "item_id"], "left")
+        .select("user_id", "item_id", "rating", "ts", change.alias("change"))
+        .filter(F.col("change").isNotNull())
+    )
+
+
 def kcore_rounds(
     ratings: DataFrame, k: int = MIN_SUPPORT, max_rounds: int | None = None
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratingsmith.operators import feed as feed_ops
+from ratingsmith.operators import kcore
 from ratingsmith.plans import inputs
 from ratingsmith.sources import files
 from ratingsmith.sources.feed_lines import parse_review_lines as parse_lines
@@ -53,6 +54,22 @@ def merge_feed_into_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.read_version(spark, table, version)
 
 
+def kcore_after_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ratings that a feed delivery adds to the stored 5-core or changes in it.
+
+    The new core is written as the next version of the stored one. It is
+    grown from the earlier core, not peeled anew.
+    """
+    table = f"{inputs.work_dir(spark, 'kcore_after_feed')}/core"
+    earlier = inputs.stored_deduplicated(spark, tables_dir)
+    files.write_new_version(kcore.k_core(earlier), table)
+    core = files.read_version(spark, table)
+    merged = merge_feed_into_ratings(spark, tables_dir)
+    added = merged.join(earlier, ["user_id", "item_id"], "left_anti")
+    version = files.write_new_version(kcore.extend_core(core, merged, added), table)
+    return kcore.core_changes(core, files.read_version(spark, table, version))
+
+
 def stream_rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running count of feed events per rating value."""
     return streaming.rating_histogram_stream(

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingsmith.functions.storage import checkpoint, new_work_dir
+from ratingsmith.functions.storage import new_work_dir, stored
 from ratingsmith.operators import catalog as catalog_ops
 from ratingsmith.operators import cleaning, indexing, sampling
 from ratingsmith.sources import tables
@@ -26,14 +26,23 @@ def deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_ratings(interactions(spark, tables_dir))
 
 
+def stored_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same rows, cleaned once for plans that read them several times."""
+    return stored(deduplicated(spark, tables_dir), "deduplicated")
+
+
 def ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Prepared ratings: deduplicated rows after the single-pass support filter."""
-    return cleaning.min_support(deduplicated(spark, tables_dir))
+    """Prepared ratings: deduplicated rows after the single-pass support filter.
+
+    The filter reads its input three times, for the rows and for both key
+    counts, so the raw table is cleaned and stored first.
+    """
+    return cleaning.min_support(stored_deduplicated(spark, tables_dir))
 
 
 def stored_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prepared ratings, materialised for plans that read them several times."""
-    return checkpoint(cleaning.min_support(checkpoint(deduplicated(spark, tables_dir))))
+    return stored(ratings(spark, tables_dir), "ratings")
 
 
 def split(spark: SparkSession, tables_dir: str) -> DataFrame:

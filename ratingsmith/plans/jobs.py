@@ -3,8 +3,9 @@
 Preparation reads raw reviews with a declared schema, profiles them, cleans
 them to one rating per pair, applies the support filter (single pass or the
 strict k-core), materialises the candidate rows, checks the quality gate on
-exactly those rows and writes them as Parquet only if every rule passes. A
-failed gate names every failed rule and leaves earlier output untouched.
+exactly those rows and writes them as a new version of the ratings table only
+if every rule passes. A failed gate names every failed rule. Whatever fails,
+the earlier version stays readable.
 
 Recommendation reads prepared ratings, indexes users and items, splits the
 rows reproducibly, tunes a non-negative ALS model over a grid on the held-out
@@ -20,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 
-from ratingsmith.functions.storage import checkpoint
+from ratingsmith.functions.storage import stored
 from ratingsmith.operators import catalog as catalog_ops
 from ratingsmith.operators import cleaning, factorization, indexing, kcore, profile, quality, recommend, sampling
 from ratingsmith.sources import files, tables
@@ -62,7 +63,9 @@ def prepare_ratings_job(
     the two minimum-support rules to the gate. With ``raise_on_failure`` a
     failed gate raises :class:`quality.QualityGateError`; otherwise the
     result reports the failed rules. Either way the ratings are written only
-    when the gate passes. With ``report_dir`` the raw-review profile, the
+    when the gate passes, as the newest version of the table at
+    ``output_path``; ``files.newest_path`` finds it, and the recommendation job
+    reads it. Older versions stay until their owner removes them. With ``report_dir`` the raw-review profile, the
     rating histogram and the gate report are written there as small Parquet
     tables whatever the gate decides, since they explain a failure.
     """
@@ -80,9 +83,8 @@ def prepare_ratings_job(
         candidate = kcore.k_core(cleaned, min_support, max_rounds)
     else:
         # The deduplicated table feeds the rows and both key counts. The filtered
-        # rows are stored too: the gate and the write see the same ones, and
-        # earlier output is replaced only once all that is left is to copy them.
-        candidate = checkpoint(cleaning.min_support(checkpoint(cleaned), min_support))
+        # rows are stored too: the gate and the write see the same ones.
+        candidate = stored(cleaning.min_support(stored(cleaned, "deduplicated"), min_support), "candidate")
     report = quality.quality_report(candidate, min_support if strict else None)
     if report_dir:
         files.write_parquet(report, f"{report_dir}/quality_report")
@@ -96,8 +98,7 @@ def prepare_ratings_job(
         rows, failed = err.report, err.failed
     written = None
     if not failed:
-        files.write_parquet(candidate, output_path)
-        written = output_path
+        written = f"{output_path}/version={files.write_new_version(candidate, output_path)}"
     return PreparationResult(candidate, summary, histogram, rows, failed, written)
 
 
@@ -129,13 +130,16 @@ def recommend_items_job(
 ) -> RecommendationResult:
     """Tune ALS on prepared ratings and write titled top-``n`` lists for sampled users.
 
+    ``ratings_path`` is a table written by :func:`prepare_ratings_job`, whose
+    newest version is read, or a plain Parquet folder.
+
     The sampled users that have factors (that is, occur in the training
     split) each get their ``n`` best training items by the chosen model.
     Items already rated may appear unless ``exclude_seen`` is set, which
     leaves out every item the user rated in training without shortening the
     lists. Without a catalogue, titles are null.
     """
-    ratings = spark.read.schema(RATINGS_SCHEMA).parquet(ratings_path)
+    ratings = spark.read.schema(RATINGS_SCHEMA).parquet(files.newest_path(spark, ratings_path))
     users = indexing.user_dictionary(ratings)
     items = indexing.item_dictionary(ratings)
     encoded = sampling.train_test_split(indexing.encode(ratings, users, items), seed)

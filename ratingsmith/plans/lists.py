@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ratingsmith.functions.storage import checkpoint
 from ratingsmith.operators import recommend, sampling
+from ratingsmith.operators import similar_items as similar
 from ratingsmith.plans import inputs
 from ratingsmith.plans.feed import merge_feed_into_ratings
 from ratingsmith.sources import files
@@ -80,6 +81,11 @@ def ranking_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recommend.ranking_quality({"model": model, "popular": popular}, relevant, LIST_LENGTH)
 
 
+def similar_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten items for every item, the most alike in who rated them and how."""
+    return similar.similar_items(inputs.ratings(spark, tables_dir), LIST_LENGTH)
+
+
 def refresh_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten new titled items for every known user after a feed delivery, written as a table.
 

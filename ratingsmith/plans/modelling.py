@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingsmith.functions.storage import checkpoint
-from ratingsmith.operators import factorization, fold_in, indexing, sampling
+from ratingsmith.functions.columns import dot
+from ratingsmith.functions.storage import checkpoint, stored
+from ratingsmith.operators import factorization, fold_in, indexing, model_choice, sampling
 from ratingsmith.plans import inputs
 from ratingsmith.plans.feed import merge_feed_into_ratings
 from ratingsmith.plans.jobs import prepare_ratings_job, recommend_items_job
@@ -136,6 +137,16 @@ def tuning_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "n_factors int, rmse double, is_best boolean")
 
 
+def model_choice_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much worse the other truncations are than the best one, with a 95% range for each."""
+    rows = inputs.test_rows(spark, tables_dir).filter(F.abs("rating") < float("inf"))
+    users = inputs.user_factors(spark, tables_dir).select("user_id", F.col("features").alias("_uf"))
+    items = inputs.item_factors(spark, tables_dir).select("item_id", F.col("features").alias("_if"))
+    scores = [dot("_uf", "_if", d).alias(f"p{d}") for d in TRUNCATIONS]
+    scored = stored(rows.join(users, "user_id").join(items, "item_id").select("rating", *scores), "scored")
+    return model_choice.choice_confidence(scored, {d: f"p{d}" for d in TRUNCATIONS})
+
+
 def tuning_results_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The tuning table written as one CSV file with a header, read back."""
     path = f"{inputs.work_dir(spark, 'tuning_results')}/tuning"

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratingsmith.operators import cleaning, kcore, quality
+from ratingsmith.operators import cleaning, history, kcore, quality
 from ratingsmith.plans import inputs
 from ratingsmith.functions.columns import INTERACTION_COLUMNS
 from ratingsmith.plans.jobs import prepare_ratings_job
@@ -111,6 +111,11 @@ def prepare_ratings_kcore(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _prepare(spark, tables_dir, strict=True, label="prepare_ratings_kcore")
 
 
+def ratings_with_past_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prepared ratings with the number and mean of earlier ratings by their user and of their item."""
+    return history.with_past_averages(inputs.stored_ratings(spark, tables_dir), complete_ratings(spark, tables_dir))
+
+
 def ratings_parquet_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prepared ratings written as Parquet (overwriting) and read back."""
     path = f"{inputs.work_dir(spark, 'ratings_parquet')}/ratings"

@@ -26,8 +26,7 @@ def star_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows, prepared rows and the share kept."""
-    raw = inputs.interactions(spark, tables_dir)
-    return profile.retention(raw, cleaning.min_support(cleaning.clean_ratings(raw)))
+    return profile.retention(inputs.interactions(spark, tables_dir), inputs.ratings(spark, tables_dir))
 
 
 def min_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,10 +40,14 @@ def degree_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reduction_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows left at each preparation stage with their share of the raw count."""
+    """Rows left at each preparation stage with their share of the raw count.
+
+    The raw table is deduplicated once; both support filters start from the
+    stored rows.
+    """
     raw = inputs.interactions(spark, tables_dir)
     complete = cleaning.complete_ratings(raw)
-    deduplicated = cleaning.latest_per_pair(complete)
+    deduplicated = inputs.stored_deduplicated(spark, tables_dir)
     single_pass = cleaning.min_support(deduplicated)
     core = kcore.k_core(deduplicated)
     return profile.stage_counts(

@@ -49,31 +49,36 @@ def _integer_field(v: Column) -> Column:
     return F.when(_json_type(v).isin(*_INTEGER_TYPES), F.variant_get(v, "$", "bigint"))
 
 
-def parsed_fields(line: str | Column = "line") -> Column:
-    """A struct ``(is_object, user_id, item_id, rating, ts)`` parsed from ``line``."""
-    text = F.col(line) if isinstance(line, str) else line
-    # The parser ignores what follows a value. A line is one value exactly when it can
-    # stand both as the only element of an array and as the value of a key.
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    keyed = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    alone = keyed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
-    obj = F.when(alone, F.try_variant_get(listed, "$[0]", FEED_LINE_SCHEMA))
-    return F.struct(
-        obj.isNotNull().alias("is_object"),
-        _string_field(obj["user_id"]).alias("user_id"),
-        _string_field(obj["parent_asin"]).alias("item_id"),
-        _number_field(obj["rating"]).alias("rating"),
-        _integer_field(obj["timestamp"]).alias("ts"),
-    )
+def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """``rows`` with ``value`` as column ``name``.
+
+    A plain column would be copied into every expression that uses it and
+    computed there again. What a generator makes is never copied.
+    """
+    return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
 def with_parsed_line(feed: DataFrame, line: str = "line") -> DataFrame:
-    """Adds ``user_id, item_id, rating, ts`` and ``is_object`` parsed from ``line``."""
-    return (
-        feed.withColumn("_parsed", parsed_fields(line))
-        .select("*", "_parsed.*")
-        .drop("_parsed")
+    """Adds ``is_object, user_id, item_id, rating`` and ``ts`` parsed from ``line``.
+
+    The parser ignores what follows a value. A line is one value exactly when
+    it can stand both as the only element of an array and as the value of a key.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(line), F.lit("]")))
+    keyed = F.try_parse_json(F.concat(F.lit('{"v":'), F.col(line), F.lit("}")))
+    parsed = _computed_once(feed, "_parsed", F.struct(listed.alias("listed"), keyed.isNotNull().alias("valid")))
+    listed = F.col("_parsed.listed")
+    alone = F.col("_parsed.valid") & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    obj = F.when(alone, F.try_variant_get(listed, "$[0]", FEED_LINE_SCHEMA))
+    fields = _computed_once(parsed, "_object", obj).select(
+        *feed.columns,
+        F.col("_object").isNotNull().alias("is_object"),
+        _string_field(F.col("_object.user_id")).alias("user_id"),
+        _string_field(F.col("_object.parent_asin")).alias("item_id"),
+        _number_field(F.col("_object.rating")).alias("rating"),
+        _integer_field(F.col("_object.timestamp")).alias("ts"),
     )
+    return fields
 
 
 def rejection_reason(lo: float = RATING_MIN, hi: float = RATING_MAX) -> Column:

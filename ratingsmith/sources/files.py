@@ -61,16 +61,25 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
 
 
+# Folder of the marker files, which readers of the whole table folder pass over.
+_COMPLETE = "_complete"
+
+
 def write_new_version(df: DataFrame, table: str) -> int:
     """Write ``df`` as the next version of a versioned Parquet table; returns its number.
 
     Versions live in ``<table>/version=<n>`` folders, so readers of an older
     version are never disturbed and writing the same content again only adds
-    a newer, equal version.
+    a newer, equal version. A version counts once a marker file for it has
+    been written, after all its rows: if the write fails at any moment, the
+    earlier version stays the newest, and the next write replaces what the
+    failed one left.
     """
-    latest = latest_version(df.sparkSession, table)
+    spark = df.sparkSession
+    latest = latest_version(spark, table)
     version = 0 if latest is None else latest + 1
     df.write.mode("overwrite").parquet(f"{table}/version={version}")
+    spark.range(1).coalesce(1).write.mode("overwrite").parquet(f"{table}/{_COMPLETE}/version={version}")
     return version
 
 
@@ -79,7 +88,7 @@ def versions(spark: SparkSession, table: str) -> list[int]:
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     number = F.regexp_extract("path", r"/version=(\d+)/[^/]*$", 1).try_cast("int")
     try:
-        found = listing.load(table).select(number.alias("n")).dropna().distinct().collect()
+        found = listing.load(f"{table}/{_COMPLETE}").select(number.alias("n")).dropna().distinct().collect()
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -97,3 +106,9 @@ def read_version(spark: SparkSession, table: str, version: int | None = None) ->
     if version is None:
         version = latest_version(spark, table)
     return spark.read.parquet(f"{table}/version={version}")
+
+
+def newest_path(spark: SparkSession, table: str) -> str:
+    """The folder of the newest complete version, or ``table`` itself if it has no versions."""
+    version = latest_version(spark, table)
+    return table if version is None else f"{table}/version={version}"
