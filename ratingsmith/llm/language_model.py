@@ -8,13 +8,14 @@ n-gram of every text counts, so the models grow with the corpus.
 
 No task holds a whole model. Texts are dealt out in slices. A slice sends each
 of its n-grams once, with its counts, to the bucket of that n-gram's number,
-and the bucket answers with the counts over the corpus. The texts of a slice
-are then scored from the answers.
+and the bucket answers with the counts over the corpus for those that other
+slices have too. The texts of a slice are then scored from the answers.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from struct import pack, unpack_from
 
 import numpy as np
 import pyarrow as pa
@@ -173,6 +174,24 @@ def _unsqueeze(blob: bytes, columns: int) -> np.ndarray:
     return np.stack([np.ascontiguousarray(np.frombuffer(x, dtype=np.uint8).reshape(8, -1).T).view("<u8")[:, 0] for x in planes])
 
 
+def _pack_totals(own: np.ndarray, totals: np.ndarray) -> bytes:
+    """What a slice must be told about its n-grams: which ones others have too, and the totals of these.
+
+    ``own`` and ``totals`` have a row for counts in chosen texts and one for
+    counts in all. An n-gram that no other slice has needs no answer but a bit.
+    """
+    shared = (own != totals).any(axis=0)
+    bits = _squeeze(np.packbits(shared))
+    return pack("<II", len(shared), len(bits)) + bits + _squeeze(*totals[:, shared])
+
+
+def _unpack_totals(blob: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Which n-grams are shared, and the totals of those."""
+    count, size = unpack_from("<II", blob)
+    bits = _unsqueeze(blob[8 : 8 + size], 1)[0].astype(np.uint8)
+    return np.unpackbits(bits, count=count).astype(bool), _unsqueeze(blob[8 + size :], 2).astype(np.int64)
+
+
 def _slices(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text, chosen) in slices: compressed texts, each one's id, mark and bytes, and the places in all."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -213,7 +232,7 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def _corpus_counts(slices: DataFrame) -> DataFrame:
-    """``slice, bucket, blob``: how often each n-gram of a slice occurs in chosen texts and in all.
+    """``slice, bucket, blob``: how often each n-gram of a slice occurs in chosen texts and in all (see :func:`_pack_totals`).
 
     The n-grams of a slice stand in the order of their numbers, from bucket to bucket.
     """
@@ -247,7 +266,7 @@ def _corpus_counts(slices: DataFrame) -> DataFrame:
         for k in (0, 1):
             sums[k, order] = np.add.reduceat(np.concatenate([part[k + 1] for part in parts])[order], heads)[same]
         ends = np.cumsum([part.shape[1] for part in parts]).tolist()
-        blobs = [_squeeze(sums[0][a:b], sums[1][a:b]) for a, b in zip([0, *ends], ends)]
+        blobs = [_pack_totals(part[1:], sums[:, a:b]) for part, a, b in zip(parts, [0, *ends], ends, strict=False)]
         columns = [pa.array([row[x].as_py() for row in held], kind) for x, kind in (("slice", pa.int64()), ("bucket", pa.int32()))]
         return pa.RecordBatch.from_arrays([*columns, pa.array(blobs, pa.binary())], ["slice", "bucket", "blob"])
 
@@ -266,11 +285,14 @@ def _corpus_counts(slices: DataFrame) -> DataFrame:
     return counted.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(answer, kind)
 
 
-def _score_slice(row: dict, totals: np.ndarray, sizes: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
+def _score_slice(
+    row: dict, shared: np.ndarray, totals: np.ndarray, sizes: tuple[int, int]
+) -> tuple[np.ndarray, np.ndarray]:
     """Tokens of each text of a slice, and the mean difference of their losses.
 
-    ``totals`` has the counts of the slice's distinct n-grams over chosen texts
-    and over all, ``sizes`` the number of places in these.
+    ``shared`` marks the slice's distinct n-grams that others have too, and
+    ``totals`` has the counts of these over chosen texts and over all. Those of
+    the others are the slice's own. ``sizes`` has the number of places in these texts.
     """
     tokens, counts, chosen = _tokens_of(row)
     grams, before, text = grams_in(tokens, counts)
@@ -279,8 +301,10 @@ def _score_slice(row: dict, totals: np.ndarray, sizes: tuple[int, int]) -> tuple
     gram = np.cumsum(_changes(found)) - 1
     runs = np.flatnonzero(_changes(found, text[order % len(text)]))  # the places of one n-gram in one text
     times = np.diff(np.append(runs, len(order)))
+    counted = np.stack([np.bincount(gram[chosen[text[order % len(text)]]], minlength=len(shared)), np.bincount(gram, minlength=len(shared))])
+    counted[:, shared] = totals
     among, every, own = (np.empty(grams.shape, dtype=np.int64) for _ in range(3))
-    for column, values in ((among, totals[0][gram]), (every, totals[1][gram]), (own, np.repeat(times, times))):
+    for column, values in ((among, counted[0][gram]), (every, counted[1][gram]), (own, np.repeat(times, times))):
         column.reshape(-1)[order] = values
     at = token_places(counts)
     base = every[0, at] / sizes[1]
@@ -313,8 +337,8 @@ def score_likeness(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     sizes = tuple(x or 0 for x in slices.agg(F.sum("among"), F.sum("every")).first())
 
     def finish(row: dict, blobs: list[bytes]) -> pa.RecordBatch:
-        totals = np.concatenate([_unsqueeze(x, 2) for x in blobs], axis=1).astype(np.int64)
-        counts, scores = _score_slice(row, totals, sizes)
+        shared, totals = zip(*map(_unpack_totals, blobs))
+        counts, scores = _score_slice(row, np.concatenate(shared), np.concatenate(totals, axis=1), sizes)
         return pa.RecordBatch.from_arrays([row["ids"].values, pa.array(counts), pa.array(scores)], ["doc_id", "n_tokens", "score"])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
