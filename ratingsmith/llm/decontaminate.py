@@ -16,10 +16,20 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ratingsmith.functions.storage import new_work_dir
+from ratingsmith.functions.storage import new_work_dir, stored
 from ratingsmith.llm.phrase_index import PhraseIndex
-from ratingsmith.llm.text import LETTER_WORDS, bounded_slices, join_texts, ranges, word_bounds, word_hashes
+from ratingsmith.llm.text import (
+    LETTER_WORDS,
+    bounded_slices,
+    join_texts,
+    ranges,
+    row_and,
+    struct_of,
+    word_bounds,
+    word_hashes,
+)
 
 WINDOW_WORDS = 10
 PASS_BYTES = 16 << 20
@@ -120,8 +130,8 @@ def _search_pass(docs: DataFrame, text_col: str, windows: Broadcast) -> DataFram
             ]
             yield pa.RecordBatch.from_arrays([*rows.columns, *columns], [*rows.schema.names, "n_words", "hit", "items"])
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(search, f"{fields}, n_words long, hit array<int>, items array<string>")
+    found = StructType.fromDDL("n_words long, hit array<int>, items array<string>")
+    return docs.mapInArrow(search, StructType([*docs.schema.fields, *found.fields]))
 
 
 def find_benchmark(
@@ -134,13 +144,13 @@ def find_benchmark(
     Words are runs of digits, letters and non-ASCII characters; A-Z count as
     a-z. A null text has no words. Items with a null id hit words but are not
     listed. The benchmark is broadcast ``pass_bytes`` at a time: a larger one
-    takes several passes over the texts.
+    takes several passes over the texts, one after another.
     """
     spark = docs.sparkSession
     item = benchmark.select("item_id", "text")
     total = item.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = total // pass_bytes + 1
-    rows = docs.select(F.struct(*keep).alias("row"), F.col(text_col).alias("searched"))
+    rows = docs.select(struct_of(keep).alias("row"), F.col(text_col).alias("searched"))
     if passes > 1:
         staged = new_work_dir(spark, "documents")
         rows.withColumn("place", F.monotonically_increasing_id()).write.parquet(staged)
@@ -149,9 +159,14 @@ def find_benchmark(
     for number in range(passes):
         part = item.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
         windows = benchmark_windows([tuple(x) for x in part.collect()])  # about pass_bytes
-        found.append(_search_pass(rows, "searched", spark.sparkContext.broadcast(windows)).drop("searched"))
-    if passes == 1:
-        return found[0]
+        shared = spark.sparkContext.broadcast(windows)
+        hits = _search_pass(rows, "searched", shared).drop("searched")
+        if passes == 1:
+            return hits
+        if number:
+            hits = hits.select("place", "hit", "items")
+        found.append(stored(hits, "benchmark-hits"))
+        shared.destroy()
     merged = found[0]
     for other in found[1:]:
         more = other.select("place", F.col("hit").alias("more_hit"), F.col("items").alias("more_items"))
@@ -194,7 +209,7 @@ def remove_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "tex
 
     found = find_benchmark(docs, benchmark, docs.columns, text_col)
     texts = found.select("row", F.col("row").getField(text_col).alias("text"), "hit")
-    cleaned = texts.mapInArrow(cut, f"row {texts.schema['row'].dataType.simpleString()}, kept string")
+    cleaned = texts.mapInArrow(cut, row_and(texts, "kept string"))
     return cleaned.select(
         *[F.col("kept").alias(c) if c == text_col else F.col("row").getField(c).alias(c) for c in docs.columns]
     )

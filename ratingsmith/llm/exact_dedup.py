@@ -236,11 +236,11 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
             id_type = rows.schema.field("smallest").type
             columns = (rows.column(name).to_pylist() for name in ("row", "smallest", "copies"))
             for text, row, smallest, copies in zip(texts, *columns, strict=True):
-                trie.insert(text, _Owner((smallest is None, smallest or 0, row), copies, [row]))
+                trie.insert(text, _Owner((smallest is None, () if smallest is None else (smallest,), row), copies, [row]))
         found: list[tuple] = []
         for owner in trie.owners():
             absent, smallest, first = owner.smallest
-            found += [(row, None if absent else smallest, owner.copies, first) for row in owner.rows]
+            found += [(row, None if absent else smallest[0], owner.copies, first) for row in owner.rows]
             if len(found) >= 10_000:
                 yield _owner_rows(found, id_type)
                 found = []

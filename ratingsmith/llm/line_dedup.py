@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ratingsmith.functions.storage import checkpoint, new_work_dir
 from ratingsmith.llm.ordering import running_total
-from ratingsmith.llm.text import bounded_slices
+from ratingsmith.llm.text import bounded_slices, row_and
 
 MIN_CHARS = 30
 
@@ -161,8 +161,7 @@ def _rebuild(found: DataFrame) -> DataFrame:
             columns = [rows.column(0), pa.array(kept, pa.string()), pa.array(lines, pa.int64()), pa.array(gone, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["doc", "kept", "n_lines", "n_removed"])
 
-    kind = found.schema["doc"].dataType.simpleString()
-    return found.mapInArrow(rebuild, f"doc {kind}, kept string, n_lines long, n_removed long")
+    return found.mapInArrow(rebuild, row_and(found, "kept string, n_lines long, n_removed long", "doc"))
 
 
 def remove_repeated_lines(

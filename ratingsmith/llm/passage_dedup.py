@@ -26,6 +26,8 @@ from ratingsmith.llm.text import (
     join_texts,
     mix,
     ranges,
+    row_and,
+    struct_of,
     word_bounds,
     word_hashes,
 )
@@ -212,7 +214,7 @@ def remove_repeated_passages(
     text shorter than a window keeps all.
     """
     texts = docs.select(
-        F.struct(*keep).alias("row"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"), F.col(text_col).alias("text")
+        struct_of(keep).alias("row"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"), F.col(text_col).alias("text")
     )
     stretches = repeated_stretches(texts, length).groupBy("id", "version").agg(
         F.collect_set(F.struct("first", "last")).alias("stretches")
@@ -235,8 +237,7 @@ def remove_repeated_passages(
 
     same = texts["id"].eqNullSafe(stretches["id"]) & (texts["version"] == stretches["version"])
     found = texts.join(stretches, same, "left").select("row", "text", "stretches")
-    kind = found.schema["row"].dataType.simpleString()
-    return found.mapInArrow(cut, f"row {kind}, n_words long, n_removed long, kept string")
+    return found.mapInArrow(cut, row_and(found, "n_words long, n_removed long, kept string"))
 
 
 def describe_repeated_passages(docs: DataFrame) -> DataFrame:

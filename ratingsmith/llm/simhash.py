@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ratingsmith.functions.storage import checkpoint, new_work_dir
 from ratingsmith.llm.components import connected_components
-from ratingsmith.llm.text import bounded_slices, mix
+from ratingsmith.llm.text import bounded_slices, mix, row_and, struct_of
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -130,14 +130,17 @@ def fingerprints_of(docs: DataFrame, keep: list[str], text_col: str = "text", wo
             values = np.array([fingerprint(t, words) for t in texts], dtype=np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(values)], ["row", "fingerprint"])
 
-    rows = docs.select(F.struct(*keep).alias("row"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(hashed, f"row {rows.schema['row'].dataType.simpleString()}, fingerprint long")
+    rows = docs.select(struct_of(keep).alias("row"), F.col(text_col).alias("text"))
+    return rows.mapInArrow(hashed, row_and(rows, "fingerprint long"))
 
 
 def _group(
     docs: DataFrame, keep: list[str], id_col: str, text_col: str, words: int, max_bits: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Every row with its ``place`` (unique) and ``fingerprint``, and the ``component_id`` of each fingerprint."""
+    """Every row with its ``place`` (unique) and ``fingerprint``, and each fingerprint's ``root`` and ``component_id``.
+
+    Groups are told apart by their root: two may have the same smallest id.
+    """
     staged = new_work_dir(docs.sparkSession, "fingerprints")
     hashed = fingerprints_of(docs, keep, text_col, words).withColumn("place", F.monotonically_increasing_id())
     hashed.write.option("compression", "zstd").parquet(staged)
@@ -148,7 +151,7 @@ def _group(
         owners.join(roots, "fingerprint", "left").select("fingerprint", F.coalesce("root", "fingerprint").alias("root"), "least")
     )
     least = checkpoint(grouped.groupBy("root").agg(F.min("least").alias("component_id")))
-    return rows, checkpoint(grouped.join(least, "root").select("fingerprint", "component_id"))
+    return rows, checkpoint(grouped.join(least, "root").select("fingerprint", "root", "component_id"))
 
 
 def near_duplicates(
@@ -177,10 +180,14 @@ def drop_near_duplicates(
     words: int = SHINGLE_WORDS,
     max_bits: int = MAX_BITS,
 ) -> DataFrame:
-    """The rows of ``docs`` with the smallest id of each group of near duplicates, one for each group."""
+    """One row of ``docs`` for each group of near duplicates: the one with the smallest id.
+
+    Null ids come last, and of rows with one id any may stay. Documents that
+    share an id, or have none, are no copies for that: each group keeps a row.
+    """
     rows, groups = _group(docs, docs.columns, id_col, text_col, words, max_bits)
     ids = rows.select("place", "fingerprint", F.col("row").getField(id_col).alias("id")).join(groups, "fingerprint")
-    roots = ids.filter(F.col("id").eqNullSafe(F.col("component_id"))).groupBy("component_id").agg(F.min("place").alias("place"))
+    roots = ids.groupBy("root").agg(F.min(F.struct(F.col("id").isNull(), "id", "place"))["place"].alias("place"))
     kept = rows.join(roots.select("place"), "place", "left_semi")
     return kept.select(*[F.col("row").getField(c).alias(c) for c in docs.columns])
 

@@ -33,10 +33,11 @@ from ratingsmith.llm.text import bounded_slices, join_texts, lower_ascii, ranges
 MIN_DOCUMENTS = 3
 MAX_VOCABULARY = (1 << 31) - 1
 #: About how many distinct terms are fitted at once.
-TERMS_AT_ONCE = 2_000_000
+TERMS_AT_ONCE = 3_000_000
 TOP_TERMS = 200
 SCALE = 1_000_000_000
 PAIRS_AT_ONCE = 1 << 20
+SLICE_BYTES = 2 << 20
 
 #: True for ASCII letters and every byte of a non-ASCII character.
 _LETTERS = np.zeros(256, dtype=bool)
@@ -58,10 +59,14 @@ def _estimated_terms(docs: DataFrame) -> int:
 
 
 def _terms_by_part(docs: DataFrame, parts: int) -> DataFrame:
-    """``lang, source, part, terms``: the terms of every text, those of each part in a row of their own."""
+    """``source, part, terms``: the terms of every text, those of each part in a row of their own.
+
+    A term carries its language, so that one fit gives every language a
+    vocabulary of its own. A line feed, which no term has, stands between them.
+    """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in bounded_slices(batches, "text"):
+        for rows, texts in bounded_slices(batches, "text", SLICE_BYTES):
             data, begins = join_texts(texts)
             starts, ends = word_bounds(data, _LETTERS)
             text = np.searchsorted(begins, starts, side="right") - 1
@@ -69,48 +74,63 @@ def _terms_by_part(docs: DataFrame, parts: int) -> DataFrame:
             if parts > 1:
                 part = (word_hashes(data, starts, _LETTERS, lower=True) % np.uint64(parts)).astype(np.int64)
             group = text * parts + part
-            order = np.argsort(group, kind="stable")
-            group, lengths = group[order], (ends - starts)[order]
-            letters = lower_ascii(data)[ranges(starts[order], lengths)]
-            offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+            order = np.argsort(group, kind="stable") if parts > 1 else np.arange(len(group))
+            text, group = text[order], group[order]
+            # Each term is its language's name and line feed, then its own letters.
+            names = rows.column(0).dictionary_encode()
+            tags, tag_begins = join_texts([x.encode() for x in names.dictionary.to_pylist()])
+            tag_lengths = np.diff(np.append(tag_begins, len(tags)))
+            tag = names.indices.to_numpy()[text]
+            pieces = np.stack([tag_begins[tag], starts[order] + len(tags)], axis=1).reshape(-1)
+            lengths = np.stack([tag_lengths[tag], (ends - starts)[order]], axis=1)
+            letters = np.concatenate([tags, lower_ascii(data)])[ranges(pieces, lengths.reshape(-1))]
+            offsets = np.concatenate([[0], np.cumsum(lengths.sum(axis=1))]).astype(np.int32)
             terms = pa.StringArray.from_buffers(len(order), pa.py_buffer(offsets), pa.py_buffer(letters))
             heads = np.flatnonzero(np.diff(group, prepend=-1))
             lists = pa.ListArray.from_arrays(pa.array(np.append(heads, len(group)).astype(np.int32)), terms)
-            at = pa.array(group[heads] // parts)
-            columns = [rows.column(0).take(at), rows.column(1).take(at), pa.array(group[heads] % parts), lists]
-            yield pa.RecordBatch.from_arrays(columns, ["lang", "source", "part", "terms"])
+            columns = [rows.column(1).take(pa.array(group[heads] // parts)), pa.array(group[heads] % parts), lists]
+            yield pa.RecordBatch.from_arrays(columns, ["source", "part", "terms"])
 
-    return docs.select("lang", "source", "text").mapInArrow(
-        split, "lang string, source string, part long, terms array<string>"
-    )
+    return docs.select("lang", "source", "text").mapInArrow(split, "source string, part long, terms array<string>")
 
 
-def _count_part(terms: DataFrame, min_documents: int) -> DataFrame:
-    """``lang, source, term, n``: occurrences of the vocabulary's terms in each source of their language.
+def _sum_vectors(vectors: DataFrame) -> DataFrame:
+    """``source, index, n``: the sum of each source's sparse vectors."""
 
-    Terms carry their language, so one fit gives every language a vocabulary
-    of its own. A line feed, which no term has, stands between the two.
-    """
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = batch.column(0).dictionary_encode()
+            found = batch.column(1)
+            sizes = np.diff(found.offsets.to_numpy())
+            index, n = found.values.to_numpy(), batch.column(2).values.to_numpy().astype(np.int64)
+            keys = (np.repeat(names.indices.to_numpy().astype(np.int64), sizes) << 32) | index
+            order = np.argsort(keys)
+            keys = keys[order]
+            heads = np.flatnonzero(np.diff(keys, prepend=-1))
+            sums = np.add.reduceat(n[order], heads) if len(heads) else n
+            columns = [names.dictionary.take(pa.array(keys[heads] >> 32)), pa.array(keys[heads] & 0xFFFFFFFF), pa.array(sums)]
+            yield pa.RecordBatch.from_arrays(columns, ["source", "index", "n"])
+
+    vector = F.unwrap_udt("vector")
+    summed = vectors.select("source", vector["indices"].alias("index"), vector["values"].alias("n")).mapInArrow(add, "source string, index long, n long")
+    return summed.groupBy("source", "index").agg(F.sum("n").alias("n"))
+
+
+def _count_part(terms: DataFrame, min_documents: int) -> DataFrame:
+    """``lang, source, term, n``: occurrences of the vocabulary's terms in each source of their language."""
     spark = terms.sparkSession
-    tagged = terms.select("source", F.transform("terms", lambda t: F.concat("lang", F.lit("\n"), t)).alias("terms"))
-    fit = CountVectorizer(inputCol="terms", outputCol="vector", minDF=min_documents, vocabSize=MAX_VOCABULARY).fit(tagged)
+    fit = CountVectorizer(inputCol="terms", outputCol="vector", minDF=min_documents, vocabSize=MAX_VOCABULARY).fit(terms)
     path = new_work_dir(spark, "vocabulary")
     fit.save(path)
-    vocabulary = spark.read.parquet(f"{path}/data").select(F.posexplode("vocabulary").alias("index", "tagged"))
-    vector = F.unwrap_udt("vector")
-    counts = (
-        fit.transform(tagged)
-        .select("source", F.explode(F.arrays_zip(vector["indices"].alias("index"), vector["values"].alias("n"))).alias("x"))
-        .groupBy("source", F.col("x.index").alias("index"))
-        .agg(F.sum("x.n").cast("long").alias("n"))
-    )
-    return counts.join(vocabulary, "index").select(
-        F.regexp_extract("tagged", r"(?s)^(.*)\n", 1).alias("lang"), "source", F.substring_index("tagged", "\n", -1).alias("term"), "n"
-    )
+    tagged = spark.read.parquet(f"{path}/data").select(F.posexplode("vocabulary").alias("index", "tagged"))
+    term = F.substring_index("tagged", "\n", -1)
+    lang = F.expr("left(tagged, length(tagged) - length(term) - 1)")
+    vocabulary = tagged.withColumn("term", term).select("index", lang.alias("lang"), "term")
+    return _sum_vectors(fit.transform(terms)).join(vocabulary, "index").select("lang", "source", "term", "n")
 
 
 def term_counts(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, terms_at_once: int = TERMS_AT_ONCE) -> DataFrame:
-    """``lang, source, term, n`` for the terms that ``min_documents`` or more documents of their language have.
+    """``lang, source, term, n``, stored, for the terms that ``min_documents`` or more documents of their language have.
 
     A term is a run of ASCII letters, A-Z in lower case, and non-ASCII
     characters. Null languages, sources and texts count as empty ones.
@@ -120,7 +140,7 @@ def term_counts(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, terms_at_on
     staged = new_work_dir(spark, "terms")
     _terms_by_part(docs, parts).write.partitionBy("part").option("compression", "zstd").parquet(staged)
     counted = []
-    terms = spark.read.schema("lang string, source string, terms array<string>, part long").parquet(staged)
+    terms = spark.read.schema("source string, terms array<string>, part long").parquet(staged)
     for part in range(parts):
         counted.append(checkpoint(_count_part(terms.filter(F.col("part") == part), min_documents)))
     return reduce(DataFrame.unionByName, counted)
@@ -182,7 +202,7 @@ def source_divergence(docs: DataFrame, top_terms: int = TOP_TERMS, **options) ->
     empty strings, and sources without any term take part.
     """
     docs = docs.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    counts = checkpoint(term_counts(docs, **options))
+    counts = term_counts(docs, **options)
     languages = counts.groupBy("lang").agg(F.count_distinct("term").alias("v"), F.sum("n").alias("lang_n"))
     sources = docs.select("lang", "source").distinct().join(counts.groupBy("lang", "source").agg(F.sum("n").alias("n")), ["lang", "source"], "left")
     totals = sources.join(languages, "lang", "left").select(

@@ -56,9 +56,9 @@ def struct_of(columns: list[str]) -> Column:
     return F.struct(*["`" + c.replace("`", "``") + "`" for c in columns])
 
 
-def row_and(rows: DataFrame, added: str) -> StructType:
-    """The type of ``rows``' column ``row`` followed by the ``added`` columns (DDL)."""
-    return StructType([rows.schema["row"], *StructType.fromDDL(added).fields])
+def row_and(rows: DataFrame, added: str, name: str = "row") -> StructType:
+    """The type of ``rows``' column ``name`` followed by the ``added`` columns (DDL)."""
+    return StructType([rows.schema[name], *StructType.fromDDL(added).fields])
 
 
 def word_bounds(data: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -16,9 +16,11 @@ from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +35,12 @@ from ratingsmith.llm.token_files import PieceTokenizer, byte_level_tokens
 
 CHUNK_BYTES = 1 << 16
 FRAGMENTS_PER_JOIN = 8
-CACHED_CHARS = 5 << 20
+SLICE_BYTES = 1 << 20
+CACHED_CHARS = 1 << 20
 
 _SPACE_MARK = "▁"
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
+_WIDE_GAP = re.compile(r"\s ")
 _SPACE_AHEAD = re.compile(r"(?<=\S) ")
 
 
@@ -48,17 +52,14 @@ class Spellings:
         self._starts = np.cumsum(self.lengths) - self.lengths
         self._data = np.frombuffer(b"".join(words), dtype=np.uint8)
 
-    def join(self, numbers: np.ndarray, block: int = 1 << 20) -> bytes:
+    def join(self, numbers: np.ndarray, block: int = 1 << 16) -> bytes:
         """The words with these numbers, one after another."""
         parts = (numbers[k : k + block] for k in range(0, len(numbers), block))
         return b"".join([self._data[ranges(self._starts[x], self.lengths[x])].tobytes() for x in parts])
 
 
 class PieceModel:
-    """A sentencepiece BPE model that encodes each distinct word of texts with single spaces once.
-
-    No piece has a space after another character, so words never share one.
-    """
+    """A sentencepiece BPE model and the bytes of its pieces."""
 
     def __init__(self, path: str):
         from sentencepiece import SentencePieceProcessor
@@ -66,32 +67,19 @@ class PieceModel:
         self._model = SentencePieceProcessor(model_file=path)
         pieces = [self._model.id_to_piece(k) for k in range(self._model.get_piece_size())]
         raw = [_BYTE.fullmatch(x) for x in pieces]
-        self.spelled = Spellings(
-            [bytes([int(b[1], 16)]) if b else x.replace(_SPACE_MARK, " ").encode() for x, b in zip(pieces, raw, strict=True)]
-        )
-        whole = [x.replace(_SPACE_MARK, " ") for x, b in zip(pieces, raw, strict=True) if not b]
-        self._joined = {x[k : k + 2] for x in whole for k in range(len(x) - 1)}
-        self._words_apart = not any(pair[1] == " " != pair[0] for pair in self._joined)
-        self._known: dict[str, bytes] = {}
-        self._chars = 0
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids, with a space before the text, as little-endian unsigned 32-bit integers."""
-        parts = [t.split(" ") if self._words_apart and "  " not in f" {t} " else [t] for t in texts]
-        new = list(set().union(*parts).difference(self._known)) if parts else []
-        self._known.update(zip(new, (np.array(x, dtype="<u4").tobytes() for x in self._model.encode(new, num_threads=1))))
-        found = [b"".join(map(self._known.__getitem__, x)) for x in parts]
-        size = sum(map(len, new))
-        if self._chars + size > CACHED_CHARS:
-            for word in new:
-                del self._known[word]
-        else:
-            self._chars += size
-        return found
-
-    def encode_inside(self, text: str) -> bytes:
-        """The ids of a later part of a text, which has no space put before it."""
-        return np.array(self._model.encode("\n" + text)[2:], dtype="<u4").tobytes()
+        whole = [x.replace(_SPACE_MARK, " ") for x in pieces]
+        self.spelled = Spellings([bytes([int(b[1], 16)]) if b else x.encode() for x, b in zip(whole, raw, strict=True)])
+        self._joined = {x[k : k + 2] for x, b in zip(whole, raw, strict=True) if not b for k in range(len(x) - 1)}
+
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of a text that starts with a space."""
+        if text == " ":  # the model puts no space before an empty text
+            return self.encode_inside(text)
+        return np.array(self._model.encode(text[1:]), dtype=np.int64)
+
+    def encode_inside(self, text: str) -> np.ndarray:
+        """The ids of a later part of a text, which need not start with a space."""
+        return np.array(self._model.encode("\n" + text)[2:], dtype=np.int64)
 
     def cut_after(self, text: str, place: int) -> int:
         """The first place from ``place`` on that no piece can cross: no piece has the two characters around it."""
@@ -104,7 +92,7 @@ class TokenizerPair:
     """The two tokenizers and the bytes that each of their tokens stands for."""
 
     def __init__(self, first_path: str, second_path: str):
-        self.first = PieceTokenizer(first_path)
+        self.first = PieceTokenizer(first_path, CACHED_CHARS)
         self.second = PieceModel(second_path)
         self.spelled = (Spellings(byte_level_tokens(first_path)), self.second.spelled)
         size = max(len(x.lengths) for x in self.spelled)
@@ -112,6 +100,32 @@ class TokenizerPair:
         self.written = Spellings([f"{k}{end}".encode() for end in ",|;" for k in range(size)])
         self.size = size
 
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Both tokenizers' ids of a text that starts with a space."""
+        return np.frombuffer(self.first.encode([text])[0], dtype="<u4").astype(np.int64), self.second.encode(text)
+
+    def encode_words(self, words: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """The ids of all ``words``, which start with a space, and how many each has (none if its bytes are not kept).
+
+        The words are encoded as one text. If that gives back their bytes, and
+        no token runs from one to the next, the ids are those of each word by
+        itself. Otherwise both halves are tried apart.
+        """
+        ids = self.encode("".join(words))
+        raw = [w.encode() for w in words]
+        borders = np.cumsum([len(x) for x in raw])
+        ends = [np.cumsum(x.lengths[i]) for x, i in zip(self.spelled, ids, strict=True)]
+        last = [np.searchsorted(e, borders) for e in ends]
+        if all(
+            len(e) and e[-1] == borders[-1] and (e[k] == borders).all() and x.join(i) == b"".join(raw)
+            for x, i, e, k in zip(self.spelled, ids, ends, last, strict=True)
+        ):
+            return list(ids), [np.diff(k + 1, prepend=0) for k in last]
+        if len(words) == 1:
+            return [np.zeros(0, dtype=np.int64)] * 2, [np.zeros(1, dtype=np.int64)] * 2
+        halves = self.encode_words(words[: len(words) // 2]), self.encode_words(words[len(words) // 2 :])
+        return tuple([np.concatenate(x) for x in zip(*both, strict=True)] for both in zip(*halves, strict=True))
+
 
 @lru_cache(maxsize=2)
 def _pair(first_path: str, second_path: str) -> TokenizerPair:
@@ -185,45 +199,65 @@ def _links(ids: tuple[np.ndarray, np.ndarray], lengths: tuple[np.ndarray, np.nda
     return (ids[0] << 32) | ids[1][over], (ids[0][under] << 32) | ids[1][alone], alone
 
 
+def words_of(text: str) -> list[str]:
+    """``text``, after a space, cut at every space that follows another character than white space."""
+    if _WIDE_GAP.search(f" {text}"):
+        places = [0, *(x.start() for x in _SPACE_AHEAD.finditer(f" {text}")), len(text) + 1]
+        return [f" {text}"[a:b] for a, b in zip(places, places[1:])]
+    return [f" {x}" for x in text.split(" ")]
+
+
 _SLICE = (
-    "n_first array<long>, n_second array<long>, n_groups array<long>, first binary, second binary,"
-    " first_sizes binary, second_sizes binary, pairs array<long>, times array<long>"
+    "n_words array<long>, sequence binary, words binary, first binary, second binary, groups binary,"
+    " pairs array<long>, times array<long>"
 )
 
 
-def _slice_arrays(rows: pa.Array, counts: list[np.ndarray], fragment: Fragment, lengths: tuple[np.ndarray, np.ndarray]) -> list[pa.Array]:
-    """One row: the ``rows`` of whole texts with the counts and tokens of each, and the distinct linked pairs."""
-    own, other, _ = _links(fragment.ids, lengths)
-    pairs, times = np.unique(np.concatenate([own, other]), return_counts=True)
-    blobs = [_squeeze(x) for x in [*fragment.ids, *np.diff(fragment.cuts, prepend=0)]]
-    lists = [pa.array([x], pa.list_(pa.int64())) for x in (*counts, pairs, times)]
+def _slice_arrays(
+    rows: pa.Array, n_words: np.ndarray, sequence: np.ndarray, words: np.ndarray, fragment: Fragment, lengths: tuple[np.ndarray, np.ndarray]
+) -> list[pa.Array]:
+    """One row: the ``rows`` of some texts, the words of each, the tokens of distinct words, and the pairs these link.
+
+    ``words`` has how many tokens of each tokenizer, and how many groups, each distinct word has.
+    """
+    own, other, alone = _links(fragment.ids, lengths)
+    often = np.bincount(sequence, minlength=words.shape[1])
+    times = np.concatenate([np.repeat(often, words[0]), np.repeat(often, words[1])[alone]])
+    codes = np.concatenate([own, other])
+    order = np.argsort(codes)
+    heads = np.flatnonzero(np.diff(codes[order], prepend=-1))
+    sums = np.add.reduceat(times[order], heads) if len(heads) else times
+    blobs = [sequence, words.reshape(-1), *fragment.ids, np.diff(fragment.cuts, prepend=0).reshape(-1)]
     whole = pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows)
-    return [whole, *lists[:3], *(pa.array([x], pa.binary()) for x in blobs), *lists[3:]]
+    count, *lists = (pa.array([x], pa.list_(pa.int64())) for x in (n_words, codes[order][heads], sums))
+    return [whole, count, *(pa.array([_squeeze(x)], pa.binary()) for x in blobs), *lists]
 
 
 def _short_texts(rows: DataFrame, paths: tuple[str, str], schema: StructType) -> DataFrame:
-    """Slices of texts that are encoded whole."""
+    """Slices of texts whose distinct words are encoded once each."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = _pair(*paths)
         lengths = tuple(x.lengths for x in pair.spelled)
-        for batch, raw in bounded_slices(batches, "text"):
-            texts = [t.decode() for t in raw]
-            found = [pair.first.encode([f" {t}" if t else "" for t in texts]), pair.second.encode(texts)]
-            spelled = []
-            for tokens, spelling in zip(found, pair.spelled, strict=True):
-                ids = np.frombuffer(b"".join(tokens), dtype="<u4").astype(np.int64)
-                edges = np.cumsum([0, *(len(x) // 4 for x in tokens)])
-                ends = np.concatenate([[0], np.cumsum(spelling.lengths[ids])])[edges].tolist()
-                data = spelling.join(ids)
-                spelled.append([data[a:b] == b" " + t for t, a, b in zip(raw, ends, ends[1:])])
-            whole = [bool(t) and a and b for t, a, b in zip(raw, *spelled, strict=True)]
-            kept = [[x if ok else b"" for x, ok in zip(tokens, whole, strict=True)] for tokens in found]
-            ids = tuple(np.frombuffer(b"".join(x), dtype="<u4").astype(np.int64) for x in kept)
-            counts = [np.array([len(x) // 4 for x in tokens], dtype=np.int64) for tokens in kept]
+        for batch, raw in bounded_slices(batches, "text", SLICE_BYTES):
+            number: defaultdict = defaultdict(count().__next__)
+            found = [[number[w] for w in words_of(t.decode())] if t else [] for t in raw]
+            # Words that end in white space could share a token with the next one.
+            inner, last = [], []
+            for w in number:
+                (last if w[-1].isspace() else inner).append(w)
+            parts = [pair.encode_words(x) for x in ([inner] if inner else []) + [[w] for w in last]]
+            ids = tuple(np.concatenate([np.zeros(0, dtype=np.int64), *(p[0][k] for p in parts)]) for k in (0, 1))
+            sizes = np.stack([np.concatenate([np.zeros(0, dtype=np.int64), *(p[1][k] for p in parts)]) for k in (0, 1)])
+            place = np.empty(len(number), dtype=np.int64)
+            place[[number[w] for w in [*inner, *last]]] = np.arange(len(number))
+            sequence = [place[x] if x and sizes[0][place[x]].all() else place[:0] for x in found]
             fragment = fragment_of(ids, (0, 0), lengths)
-            n_groups = np.diff(np.searchsorted(fragment.cuts[0], np.cumsum(counts[0]), side="right"), prepend=0)
-            yield pa.RecordBatch.from_arrays(_slice_arrays(batch.column(0), [*counts, n_groups], fragment, lengths), names)
+            n_groups = np.diff(np.searchsorted(fragment.cuts[0], np.cumsum(sizes[0]), side="right"), prepend=0)
+            words = np.concatenate([sizes, n_groups[None]])
+            n_words = np.array([len(x) for x in sequence])
+            arrays = _slice_arrays(batch.column(0), n_words, np.concatenate(sequence), words, fragment, lengths)
+            yield pa.RecordBatch.from_arrays(arrays, names)
 
     names = schema.fieldNames()
     return rows.mapInArrow(encode, schema)
@@ -257,8 +291,8 @@ def _long_texts(rows: DataFrame, paths: tuple[str, str], schema: StructType, chu
             for k in range(batch.num_rows):
                 chunk = {name: batch.column(name)[k].as_py() for name in chunk_names[1:]}
                 texts = chunk["first"], chunk["second"]
-                second = pair.second.encode_inside(texts[1]) if chunk["number"] else pair.second.encode([texts[1][1:]])[0]
-                ids = tuple(np.frombuffer(x, dtype="<u4").astype(np.int64) for x in (pair.first.encode([texts[0]])[0], second))
+                second = pair.second.encode_inside if chunk["number"] else pair.second.encode
+                ids = np.frombuffer(pair.first.encode([texts[0]])[0], dtype="<u4").astype(np.int64), second(texts[1])
                 whole = all(x.join(i) == t.encode() for x, i, t in zip(pair.spelled, ids, texts, strict=True))
                 fragment = fragment_of(ids, (chunk["first_at"], chunk["second_at"]), lengths)
                 head = [batch.column("row").slice(k, 1), *(pa.array([chunk[x]]) for x in ("place", "number"))]
@@ -281,11 +315,12 @@ def _long_texts(rows: DataFrame, paths: tuple[str, str], schema: StructType, chu
             for k in range(batch.num_rows):
                 x = {name: batch.column(name)[k].as_py() for name in fragment_names[3:]}
                 ids, cuts = (_unsqueeze(x["first"]), _unsqueeze(x["second"])), _unsqueeze(x["cuts"]).reshape(2, -1)
-                if not x["whole"]:
-                    ids, cuts = (ids[0][:0], ids[1][:0]), cuts[:, :0]
-                counts = [np.array([n]) for n in (len(ids[0]), len(ids[1]), cuts.shape[1])]
-                fragment = Fragment(ids, (0, 0), cuts)
-                yield pa.RecordBatch.from_arrays(_slice_arrays(batch.column("row").slice(k, 1), counts, fragment, lengths), names)
+                words = np.array([[len(ids[0])], [len(ids[1])], [cuts.shape[1]]])  # the whole text is one word
+                sequence = np.zeros(int(x["whole"]), dtype=np.int64)
+                arrays = _slice_arrays(
+                    batch.column("row").slice(k, 1), np.array([len(sequence)]), sequence, words, Fragment(ids, (0, 0), cuts), lengths
+                )
+                yield pa.RecordBatch.from_arrays(arrays, names)
 
     names = schema.fieldNames()
     chunks = row_and(rows, "place long, number long, first string, second string, first_at long, second_at long")
@@ -311,7 +346,7 @@ def _fragment_arrays(fragment: Fragment, whole: bool) -> list[pa.Array]:
     return [first, second, pa.array([fragment.begins], pa.list_(pa.int64())), pa.array([_squeeze(fragment.cuts.reshape(-1))], pa.binary()), pa.array([whole])]
 
 
-def _write_groups(pair: TokenizerPair, ids: list[np.ndarray], sizes: list[np.ndarray]) -> tuple[bytes, np.ndarray]:
+def _write_groups(pair: TokenizerPair, ids: tuple[np.ndarray, np.ndarray], sizes: np.ndarray) -> tuple[bytes, np.ndarray]:
     """All groups as ``a1,a2|b1;`` and so on, and how long each is."""
     ends = [np.cumsum(x) for x in sizes]
     written = np.empty(len(ids[0]) + len(ids[1]), dtype=np.int64)
@@ -365,7 +400,7 @@ def align_tokens(
     totals = checkpoint(totals.withColumn("best", F.col("count") == F.max("count").over(same_second)))
     answers = linked.join(totals, "pair").groupBy("slice").agg(F.sort_array(F.collect_list(F.struct("pair", "count", "best"))).alias("known"))
     both = slices.drop("times", "pairs").join(answers, "slice", "left").select(
-        "rows", "n_first", "n_second", "n_groups", "first", "second", "first_sizes", "second_sizes",
+        "rows", "n_words", "sequence", "words", "first", "second", "groups",
         F.col("known.pair").alias("pairs"), F.col("known.count").alias("counts"), F.col("known.best").alias("best"),
     )
 
@@ -375,25 +410,29 @@ def align_tokens(
         for batch in batches:
             for k in range(batch.num_rows):
                 x = {name: batch.column(name)[k] for name in batch.schema.names}
-                ids = [_unsqueeze(x[name].as_py()) for name in ("first", "second")]
-                sizes = [_unsqueeze(x[name].as_py()) for name in ("first_sizes", "second_sizes")]
-                n_first, n_second, n_groups = (x[name].values.to_numpy() for name in ("n_first", "n_second", "n_groups"))
-                edges = [np.concatenate([[0], np.cumsum(n)]) for n in (n_first, n_second, n_groups)]
-                sums = np.zeros((3, len(n_first)), dtype=np.int64)
-                text, group_bytes = b"", np.zeros(0, dtype=np.int64)
-                if len(ids[0]):
+                ids = tuple(_unsqueeze(x[name].as_py()) for name in ("first", "second"))
+                words, sizes = _unsqueeze(x["words"].as_py()).reshape(3, -1), _unsqueeze(x["groups"].as_py()).reshape(2, -1)
+                edges = np.concatenate([np.zeros((3, 1), dtype=np.int64), np.cumsum(words, axis=1)], axis=1)
+                sums, written = np.zeros((3, words.shape[1]), dtype=np.int64), [b""] * words.shape[1]
+                if x["pairs"].is_valid:
                     pairs, counts = x["pairs"].values.to_numpy(), x["counts"].values.to_numpy()
                     best = x["best"].values.to_numpy(zero_copy_only=False).astype(np.int64)
-                    own, other, alone = _links(tuple(ids), lengths)
+                    own, other, alone = _links(ids, lengths)
                     for codes, at in ((own, edges[0]), (other, np.searchsorted(alone, edges[1]))):
-                        found = np.searchsorted(pairs, codes)
+                        # Words of texts that count for nothing may link pairs that no other text has.
+                        found = np.minimum(np.searchsorted(pairs, codes), len(pairs) - 1)
                         for n, values in enumerate((np.ones(len(codes), dtype=np.int64), best[found], counts[found])):
                             sums[n] += np.diff(np.concatenate([[0], np.cumsum(values)])[at])
                     text, group_bytes = _write_groups(pair, ids, sizes)
-                ends = np.concatenate([[0], np.cumsum(group_bytes)])[edges[2]].tolist()
-                groups = [text[a : max(a, b - 1)].decode() for a, b in zip(ends, ends[1:])]
-                arrays = [x["rows"].values, *(pa.array(n, pa.int64()) for n in (n_first, n_second, n_groups, *sums))]
-                yield pa.RecordBatch.from_arrays([*arrays, pa.array(groups, pa.string())], names)
+                    ends = np.concatenate([[0], np.cumsum(group_bytes)])[edges[2]].tolist()
+                    written = [text[a:b] for a, b in zip(ends, ends[1:])]
+                sequence = _unsqueeze(x["sequence"].as_py())
+                at = np.concatenate([[0], np.cumsum(x["n_words"].values.to_numpy())])
+                totals = [np.diff(np.concatenate([[0], np.cumsum(n[sequence])])[at]) for n in (*words, *sums)]
+                order = sequence.tolist()
+                groups = [b"".join(map(written.__getitem__, order[a:b]))[:-1].decode() for a, b in zip(at, at[1:])]
+                arrays = [x["rows"].values, *map(pa.array, totals), pa.array(groups, pa.string())]
+                yield pa.RecordBatch.from_arrays(arrays, names)
 
     result = row_and(
         rows, "n_first long, n_second long, n_groups long, n_links long, n_best long, count_sum long, groups string"

@@ -70,10 +70,11 @@ class PieceTokenizer:
     A byte-level tokenizer never joins a non-space to a space after it, so the
     pieces of a text with single spaces can be encoded apart. Their words go
     straight to the library's model. Other texts, and other kinds of
-    tokenizer, go to the library whole.
+    tokenizer, go to the library whole. Pieces with ``cached_chars`` characters
+    in all are remembered from one call to the next.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, cached_chars: int = CACHED_CHARS):
         from tokenizers import Tokenizer
 
         with open(path, encoding="utf-8") as file:
@@ -85,6 +86,7 @@ class PieceTokenizer:
         self._tokenizer.encode_special_tokens = True
         self._known: dict[str, bytes] = {}
         self._chars = 0
+        self._cached_chars = cached_chars
         self.size = self._tokenizer.get_vocab_size()
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -98,7 +100,7 @@ class PieceTokenizer:
         find = self._known.__getitem__
         found = [head + b"".join(map(find, x[1:])) for head, x in zip(heads, parts, strict=True)]
         size = sum(map(len, new))
-        if self._chars + size > CACHED_CHARS:
+        if self._chars + size > self._cached_chars:
             for piece in new:
                 del self._known[piece]
         else:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingsmith.functions.storage import checkpoint
-from ratingsmith.llm.text import bounded_slices, join_texts
+from ratingsmith.llm.text import bounded_slices, join_texts, row_and, struct_of
 
 GRAM_BYTES = (4, 6)
 BUCKET_BITS = 20
@@ -143,8 +143,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str], text_
             scores = 1 / (1 + np.exp(-np.clip(total, -500, 500)))
             yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(scores)], ["row", "score"])
 
-    rows = docs.select(F.struct(*keep).alias("row"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(score, f"row {rows.schema['row'].dataType.simpleString()}, score double")
+    rows = docs.select(struct_of(keep).alias("row"), F.col(text_col).alias("text"))
+    return rows.mapInArrow(score, row_and(rows, "score double"))
 
 
 def is_held_out(column: str = "doc_id"):

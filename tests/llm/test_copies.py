@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from ratingsmith.llm import decontaminate, exact_dedup, line_dedup, passage_dedup, simhash
+from ratingsmith.llm import decontaminate, exact_dedup, line_dedup, passage_dedup, simhash, toxicity
 from ratingsmith.llm.components import connected_components
 from ratingsmith.llm.phrase_index import PhraseIndex
 
@@ -180,7 +180,37 @@ def test_near_duplicate_groups(table, docs):
     want = sorted((k, f"{v:016x}", c) for (k, _), v, c in zip(docs, values, labels, strict=True))
     assert sorted(map(tuple, simhash.describe_near_duplicates(table).collect())) == want
     kept = simhash.drop_near_duplicates(table)
-    assert sorted(x.doc_id for x in kept.collect()) == sorted(set(labels)) and kept.columns == table.columns
+    groups = defaultdict(list)
+    for (k, _), group in zip(docs, _components(values, values), strict=True):
+        groups[group].append(k)
+    assert sorted(x.doc_id for x in kept.collect()) == sorted(map(min, groups.values())) and kept.columns == table.columns
+
+
+def test_unrelated_texts_without_own_ids_all_stay(spark):
+    draw = random.Random(1)
+    texts = [" ".join(draw.choice("abcdefghij") * draw.randrange(1, 9) for _ in range(60)) for _ in range(5)]
+    rows = list(zip([None, None, 5, 5, 6], texts, strict=True))
+    kept = simhash.drop_near_duplicates(spark.createDataFrame([*rows, (7, texts[0])], "doc_id long, text string")).collect()
+    assert {x.text for x in kept} == set(texts) and len(kept) == 5
+    assert {x.doc_id for x in kept if x.text == texts[0]} == {7}
+
+
+def test_any_column_name_and_text_ids(spark):
+    """Made-up rows with text ids, an empty one among them, and column names that need quoting."""
+    schema = "doc_id string, text string, `n-chars` int, `a.b c` string"
+    rows = [("", "one\ntwo three four five six seven eight nine ten eleven", 1, "x"), ("b", "Other words", 2, None), (None, "Other  words", 3, "y")]
+    docs = spark.createDataFrame(rows, schema)
+    benchmark = spark.createDataFrame([("i", "other words")], "item_id string, text string")
+    labels = spark.createDataFrame([("b", 1), ("", 0)], "doc_id string, toxic int")
+    for found in (
+        simhash.drop_near_duplicates(docs),
+        line_dedup.remove_repeated_lines(docs),
+        decontaminate.remove_benchmark(docs, benchmark),
+        toxicity.drop_toxic(docs, labels),
+    ):
+        assert found.columns == docs.columns and {x["n-chars"] for x in found.collect()} <= {1, 2, 3}
+    assert passage_dedup.remove_repeated_passages(docs, docs.columns).count() == 3
+    assert {(x.doc_id, x.keep_id) for x in exact_dedup.find_copies(docs).collect()} == {("", ""), ("b", "b"), (None, "b")}
 
 
 def test_chains_of_near_fingerprints(spark):
