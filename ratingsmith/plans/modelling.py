@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ratingsmith.functions.columns import dot
 from ratingsmith.functions.storage import checkpoint, stored
-from ratingsmith.operators import factorization, fold_in, indexing, model_choice, sampling
+from ratingsmith.operators import backtest, cleaning, factorization, fold_in, indexing, model_choice, sampling
 from ratingsmith.plans import inputs
 from ratingsmith.plans.feed import merge_feed_into_ratings
 from ratingsmith.plans.jobs import prepare_ratings_job, recommend_items_job
@@ -15,6 +15,7 @@ from ratingsmith.sources import files, tables
 
 # Component counts of the truncated candidates built from saved factors.
 TRUNCATIONS = (2, 5, 10)
+BACKTEST_YEARS = range(2020, 2025)
 
 
 def user_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,6 +138,12 @@ def tuning_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "n_factors int, rmse double, is_best boolean")
 
 
+def yearly_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Preparation and model fitting replayed as of each new year, scored on the ratings that followed."""
+    complete = cleaning.complete_ratings(inputs.interactions(spark, tables_dir))
+    return backtest.yearly_backtest(complete, BACKTEST_YEARS)
+
+
 def model_choice_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much worse the other truncations are than the best one, with a 95% range for each."""
     rows = inputs.test_rows(spark, tables_dir).filter(F.abs("rating") < float("inf"))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratingsmith.operators import catalog as catalog_ops
-from ratingsmith.operators import cleaning, kcore, profile
+from ratingsmith.operators import active_reviewers, cleaning, kcore, profile
 from ratingsmith.plans import inputs
+from ratingsmith.sources import files
 
 
 def profile_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,6 +62,13 @@ def reduction_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def reviewers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct and returning reviewers of every month, read from a stored table of daily sketches."""
+    table = f"{inputs.work_dir(spark, 'reviewers_by_month')}/days"
+    version = files.write_new_version(active_reviewers.daily_sketches(inputs.interactions(spark, tables_dir)), table)
+    return active_reviewers.reviewers_by_month(files.read_version(spark, table, version))
+
+
 def read_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalog rows as ``item_id, title``."""
     return inputs.catalog(spark, tables_dir)
