@@ -14,6 +14,7 @@ slices have too. The texts of a slice are then scored from the answers.
 
 from __future__ import annotations
 
+import bz2
 from collections.abc import Iterator
 from struct import pack, unpack_from
 
@@ -205,7 +206,7 @@ def _slices(docs: DataFrame) -> DataFrame:
             places = counts + ORDER - 1
             among = places[rows.column(2).to_numpy(zero_copy_only=False)].sum()
             ends = pa.array([0, len(texts)], pa.int32())
-            blob = zstandard.ZstdCompressor(level=3).compress(b"".join(texts))
+            blob = bz2.compress(b"".join(texts))  # stored and shuffled once each: size counts more than speed
             columns = [pa.array([number]), pa.array([blob]), *(pa.ListArray.from_arrays(ends, x) for x in lists)]
             columns += [pa.array([among]), pa.array([places.sum()])]
             yield pa.RecordBatch.from_arrays(columns, ["slice", "blob", "ids", "chosen", "sizes", "among", "every"])
@@ -219,7 +220,7 @@ def _slices(docs: DataFrame) -> DataFrame:
 
 def _tokens_of(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """What :func:`tokens_in` finds in a slice, and whether each text is chosen."""
-    data = zstandard.ZstdDecompressor().decompress(row["blob"].as_py())
+    data = bz2.decompress(row["blob"].as_py())
     ends = np.cumsum(row["sizes"].values.to_numpy()).tolist()
     texts = [data[a:b] for a, b in zip([0, *ends], ends)]
     return *tokens_in(texts), row["chosen"].values.to_numpy(zero_copy_only=False)
