@@ -4,8 +4,13 @@ A window is a run of consecutive words. Its minimiser is the smallest hash
 among its short word runs. Neighbouring windows mostly share their minimiser
 and travel together, as one packed string, to the bucket that the minimiser
 names; equal windows have equal minimisers and meet there. A bucket sorts its
-windows to count them. Strings that a task finds more than once travel once,
-with the places where they stand.
+windows to count them.
+
+A sentence that stands in many texts would send all their strings to one
+bucket. Word runs are therefore counted first, and a common one names a bucket
+only for windows that have no other run; these go by a longer run instead. A
+string that a slice of texts has more than once is repeated for certain: it
+travels once, and the places where it stands are not sent to its bucket.
 """
 
 from __future__ import annotations
@@ -20,6 +25,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratingsmith.functions.storage import checkpoint
 from ratingsmith.llm.text import (
     SPACED_WORDS,
     bounded_slices,
@@ -34,7 +40,12 @@ from ratingsmith.llm.text import (
 
 WINDOW_WORDS = 35
 MINIMISER_WORDS = 4
+#: Length of the runs that name the bucket of a window made of common runs only.
+LONG_RUN_WORDS = 20
 BUCKETS_PER_PARTITION = 4
+#: Word runs are counted in this many classes for each bucket; a class of this many times its share is common.
+CLASSES_PER_BUCKET = 64
+COMMON_FROM = 3
 SLICE_BYTES = 8 << 20
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -65,8 +76,49 @@ def _smallest_ahead(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(low[: len(low) - rest], low[rest:])
 
 
-def pack_windows(texts: list[bytes], length: int = WINDOW_WORDS) -> tuple[np.ndarray, ...]:
-    """Runs of windows that share a minimiser: minimiser, text, first word in it, and the packed strings."""
+def _common_runs(docs: DataFrame, length: int, classes: int) -> np.ndarray:
+    """True for the classes of word runs that are too frequent to name a bucket.
+
+    Fewer than ``classes / COMMON_FROM`` are, whatever the texts. A class that
+    is not common sends a bucket at most ``COMMON_FROM / classes`` as many
+    strings as the texts have words.
+    """
+
+    def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(classes, dtype=np.int64)
+        for _, texts in bounded_slices(batches, "text"):
+            data, _ = join_texts(texts)
+            starts, _ = word_bounds(data, SPACED_WORDS)
+            runs = _run_hashes(word_hashes(data, starts, SPACED_WORDS), min(MINIMISER_WORDS, length))
+            totals += np.bincount(_class_of(runs, classes), minlength=classes)
+        used = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[used])], ["class", "n"])
+
+    counts = checkpoint(docs.select("text").mapInArrow(count_runs, "class long, n long").groupBy("class").agg(F.sum("n").alias("n")))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    common = np.zeros(classes, dtype=bool)
+    common[[x["class"] for x in counts.filter(F.col("n") * classes > COMMON_FROM * total).select("class").collect()]] = True
+    return common
+
+
+def _class_of(runs: np.ndarray, classes: int) -> np.ndarray:
+    return ((runs >> np.uint64(1)) % np.uint64(classes)).astype(np.int64)
+
+
+def _minimisers(words: np.ndarray, length: int, common: np.ndarray) -> np.ndarray:
+    """What names the bucket of the window from each place on; equal windows have equal ones."""
+    short, long = min(MINIMISER_WORDS, length), min(LONG_RUN_WORDS, length)
+    runs = _run_hashes(words, short)
+    last_choice = np.uint64(1 << 63)  # common runs are larger than all others
+    low = _smallest_ahead((runs >> np.uint64(1)) | (common[_class_of(runs, len(common))] * last_choice), length - short + 1)
+    only_common = low >= last_choice
+    if only_common.any():
+        low = np.where(only_common, _smallest_ahead(_run_hashes(words, long), length - long + 1), low)
+    return low
+
+
+def pack_windows(texts: list[bytes], length: int, common: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Runs of windows that share a minimiser: minimiser, text, first word in it, number of words, and the packed strings."""
     data, begins = join_texts([b" ".join(t.split()) for t in texts])
     starts, ends = word_bounds(data, SPACED_WORDS)
     first = np.searchsorted(starts, begins)
@@ -74,9 +126,8 @@ def pack_windows(texts: list[bytes], length: int = WINDOW_WORDS) -> tuple[np.nda
     n_windows = np.maximum(0, n_words - length + 1)
     if not n_windows.any():
         none = np.zeros(0, dtype=np.int64)
-        return none, none, none, []
-    short = min(MINIMISER_WORDS, length)
-    low = _smallest_ahead(_run_hashes(word_hashes(data, starts, SPACED_WORDS), short), length - short + 1)
+        return none, none, none, none, []
+    low = _minimisers(word_hashes(data, starts, SPACED_WORDS), length, common)
     window, text = ranges(first, n_windows), np.repeat(np.arange(len(texts)), n_windows)
     minimiser = low[window]
     new = np.ones(len(window), dtype=bool)
@@ -85,7 +136,7 @@ def pack_windows(texts: list[bytes], length: int = WINDOW_WORDS) -> tuple[np.nda
     last = window[np.append(head[1:], len(window)) - 1] + length - 1
     raw = data.tobytes()
     packed = [raw[a:b] for a, b in zip(starts[window[head]].tolist(), ends[last].tolist(), strict=True)]
-    return minimiser[head], text[head], window[head] - first[text[head]], packed
+    return minimiser[head], text[head], window[head] - first[text[head]], last + 1 - window[head], packed
 
 
 def repeated_windows(words: np.ndarray, ends: np.ndarray, copies: np.ndarray, length: int) -> np.ndarray:
@@ -116,39 +167,60 @@ def repeated_windows(words: np.ndarray, ends: np.ndarray, copies: np.ndarray, le
 
 
 def _pack(docs: DataFrame, length: int, buckets: int) -> DataFrame:
-    """Packed strings by bucket: the distinct strings of a slice of texts, and where each stands."""
+    """The strings of slices of texts by bucket, and the stretches of text already known to be repeated.
+
+    A row has the distinct strings that a slice sends to a bucket. ``copies`` is
+    1 for a string that the slice has once, which stands at the next of ``ids``,
+    ``versions`` and ``firsts``, and 2 for one that it has more often. Rows without strings have the
+    places of the latter, up to ``lasts``. They are spread over all buckets.
+    """
     id_type = docs.schema["id"].dataType.simpleString()
+    common = docs.sparkSession.sparkContext.broadcast(np.packbits(_common_runs(docs, length, CLASSES_PER_BUCKET * buckets)))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         squeeze = zstandard.ZstdCompressor(level=3).compress
+        is_common = np.unpackbits(common.value, count=CLASSES_PER_BUCKET * buckets).astype(bool)
         for rows, texts in bounded_slices(batches, "text", SLICE_BYTES):
-            minimiser, text, offset, packed = pack_windows(texts, length)
+            minimiser, text, first, size, packed = pack_windows(texts, length, is_common)
             if not packed:
                 continue
             numbers: defaultdict = defaultdict(count().__next__)
             string = np.fromiter(map(numbers.__getitem__, packed), dtype=np.int64, count=len(packed))
+            strings, again = list(numbers), np.bincount(string) > 1
+            _, heads = np.unique(string, return_index=True)
             bucket = (minimiser % np.uint64(buckets)).astype(np.int64)
-            order = np.lexsort([string, bucket])
-            bucket, string = bucket[order], string[order]
-            strings = list(numbers)
-            edges = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket))
-            blobs, copies = [], []
-            for a, b in zip(edges, edges[1:]):
-                distinct, counts = np.unique(string[a:b], return_counts=True)
-                blobs.append(squeeze(b"\n".join([strings[k] for k in distinct.tolist()])))
-                copies.append(counts.astype(np.int32))
-            at = pa.array(text[order])
-            lists = [rows.column(0).take(at), rows.column(1).take(at), pa.array(offset[order].astype(np.int32))]
-            columns = [pa.array(bucket[edges[:-1]].astype(np.int32)), pa.array(blobs, pa.binary()), pa.array(copies, pa.list_(pa.int32()))]
-            columns += [pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), x) for x in lists]
-            yield pa.RecordBatch.from_arrays(columns, ["bucket", "strings", "copies", "ids", "versions", "offsets"])
+            order = heads[np.argsort(bucket[heads], kind="stable")]  # one place of each string, by bucket
+            edges = np.append(np.flatnonzero(np.diff(bucket[order], prepend=-1)), len(order))
+            blobs = [squeeze(b"\n".join([strings[k] for k in string[order[a:b]].tolist()])) for a, b in zip(edges, edges[1:])]
+            once = order[~again[string[order]]]
+            places = np.append(0, np.cumsum(~again[string[order]]))[edges]
+            known = np.flatnonzero(again[string])
+
+            def lists(at: np.ndarray, ends: np.ndarray) -> list[pa.Array]:
+                values = [rows.column(0).take(pa.array(text[at])), rows.column(1).take(pa.array(text[at])), pa.array(first[at].astype(np.int32))]
+                return [pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), x) for x in values]
+
+            copies = pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(again[string[order]].astype(np.int8) + np.int8(1)))
+            none = pa.nulls(len(blobs), pa.list_(pa.int32()))
+            columns = [pa.array(bucket[order[edges[:-1]]].astype(np.int32)), pa.array(blobs, pa.binary()), copies, *lists(once, places), none]
+            yield pa.RecordBatch.from_arrays(columns, _PACKED)
+            if len(known):
+                ends = np.array([0, len(known)])
+                lasts = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array((first + size)[known].astype(np.int32)))
+                anywhere = pa.array([int(minimiser[known[0]] ^ np.uint64(len(known))) % buckets], pa.int32())
+                columns = [anywhere, pa.nulls(1, pa.binary()), pa.nulls(1, copies.type), *lists(known, ends), lasts]
+                yield pa.RecordBatch.from_arrays(columns, _PACKED)
 
     return docs.select("id", "version", "text").mapInArrow(
         pack,
-        f"bucket int, strings binary, copies array<int>, ids array<{id_type}>, versions array<long>, offsets array<int>",
+        f"bucket int, strings binary, copies array<byte>, ids array<{id_type}>, versions array<long>, firsts array<int>, lasts array<int>",
     )
 
 
+_PACKED = ["bucket", "strings", "copies", "ids", "versions", "firsts", "lasts"]
+_STRETCH = ["id", "version", "first", "last"]
+
+
 def _count_bucket(rows: list[dict], length: int) -> pa.RecordBatch:
     """``id, version, first, last``: the stretches of words that repeated windows of one bucket cover."""
     unpack, numbers = zstandard.ZstdDecompressor().decompress, defaultdict(count().__next__)
@@ -161,20 +233,18 @@ def _count_bucket(rows: list[dict], length: int) -> pa.RecordBatch:
     copies = np.concatenate([row["copies"].values.to_numpy() for row in rows]).astype(np.int64)
     place = repeated_windows(np.concatenate(words), ends, copies, length)
     string = np.searchsorted(ends, place, side="right")
+    place, string = place[copies[string] == 1], string[copies[string] == 1]  # the others are known already
     new = np.ones(len(place), dtype=bool)
     new[1:] = (string[1:] != string[:-1]) | (place[1:] > place[:-1] + length)
     head = np.flatnonzero(new)
     last = place[np.append(head[1:], len(place))[: len(head)] - 1] + length
     string = string[head]
     begin = (ends - np.array(sizes))[string]
-    known = np.cumsum(copies) - copies
-    stand = ranges(known[string], copies[string])
-    ids, versions, offsets = (pa.concat_arrays([row[x].values for row in rows]) for x in ("ids", "versions", "offsets"))
-    offset = offsets.to_numpy()[stand]
-    first, after = (np.repeat(x - begin, copies[string]) + offset for x in (place[head], last))
-    at = pa.array(stand)
-    columns = [ids.take(at), versions.take(at), pa.array(first, pa.int64()), pa.array(after, pa.int64())]
-    return pa.RecordBatch.from_arrays(columns, ["id", "version", "first", "last"])
+    at = (np.cumsum(copies == 1) - 1)[string]
+    ids, versions, firsts = (pa.concat_arrays([row[x].values for row in rows]).take(pa.array(at)) for x in ("ids", "versions", "firsts"))
+    offset = firsts.to_numpy().astype(np.int64) - begin
+    columns = [ids, versions, pa.array(place[head] + offset), pa.array(last + offset)]
+    return pa.RecordBatch.from_arrays(columns, _STRETCH)
 
 
 def repeated_stretches(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
@@ -187,6 +257,10 @@ def repeated_stretches(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame
         for batch in batches:
             for k in range(batch.num_rows):
                 row = {name: batch.column(name)[k] for name in batch.schema.names}
+                if not row["strings"].is_valid:
+                    values = [row[x].values for x in ("ids", "versions", "firsts", "lasts")]
+                    yield pa.RecordBatch.from_arrays([*values[:2], *(x.cast(pa.int64()) for x in values[2:])], _STRETCH)
+                    continue
                 if held and row["bucket"] != held[0]["bucket"]:
                     yield _count_bucket(held, length)
                     held = []

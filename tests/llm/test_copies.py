@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from ratingsmith.llm import decontaminate, exact_dedup, line_dedup, passage_dedup, simhash, toxicity
 from ratingsmith.llm.components import connected_components
@@ -111,6 +112,16 @@ def test_words_in_repeated_windows_go(table, docs, length):
     assert sorted(map(tuple, found.select("row.doc_id", "n_words", "n_removed", "kept").collect())) == sorted(want)
 
 
+def test_sentence_in_many_texts_does_not_fill_one_bucket(spark):
+    """Made-up texts: every third has the same sentence, with other words around it each time."""
+    draw, sentence = random.Random(5), " ".join(f"common{k}" for k in range(12))
+    texts = [[f"w{draw.randrange(10**6)}" for _ in range(80)] for _ in range(1500)]
+    rows = [(k, k, " ".join(t[:40] + [sentence] * (k % 3 == 0) + t[40:])) for k, t in enumerate(texts)]
+    packed = passage_dedup._pack(spark.createDataFrame(rows, "id long, version long, text string"), 35, 16)
+    strings = packed.groupBy("bucket").agg(F.sum(F.size("copies")).alias("n")).toPandas()["n"]
+    assert strings.max() < 2 * strings.mean()
+
+
 def test_windows_with_one_hash_are_told_apart(monkeypatch):
     words = np.array([1, 2, 3, 4, 1, 2, 9], dtype=np.int32)
     monkeypatch.setattr(passage_dedup, "_run_hashes", lambda words, length: np.zeros(len(words) - length + 1, dtype=np.uint64))
