@@ -25,7 +25,6 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingsmith.functions.storage import checkpoint
 from ratingsmith.llm.text import (
     SPACED_WORDS,
     bounded_slices,
@@ -43,9 +42,9 @@ MINIMISER_WORDS = 4
 #: Length of the runs that name the bucket of a window made of common runs only.
 LONG_RUN_WORDS = 20
 BUCKETS_PER_PARTITION = 4
-#: Word runs are counted in this many classes for each bucket; a class of this many times its share is common.
-CLASSES_PER_BUCKET = 64
-COMMON_FROM = 3
+#: Word runs are counted by hash in this many classes, and these summed in so many ranges.
+RUN_CLASSES = 1 << 20
+CLASS_RANGES = 64
 SLICE_BYTES = 8 << 20
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -76,33 +75,42 @@ def _smallest_ahead(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(low[: len(low) - rest], low[rest:])
 
 
-def _common_runs(docs: DataFrame, length: int, classes: int) -> np.ndarray:
-    """True for the classes of word runs that are too frequent to name a bucket.
+def _common_runs(docs: DataFrame, length: int, buckets: int) -> np.ndarray:
+    """True for the classes of word runs that are too frequent to name a bucket, packed as bits.
 
-    Fewer than ``classes / COMMON_FROM`` are, whatever the texts. A class that
-    is not common sends a bucket at most ``COMMON_FROM / classes`` as many
-    strings as the texts have words.
+    Each task sends its counts as a few compressed ranges of classes, and each
+    range is summed as it arrives, so no step holds more than ``RUN_CLASSES`` counts.
     """
+    size = RUN_CLASSES // CLASS_RANGES
+    frequent = max(3.0, RUN_CLASSES / (32 * buckets))  # times the mean; the second is about half of a bucket's strings
 
     def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(classes, dtype=np.int64)
+        totals = np.zeros(RUN_CLASSES, dtype=np.int64)
         for _, texts in bounded_slices(batches, "text"):
             data, _ = join_texts(texts)
             starts, _ = word_bounds(data, SPACED_WORDS)
             runs = _run_hashes(word_hashes(data, starts, SPACED_WORDS), min(MINIMISER_WORDS, length))
-            totals += np.bincount(_class_of(runs, classes), minlength=classes)
-        used = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[used])], ["class", "n"])
+            totals += np.bincount(_class_of(runs), minlength=RUN_CLASSES)
+        squeeze = zstandard.ZstdCompressor(level=1).compress
+        blobs = [squeeze(part.tobytes()) for part in totals.reshape(CLASS_RANGES, size)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(CLASS_RANGES), pa.int32()), pa.array(blobs, pa.binary())], ["range", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: defaultdict = defaultdict(lambda: np.zeros(size, dtype=np.int64))
+        unpack = zstandard.ZstdDecompressor().decompress
+        for batch in batches:
+            for number, blob in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                totals[number] += np.frombuffer(unpack(blob.as_py()), dtype=np.int64)
+        bits = [np.packbits(n > frequent * n.mean()).tobytes() for n in totals.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array(bits, pa.binary())], ["range", "common"])
 
-    counts = checkpoint(docs.select("text").mapInArrow(count_runs, "class long, n long").groupBy("class").agg(F.sum("n").alias("n")))
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    common = np.zeros(classes, dtype=bool)
-    common[[x["class"] for x in counts.filter(F.col("n") * classes > COMMON_FROM * total).select("class").collect()]] = True
-    return common
+    counted = docs.select("text").mapInArrow(count_runs, "range int, counts binary")
+    found = dict(counted.repartition("range").mapInArrow(add, "range int, common binary").collect())
+    return np.frombuffer(b"".join(found.get(k, bytes(size // 8)) for k in range(CLASS_RANGES)), dtype=np.uint8)
 
 
-def _class_of(runs: np.ndarray, classes: int) -> np.ndarray:
-    return ((runs >> np.uint64(1)) % np.uint64(classes)).astype(np.int64)
+def _class_of(runs: np.ndarray) -> np.ndarray:
+    return ((runs >> np.uint64(1)) % np.uint64(RUN_CLASSES)).astype(np.int64)
 
 
 def _minimisers(words: np.ndarray, length: int, common: np.ndarray) -> np.ndarray:
@@ -110,7 +118,7 @@ def _minimisers(words: np.ndarray, length: int, common: np.ndarray) -> np.ndarra
     short, long = min(MINIMISER_WORDS, length), min(LONG_RUN_WORDS, length)
     runs = _run_hashes(words, short)
     last_choice = np.uint64(1 << 63)  # common runs are larger than all others
-    low = _smallest_ahead((runs >> np.uint64(1)) | (common[_class_of(runs, len(common))] * last_choice), length - short + 1)
+    low = _smallest_ahead((runs >> np.uint64(1)) | (common[_class_of(runs)] * last_choice), length - short + 1)
     only_common = low >= last_choice
     if only_common.any():
         low = np.where(only_common, _smallest_ahead(_run_hashes(words, long), length - long + 1), low)
@@ -175,11 +183,11 @@ def _pack(docs: DataFrame, length: int, buckets: int) -> DataFrame:
     places of the latter, up to ``lasts``. They are spread over all buckets.
     """
     id_type = docs.schema["id"].dataType.simpleString()
-    common = docs.sparkSession.sparkContext.broadcast(np.packbits(_common_runs(docs, length, CLASSES_PER_BUCKET * buckets)))
+    common = docs.sparkSession.sparkContext.broadcast(_common_runs(docs, length, buckets))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         squeeze = zstandard.ZstdCompressor(level=3).compress
-        is_common = np.unpackbits(common.value, count=CLASSES_PER_BUCKET * buckets).astype(bool)
+        is_common = np.unpackbits(common.value).astype(bool)
         for rows, texts in bounded_slices(batches, "text", SLICE_BYTES):
             minimiser, text, first, size, packed = pack_windows(texts, length, is_common)
             if not packed:
