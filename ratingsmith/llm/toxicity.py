@@ -1,6 +1,6 @@
 """Toxicity scores from character n-grams scaled by naive Bayes log-count ratios.
 
-Grams of a lower-cased text's UTF-8 bytes are hashed to a fixed number of
+Runs of characters of a lower-cased text are hashed to a fixed number of
 buckets. For each bucket the labelled texts give the log ratio of its share
 among toxic and among clean texts. The buckets that tell the two apart best
 become features; a feature that a text has counts with its ratio, and a
@@ -20,17 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingsmith.functions.storage import checkpoint
-from ratingsmith.llm.text import bounded_slices, join_texts, row_and, struct_of
+from ratingsmith.llm.text import bounded_slices, mix, row_and, struct_of
 
-GRAM_BYTES = (4, 6)
+GRAM_CHARS = (4, 6)
 BUCKET_BITS = 20
 MAX_EXAMPLES = 20_000
 MAX_FEATURES = 8192
 MIN_TEXTS = 4
 TOXIC_FROM = 0.7
 
-_LOWER = np.arange(256, dtype=np.uint64)
-_LOWER[ord("A") : ord("Z") + 1] += 32
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass
@@ -42,26 +41,26 @@ class ToxicityModel:
     intercept: float
 
 
-def gram_buckets(data: np.ndarray, size: int) -> np.ndarray:
-    """The bucket of the gram that starts at each byte of ``data`` (uint8)."""
-    codes = _LOWER[data]
-    count = max(0, len(data) - size + 1)
+def gram_buckets(characters: np.ndarray, size: int) -> np.ndarray:
+    """The bucket of the gram of ``size`` characters that starts at each of ``characters`` (code points)."""
+    count = max(0, len(characters) - size + 1)
     grams = np.full(count, size, dtype=np.uint64)
     for k in range(size):
-        grams = (grams << np.uint64(8)) | codes[k : k + count]
-    grams *= np.uint64(0x9E3779B97F4A7C15)
-    return (grams ^ (grams >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - BUCKET_BITS)
+        grams = grams * _FACTOR + characters[k : k + count]
+    return mix(grams) >> np.uint64(64 - BUCKET_BITS)
 
 
 def features_in(texts: list[bytes], feature: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct (text, feature) pairs of ``texts``, in order."""
-    data, begins = join_texts(texts)
+    """The distinct (text, feature) pairs of ``texts`` (UTF-8), in order."""
+    lowered = [t.decode().lower() for t in texts]
+    characters = np.frombuffer("\n".join([*lowered, ""]).encode("utf-32-le"), dtype="<u4").astype(np.uint64)
+    ends = np.cumsum([len(t) + 1 for t in lowered])
     pairs = []
-    for size in GRAM_BYTES:
-        found = feature[gram_buckets(data, size)]
+    for size in GRAM_CHARS:
+        found = feature[gram_buckets(characters, size)]
         at = np.flatnonzero(found >= 0)
-        text = np.searchsorted(begins, at, side="right") - 1
-        inside = at + size < np.append(begins[1:], len(data))[text]
+        text = np.searchsorted(ends, at, side="right")
+        inside = at + size < ends[text]
         pairs.append(text[inside] * len(feature) + found[at[inside]])
     return np.divmod(np.unique(np.concatenate(pairs)), len(feature))
 
@@ -82,10 +81,18 @@ def _count_buckets(examples: DataFrame) -> DataFrame:
     return counted.groupBy("bucket").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
+def train_toxicity(
+    docs: DataFrame,
+    labels: DataFrame,
+    max_examples: int = MAX_EXAMPLES,
+    max_features: int = MAX_FEATURES,
+    min_texts: int = MIN_TEXTS,
+) -> ToxicityModel:
     """Fit a model on the texts of ``docs`` whose ids ``labels`` (doc_id, toxic) marks with 0 or 1.
 
     At most ``max_examples`` labels are used, chosen by a hash of their ids.
+    The ``max_features`` buckets that tell the labels apart best become
+    features, out of those that at least ``min_texts`` examples have.
     Null labels are left out. With labels of one kind only, every text scores
     by how common that kind is.
     """
@@ -106,10 +113,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_E
     clean_share = (F.col("clean") + 1) / (size["n"] - size["toxic"] + 2)
     ratios = (
         _count_buckets(examples)
-        .filter(F.col("toxic") + F.col("clean") >= MIN_TEXTS)
+        .filter(F.col("toxic") + F.col("clean") >= min_texts)
         .withColumn("ratio", F.log(toxic_share / clean_share))
         .orderBy((F.abs("ratio") * F.sqrt(F.col("toxic") + F.col("clean"))).desc(), "bucket")
-        .limit(MAX_FEATURES)
+        .limit(max_features)
         .collect()
     )
     feature[[x["bucket"] for x in ratios]] = np.arange(len(ratios))

@@ -114,6 +114,15 @@ def test_toxicity_on_labels_not_used(spark, data_root):
     assert counts.get((0, 1), 0) < 0.01 * counts[0, 0]
 
 
+def test_grams_are_characters_of_any_script():
+    every = np.arange(1 << toxicity.BUCKET_BITS)
+    texts = ["Привет, мир", "漢字漢字かな", "ПРИВЕТ", "abc", "", "abcd abcd"]
+    text, found = toxicity.features_in([t.encode() for t in texts], every)
+    grams = [{t.lower()[k : k + n] for n in (4, 6) for k in range(len(t) - n + 1)} for t in texts]
+    assert np.bincount(text, minlength=len(texts)).tolist() == list(map(len, grams))
+    assert set(found[text == 2]) < set(found[text == 0])
+
+
 def test_toxicity_of_odd_rows(spark, odd):
     labels = spark.createDataFrame([(1, 1), (3, 0), (5, 0), (None, 1), (6, None)], "doc_id long, toxic int")
     for known in (labels, labels.limit(0), labels.filter("toxic = 0")):
