@@ -45,6 +45,12 @@ for _first, _last in (b"AZ", b"az", b"\x80\xff"):
     _LETTERS[_first : _last + 1] = True
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order; sorting is much faster here than ``np.unique``."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 def _estimated_terms(docs: DataFrame) -> int:
     """About how many distinct terms the texts have."""
 
@@ -52,17 +58,33 @@ def _estimated_terms(docs: DataFrame) -> int:
         for _, texts in bounded_slices(batches, "text"):
             data, _ = join_texts(texts)
             starts, _ = word_bounds(data, _LETTERS)
-            found = np.unique(word_hashes(data, starts, _LETTERS, lower=True))
+            found = _distinct(word_hashes(data, starts, _LETTERS, lower=True))
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["term"])
 
     return docs.select("text").mapInArrow(hashes, "term long").agg(F.approx_count_distinct("term")).first()[0]
 
 
-def _terms_by_part(docs: DataFrame, parts: int) -> DataFrame:
-    """``source, part, terms``: the terms of every text, those of each part in a row of their own.
+def _first_holders(terms: pa.Array, group: np.ndarray, holders: int) -> tuple[np.ndarray, pa.Array]:
+    """Each distinct term with the first ``holders`` groups that have it: the groups in order, and their terms."""
+    coded = terms.dictionary_encode()
+    groups = int(group[-1]) + 1 if len(group) else 1
+    pairs = _distinct(coded.indices.to_numpy().astype(np.int64) * groups + group)
+    code = pairs // groups
+    early = np.append(np.ones(min(holders, len(code)), dtype=bool), code[holders:] != code[:-holders])
+    code, found = code[early], pairs[early] % groups
+    order = np.argsort(found)
+    return found[order], coded.dictionary.take(pa.array(code[order]))
+
+
+def _terms_by_part(docs: DataFrame, parts: int, min_documents: int) -> DataFrame:
+    """``source, part, terms, counted``: the terms of every text, those of each part in a row of their own.
 
     A term carries its language, so that one fit gives every language a
     vocabulary of its own. A line feed, which no term has, stands between them.
+
+    ``counted`` has those terms of the text that fewer than ``min_documents``
+    texts before it in the same slice have. Whether a term is in that many
+    texts shows from these alone, and they are far fewer.
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,10 +110,14 @@ def _terms_by_part(docs: DataFrame, parts: int) -> DataFrame:
             terms = pa.StringArray.from_buffers(len(order), pa.py_buffer(offsets), pa.py_buffer(letters))
             heads = np.flatnonzero(np.diff(group, prepend=-1))
             lists = pa.ListArray.from_arrays(pa.array(np.append(heads, len(group)).astype(np.int32)), terms)
-            columns = [rows.column(1).take(pa.array(group[heads] // parts)), pa.array(group[heads] % parts), lists]
-            yield pa.RecordBatch.from_arrays(columns, ["source", "part", "terms"])
+            holder, held = _first_holders(terms, group, min_documents)
+            bounds = np.append(np.searchsorted(holder, group[heads]), len(holder)).astype(np.int32)
+            counted = pa.ListArray.from_arrays(pa.array(bounds), held)
+            columns = [rows.column(1).take(pa.array(group[heads] // parts)), pa.array(group[heads] % parts), lists, counted]
+            yield pa.RecordBatch.from_arrays(columns, ["source", "part", "terms", "counted"])
 
-    return docs.select("lang", "source", "text").mapInArrow(split, "source string, part long, terms array<string>")
+    columns = "source string, part long, terms array<string>, counted array<string>"
+    return docs.select("lang", "source", "text").mapInArrow(split, columns)
 
 
 def _sum_vectors(vectors: DataFrame) -> DataFrame:
@@ -119,7 +145,8 @@ def _sum_vectors(vectors: DataFrame) -> DataFrame:
 def _count_part(terms: DataFrame, min_documents: int) -> DataFrame:
     """``lang, source, term, n``: occurrences of the vocabulary's terms in each source of their language."""
     spark = terms.sparkSession
-    fit = CountVectorizer(inputCol="terms", outputCol="vector", minDF=min_documents, vocabSize=MAX_VOCABULARY).fit(terms)
+    vectorizer = CountVectorizer(inputCol="counted", outputCol="vector", minDF=min_documents, vocabSize=MAX_VOCABULARY)
+    fit = vectorizer.fit(terms.filter(F.size("counted") > 0)).setInputCol("terms")
     path = new_work_dir(spark, "vocabulary")
     fit.save(path)
     tagged = spark.read.parquet(f"{path}/data").select(F.posexplode("vocabulary").alias("index", "tagged"))
@@ -138,9 +165,9 @@ def term_counts(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, terms_at_on
     spark = docs.sparkSession
     parts = max(1, -(-_estimated_terms(docs) // terms_at_once))
     staged = new_work_dir(spark, "terms")
-    _terms_by_part(docs, parts).write.partitionBy("part").option("compression", "zstd").parquet(staged)
+    _terms_by_part(docs, parts, min_documents).write.partitionBy("part").option("compression", "zstd").parquet(staged)
     counted = []
-    terms = spark.read.schema("source string, terms array<string>, part long").parquet(staged)
+    terms = spark.read.schema("source string, terms array<string>, counted array<string>, part long").parquet(staged)
     for part in range(parts):
         counted.append(checkpoint(_count_part(terms.filter(F.col("part") == part), min_documents)))
     return reduce(DataFrame.unionByName, counted)
