@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratingsmith.functions.storage import checkpoint
+from ratingsmith.functions.storage import checkpoint, stored
 from ratingsmith.operators.cleaning import MIN_SUPPORT, key_support
 
 
@@ -197,27 +197,20 @@ def kcore_rounds(
     return ratings.sparkSession.createDataFrame(trace, schema)
 
 
-def _h_index(directed: DataFrame, estimates: DataFrame) -> DataFrame:
-    """Per node: the largest h such that at least h neighbours have estimate >= h.
+def _h_index(edges: DataFrame, estimates: DataFrame, side: str, other: str) -> DataFrame:
+    """Per node of ``side``: the largest h such that at least h neighbours have estimate >= h.
 
     Neighbour estimates are first counted per (node, value), so even a node
     with millions of neighbours contributes only as many rows as it has
     distinct values; the running count then needs a window over those few.
     """
-    neighbour_est = estimates.select(
-        F.col("side").alias("nbr_side"), F.col("id").alias("nbr"), "est"
-    )
-    values = (
-        directed.join(neighbour_est, ["nbr_side", "nbr"])
-        .groupBy("side", "id", "est")
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    w = Window.partitionBy("side", "id").orderBy(F.col("est").desc()).rowsBetween(
+    values = edges.join(estimates, other).groupBy(side, "est").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy(side).orderBy(F.col("est").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     return (
         values.withColumn("_at_least", F.sum("_n").over(w))
-        .groupBy("side", "id")
+        .groupBy(side)
         .agg(F.max(F.least(F.col("est"), F.col("_at_least"))).alias("h"))
     )
 
@@ -228,41 +221,47 @@ def core_numbers(ratings: DataFrame) -> DataFrame:
     Computed by the distributed h-index iteration: each estimate starts at the
     entity's degree and is repeatedly replaced by the h-index of its
     neighbours' estimates (capped by its own), which decreases monotonically
-    to the core number. Users and items update together over the edges in
-    both directions, materialised once.
+    to the core number. Users only have items as neighbours and items only
+    users, so the two sides take turns and a step reads every edge once. Edges
+    hold numbers that stand for the ids, which keeps what a step moves small.
 
     The edges are deliberately not pre-partitioned by neighbour: a hot
     product would put all of its edges in one partition. Joins either
     broadcast the small side or shuffle the edges, where adaptive execution
-    splits a hot key's partition. The loop stops when no estimate changes.
-    Estimates are whole numbers that only fall, so it always does.
+    splits a hot key's partition. The loop stops when one side does not change
+    after the other has been brought up to date with it. Estimates are whole
+    numbers that only fall, so it always does.
 
     Output: ``side ('user' | 'item'), id, core_number int``.
     """
-    pairs = ratings.select("user_id", "item_id")
-    directed = pairs.select(
-        F.lit("user").alias("side"),
-        F.col("user_id").alias("id"),
-        F.lit("item").alias("nbr_side"),
-        F.col("item_id").alias("nbr"),
-    ).unionByName(
-        pairs.select(
-            F.lit("item").alias("side"),
-            F.col("item_id").alias("id"),
-            F.lit("user").alias("nbr_side"),
-            F.col("user_id").alias("nbr"),
-        )
-    )
-    directed = checkpoint(directed)
-    estimates = checkpoint(directed.groupBy("side", "id").agg(F.count(F.lit(1)).alias("est")))
+    pairs = stored(ratings.select("user_id", "item_id"), "pairs")
+    nodes = {
+        side: checkpoint(key_support(pairs, f"{side}_id", "est").withColumn(side, F.monotonically_increasing_id()))
+        for side in ("user", "item")
+    }
+    edges = pairs
+    for side, numbered in nodes.items():
+        edges = edges.join(numbered.select(f"{side}_id", side), f"{side}_id").drop(f"{side}_id")
+    edges = checkpoint(edges)
+    estimates = {side: numbered.select(side, "est") for side, numbered in nodes.items()}
+    side, other = "user", "item"
+    other_is_current = False
     while True:
-        h = _h_index(directed, estimates)
+        h = _h_index(edges, estimates[other], side, other)
         lowered = F.least(F.col("est"), F.coalesce(F.col("h"), F.col("est")))
         updated = checkpoint(
-            estimates.join(h, ["side", "id"], "left").select(
-                "side", "id", lowered.alias("est"), (lowered < F.col("est")).alias("_changed")
+            estimates[side].join(h, side, "left").select(
+                side, lowered.alias("est"), (lowered < F.col("est")).alias("_changed")
             )
         )
-        estimates = updated.drop("_changed")
-        if updated.filter("_changed").isEmpty():
-            return estimates.select("side", "id", F.col("est").cast("int").alias("core_number"))
+        estimates[side] = updated.drop("_changed")
+        if other_is_current and updated.filter("_changed").isEmpty():
+            break
+        side, other, other_is_current = other, side, True
+    found = [
+        numbered.drop("est").join(estimates[side], side).select(
+            F.lit(side).alias("side"), F.col(f"{side}_id").alias("id"), F.col("est").cast("int").alias("core_number")
+        )
+        for side, numbered in nodes.items()
+    ]
+    return found[0].unionByName(found[1])

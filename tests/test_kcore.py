@@ -8,6 +8,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from ratingsmith.functions.storage import checkpoint
 from ratingsmith.operators import cleaning, kcore
 from tests.test_cleaning_quality import SCHEMA, cascade_rows
 
@@ -98,3 +99,14 @@ def test_core_numbers_of_a_long_chain(spark):
     edges = [(f"u{k}", f"i{k}") for k in range(n)] + [(f"u{k + 1}", f"i{k}") for k in range(n - 1)]
     numbers = kcore.core_numbers(spark.createDataFrame(edges, "user_id string, item_id string"))
     assert {x.core_number for x in numbers.collect()} == {1}
+
+
+def test_core_number_steps_move_numbers_instead_of_ids(spark, monkeypatch):
+    """Only the two tables that number users and items hold ids, however many steps follow."""
+    kept = []
+    monkeypatch.setattr(kcore, "checkpoint", lambda df: kept.append(checkpoint(df)) or kept[-1])
+    edges = [(f"u{k}", f"i{k}") for k in range(4)] + [(f"u{k + 1}", f"i{k}") for k in range(3)]
+    numbers = kcore.core_numbers(spark.createDataFrame(edges, "user_id string, item_id string"))
+    assert {x.core_number for x in numbers.collect()} == {1}
+    assert len(kept) > 4
+    assert len([t for t in kept if "string" in dict(t.dtypes).values()]) == 2
