@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ratingsmith.functions.storage import checkpoint
+
 # CSV options that make text survive a round trip: quotes are escaped by
 # doubling them, no white space is trimmed and fields may span lines.
 _CSV_COMMON = {
@@ -48,9 +50,11 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
 def write_single_csv(df: DataFrame, path: str, order_by: list[str] | None = None) -> None:
     """Write a small report as exactly one CSV file with a header, overwriting.
 
-    Rows are sorted by ``order_by`` inside the single output partition.
+    Rows are sorted by ``order_by`` inside the single output partition. The
+    report is computed first, by as many tasks as its plan has. Otherwise the
+    one task that writes the file would also do the joins that lead to it.
     """
-    one = df.coalesce(1)
+    one = checkpoint(df).coalesce(1)
     if order_by:
         one = one.sortWithinPartitions(*order_by)
     one.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)

@@ -7,6 +7,8 @@ import os
 import tempfile
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from ratingsmith.functions.storage import new_work_dir
 from ratingsmith.operators import catalog as catalog_ops
@@ -186,3 +188,14 @@ def test_command_line_recommend(spark, small_tables_dir):
     lists = read_recommendations(spark, f"{base}/out/recommendations").collect()
     assert lists and max(r.rank for r in lists) <= 3
     assert len(glob.glob(f"{base}/out/tuning/*.csv")) == 1
+
+
+def test_single_csv_is_computed_by_several_tasks(spark, tmp_path):
+    """Only the writing of the report goes through one task, not the work that leads to it."""
+    task = F.udf(lambda _: TaskContext.get().partitionId(), "int")
+    path = str(tmp_path / "report")
+    files.write_single_csv(spark.range(0, 8, 1, 4).select("id", task("id").alias("task")), path)
+    rows = files.read_csv(spark, path, "id long, task int").collect()
+    assert [r.id for r in rows] == list(range(8))
+    assert {r.task for r in rows} == {0, 1, 2, 3}
+    assert len(list((tmp_path / "report").glob("*.csv"))) == 1
