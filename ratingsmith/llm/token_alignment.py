@@ -37,6 +37,7 @@ CHUNK_BYTES = 1 << 16
 FRAGMENTS_PER_JOIN = 8
 SLICE_BYTES = 1 << 20
 CACHED_CHARS = 1 << 20
+WORDS_AT_ONCE = 2048
 
 _SPACE_MARK = "▁"
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
@@ -109,8 +110,12 @@ class TokenizerPair:
 
         The words are encoded as one text. If that gives back their bytes, and
         no token runs from one to the next, the ids are those of each word by
-        itself. Otherwise both halves are tried apart.
+        itself. Otherwise both halves are tried apart. Both libraries need many
+        times a text's size while they encode it, so many words go in turns.
         """
+        if len(words) > WORDS_AT_ONCE:
+            turns = [self.encode_words(words[k : k + WORDS_AT_ONCE]) for k in range(0, len(words), WORDS_AT_ONCE)]
+            return tuple([np.concatenate(x) for x in zip(*side, strict=True)] for side in zip(*turns, strict=True))
         ids = self.encode("".join(words))
         raw = [w.encode() for w in words]
         borders = np.cumsum([len(x) for x in raw])
@@ -334,11 +339,15 @@ def _long_texts(rows: DataFrame, paths: tuple[str, str], schema: StructType, chu
     rows.withColumn("place", F.monotonically_increasing_id()).mapInArrow(cut, chunks).write.parquet(staged)
     stored = spark.read.parquet(staged)
     most = (stored.agg(F.max("number")).first()[0] or 0) + 1
-    found = stored.repartition("place", "number").mapInArrow(encode, fragments)
-    while most > 1:
+    spread = stored.repartition("place", "number")
+    # The last step of a stage also finishes: a step of its own would double the Python processes and their tokenizers.
+    if most == 1:
+        return spread.mapInArrow(lambda batches: finish(encode(batches)), schema)
+    found = spread.mapInArrow(encode, fragments)
+    while most > FRAGMENTS_PER_JOIN:
         found = found.groupBy("place", F.expr(f"number div {FRAGMENTS_PER_JOIN}")).applyInArrow(join, fragments)
         most = -(-most // FRAGMENTS_PER_JOIN)
-    return found.mapInArrow(finish, schema)
+    return found.groupBy("place").applyInArrow(lambda x: pa.Table.from_batches(finish(join(x).to_batches())), schema)
 
 
 def _fragment_arrays(fragment: Fragment, whole: bool) -> list[pa.Array]:

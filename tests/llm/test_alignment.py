@@ -119,3 +119,14 @@ def test_joining_fragments_is_associative(a, b, data):
     assert left == right
     # Ends that meet only across a seam longer than the open parts are found whichever side has them.
     assert left == whole
+
+
+def test_many_words_are_encoded_in_turns(monkeypatch):
+    pair = alignment.TokenizerPair(*alignment.default_paths())
+    words, lengths, encode = [f" w{k}" for k in range(5000)], [], pair.encode
+    monkeypatch.setattr(pair, "encode", lambda text: lengths.append(len(text)) or encode(text))
+    ids, sizes = pair.encode_words(words)
+    assert max(lengths) < len("".join(words)) / 2
+    for side, n, expected in zip(ids, sizes, encode("".join(words)), strict=True):
+        assert side.tolist() == expected.tolist()
+        assert len(n) == len(words) and n.sum() == len(side)
