@@ -16,7 +16,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from struct import pack
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,9 +36,10 @@ from ratingsmith.llm.text import bounded_slices
 END_OF_DOCUMENT = 0
 BLOCK_IDS = 1 << 21
 CACHED_CHARS = 5 << 20
+WORDS_AT_ONCE = 4096
 
-_WIDE_GAP = re.compile(r"\s ")
-_SPACE = re.compile(r"\s")
+#: White space that the split pattern may take as one: before a space, three in a row, or two at the end.
+_WIDE_GAP = re.compile(r"\s(?: |\s(?:\s|\Z))")
 _SPLIT = regex.compile(SPLIT_PATTERN)
 
 
@@ -67,8 +68,9 @@ def byte_level_tokens(path: str) -> list[bytes]:
 class PieceTokenizer:
     """Encodes texts with a ``tokenizers`` file, each distinct piece between spaces once.
 
-    A byte-level tokenizer never joins a non-space to a space after it, so the
-    pieces of a text with single spaces can be encoded apart. Their words go
+    A byte-level tokenizer never joins a non-space to a space or line feed
+    after it, so the pieces of a text with single ones can be encoded apart.
+    Words that are not known yet go
     straight to the library's model. Other texts, and other kinds of
     tokenizer, go to the library whole. Pieces with ``cached_chars`` characters
     in all are remembered from one call to the next.
@@ -76,6 +78,7 @@ class PieceTokenizer:
 
     def __init__(self, path: str, cached_chars: int = CACHED_CHARS):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import CharDelimiterSplit
 
         with open(path, encoding="utf-8") as file:
             parts = json.load(file)
@@ -84,6 +87,15 @@ class PieceTokenizer:
         self._pieces = self._pieces and not splitter.get("add_prefix_space") and splitter.get("use_regex", True)
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
+        # The same model for words that are spelled in visible characters, one a line.
+        self._unsplit = Tokenizer(self._tokenizer.model)
+        self._unsplit.pre_tokenizer = CharDelimiterSplit("\n")
+        vocabulary = self._unsplit.get_vocab()
+        # Without a token for every byte, some would be left out and ids could not be told apart by length.
+        self._pieces = self._pieces and vocabulary.keys() >= set(_VISIBLE.values())
+        if self._pieces:
+            self._lengths = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+            self._lengths[list(vocabulary.values())] = [len(x) for x in vocabulary]
         self._known: dict[str, bytes] = {}
         self._chars = 0
         self._cached_chars = cached_chars
@@ -93,7 +105,7 @@ class PieceTokenizer:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         if not self._pieces:
             return self._library(texts)
-        parts = [[t] if _WIDE_GAP.search(t) else t.split(" ") for t in texts]
+        parts = [[t] if _WIDE_GAP.search(t) else t.replace("\n", " \n").split(" ") for t in texts]
         heads = self._library([x[0] for x in parts])
         new = set().union(*(x[1:] for x in parts)).difference(self._known)
         self._known.update(self._learn(new))
@@ -112,24 +124,24 @@ class PieceTokenizer:
         return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
 
     def _learn(self, pieces: set[str]) -> dict[str, bytes]:
-        """The ids of each piece after a space."""
-        spaced = [x for x in pieces if not x or _SPACE.search(x)]
-        found = dict(zip(spaced, self._library([f" {x}" for x in spaced]), strict=True))
-        plain = list(pieces.difference(spaced))
-        words = _SPLIT.findall("\n".join([f" {x}" for x in plain]))
-        model = self._tokenizer.model.tokenize
-        ids = {
-            word: pack(f"<{len(tokens)}I", *[t.id for t in tokens])
-            for word in set(words)
-            for tokens in (model(word.encode().decode("latin-1").translate(_VISIBLE)),)
-        }
-        ids["\n"] = b""
-        ends = [k for k, word in enumerate(words) if word == "\n"] + [len(words)]
-        start = 0
-        for piece, end in zip(plain, ends, strict=False):
-            found[piece] = b"".join([ids[word] for word in words[start:end]])
-            start = end + 1
-        return found
+        """The ids of each piece: after a space, unless it starts with a line feed."""
+        split, known = _SPLIT.findall, self._known
+        cut = {x: split(x if x[:1] == "\n" else f" {x}") for x in pieces if not x.isalpha()}
+        words = set().union(*cut.values())
+        ids = {x: known[x[1:]] for x in words if x[0] == " " and x[1:] in known}
+        new = list(words.difference(ids).union([f" {x}" for x in pieces.difference(cut)]))
+        for k in range(0, len(new), WORDS_AT_ONCE):
+            ids.update(self._model(new[k : k + WORDS_AT_ONCE]))
+        return {x: b"".join([ids[w] for w in cut[x]]) if x in cut else ids[f" {x}"] for x in pieces}
+
+    def _model(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each word with its ids; words are not split any further."""
+        spelled = [x.encode().decode("latin-1").translate(_VISIBLE) for x in words]
+        ids = self._unsplit.encode_batch_fast(["\n".join(spelled)], add_special_tokens=False)[0].ids
+        ids = np.array(ids, dtype="<u4")
+        ends = np.searchsorted(np.cumsum(self._lengths[ids]), np.cumsum([len(x) for x in spelled])) + 1
+        data, ends = ids.tobytes(), [0, *(4 * ends).tolist()]
+        return zip(words, [data[a:b] for a, b in pairwise(ends)], strict=True)
 
 
 @lru_cache(maxsize=2)

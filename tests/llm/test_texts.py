@@ -84,6 +84,20 @@ def test_token_table_keeps_ids_in_document_order(spark, odd):
         start += len(ids)
 
 
+def test_pieces_around_line_feeds_are_encoded_as_words(monkeypatch):
+    tokenizer = token_files.PieceTokenizer(token_files.default_tokenizer_path())
+    draw = random.Random(4)
+    parts = ["a", "The", "é", "漢", "7", "²", "'s", "'", ".", ",", "\n", " ", "\t", "\r", "\x1c", "\xa0", "<|endoftext|>", "🙂"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 12))) for _ in range(20_000)]
+    library = tokenizer._library
+    assert tokenizer.encode(texts) == library(texts)
+    whole = []
+    monkeypatch.setattr(tokenizer, "_library", lambda x: whole.extend(x) or library(x))
+    text = "One line ends.\nAnother begins.\n\nA third \none"
+    assert tokenizer.encode([text]) == library([text])
+    assert whole == ["One"]
+
+
 def test_empty_token_table(spark, odd):
     assert token_files.stored_documents(odd.limit(0), new_work_dir(spark, "tokens")).count() == 0
 
