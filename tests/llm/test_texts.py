@@ -87,6 +87,7 @@ def test_token_table_keeps_ids_in_document_order(spark, odd):
 def test_pieces_around_line_feeds_are_encoded_as_words(monkeypatch):
     tokenizer = token_files.PieceTokenizer(token_files.default_tokenizer_path())
     draw = random.Random(4)
+    # Made-up texts of letters, marks and white space in any order.
     parts = ["a", "The", "é", "漢", "7", "²", "'s", "'", ".", ",", "\n", " ", "\t", "\r", "\x1c", "\xa0", "<|endoftext|>", "🙂"]
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 12))) for _ in range(20_000)]
     library = tokenizer._library
