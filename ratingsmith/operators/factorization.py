@@ -17,7 +17,7 @@ from decimal import ROUND_HALF_UP, Decimal
 from functools import partial
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingsmith.functions.columns import dot
@@ -47,6 +47,7 @@ class AlsSettings:
     alpha: float = 1.0
     seed: int = SEED
     n_blocks: int | None = None
+    n_item_blocks: int | None = None
 
 
 @dataclass(frozen=True)
@@ -120,6 +121,17 @@ def fit_als(
     )
 
 
+def _tasks_at_once(spark: SparkSession) -> int:
+    return max(1, spark.sparkContext.defaultParallelism)
+
+
+def _sharing_cluster(spark: SparkSession, settings: AlsSettings, fits: int) -> AlsSettings:
+    """``settings`` with item blocks for the share of the cluster that each of ``fits`` concurrent fits gets."""
+    if settings.n_blocks or settings.n_item_blocks:
+        return settings
+    return replace(settings, n_item_blocks=-(-_tasks_at_once(spark) // max(1, fits)))
+
+
 def fit_plain_als(encoded_train: DataFrame, settings: AlsSettings = AlsSettings()) -> ALSModel:
     """Fit MLlib's ALS on ``user_idx, item_idx, rating`` rows.
 
@@ -128,11 +140,14 @@ def fit_plain_als(encoded_train: DataFrame, settings: AlsSettings = AlsSettings(
     iteration counts can cut the factor lineage. Users and items are split
     into as many blocks as the cluster runs tasks at once (unless
     ``n_blocks`` is given), so every half-iteration uses the whole cluster
-    rather than MLlib's fixed default of ten blocks.
+    rather than MLlib's fixed default of ten blocks. ``n_item_blocks`` sets
+    another number for items. Every iteration sends a user's factors to each
+    item block with an item that the user rated, so fewer of them move less
+    data. The starting factors depend on the user blocks only.
     """
     spark = encoded_train.sparkSession
     shared_root(spark)
-    blocks = settings.n_blocks or max(1, spark.sparkContext.defaultParallelism)
+    blocks = settings.n_blocks or _tasks_at_once(spark)
     als = ALS(
         rank=settings.n_factors,
         maxIter=settings.max_iter,
@@ -146,7 +161,7 @@ def fit_plain_als(encoded_train: DataFrame, settings: AlsSettings = AlsSettings(
         coldStartStrategy="drop",
         seed=settings.seed,
         numUserBlocks=blocks,
-        numItemBlocks=blocks,
+        numItemBlocks=settings.n_item_blocks or blocks,
     )
     return als.fit(encoded_train.select("user_idx", "item_idx", "rating"))
 
@@ -291,6 +306,7 @@ def grid_search(
     train = encoded_split.filter(F.col("split") == TRAIN).persist()
     test = encoded_split.filter(F.col("split") == TEST).persist()
     grid = [(int(f), float(r)) for f in n_factors for r in reg_params]
+    base = _sharing_cluster(encoded_split.sparkSession, base, min(parallelism, len(grid)))
     shared = any(_uses_averages(replace(base, n_factors=f)) for f, _ in grid)
     averages = rating_averages(train) if shared else None
 
@@ -331,6 +347,7 @@ def cross_validate(
     """
     data = encoded.persist()
     grid = [(int(f), float(r)) for f in n_factors for r in reg_params]
+    base = _sharing_cluster(encoded.sparkSession, base, min(parallelism, len(grid) * n_folds))
     shared = any(_uses_averages(replace(base, n_factors=f)) for f, _ in grid)
     averages = [rating_averages(data.filter(F.col("fold") != k)) if shared else None for k in range(n_folds)]
 

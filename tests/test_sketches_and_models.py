@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from ratingsmith.operators import factorization, indexing, profile, sampling
@@ -155,6 +156,22 @@ def test_cross_validation_beats_the_mean(spark, encoded):
     assert best.mean_rmse < factorization.fold_mean_baseline(folds, 3)
 
 
+def test_concurrent_fits_move_factors_to_fewer_item_blocks(spark, encoded, monkeypatch):
+    folds = sampling.with_fold(encoded[0].drop("split"), 3)
+    blocks = []
+
+    def fit(*, numUserBlocks, numItemBlocks, **settings):
+        blocks.append((numUserBlocks, numItemBlocks))
+        return ALS(numUserBlocks=numUserBlocks, numItemBlocks=numItemBlocks, **settings)
+
+    monkeypatch.setattr(factorization, "ALS", fit)
+    alone = factorization.cross_validate(folds, 3, (5,), (0.1,)).first()
+    shared = factorization.cross_validate(folds, 3, (5,), (0.1,), parallelism=2).first()
+    tasks = spark.sparkContext.defaultParallelism
+    assert blocks == [(tasks, tasks)] * 3 + [(tasks, tasks // 2)] * 3
+    assert shared.mean_rmse == pytest.approx(alone.mean_rmse, abs=1e-5)
+
+
 def test_implicit_fit_covers_the_training_rows(spark, encoded):
     split, users, items = encoded
     train = split.filter("split = 'train'")
