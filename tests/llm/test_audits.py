@@ -130,3 +130,17 @@ def test_divergence_equals_plain_sums(spark, terms_at_once):
 def test_divergence_without_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     assert divergence.source_divergence(docs).count() == 0
+
+
+def test_divergence_with_more_terms_than_blocks(spark, monkeypatch):
+    # Made-up terms, and language names with the characters that part stored terms.
+    monkeypatch.setattr(divergence, "SUMS_AT_ONCE", 50)
+    letters = "abcdefghijklmnopqrst"
+    terms = [x + y for x in letters for y in letters]
+    rows = [
+        (k, " ".join(terms[j] for j in range(400) if j * (k + 3) % 7 < 3), ["a b:c", "100%+é"][k % 2], "xyz"[k % 3])
+        for k in range(24)
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = divergence.source_divergence(docs, top_terms=5)
+    assert sorted(map(tuple, found.collect())) == plain_divergence(rows, 3, 5)
